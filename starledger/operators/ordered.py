@@ -56,13 +56,14 @@ def _same(a, b) -> bool:
     return bool(a == b)
 
 
-def _scan_partition(by: list[str], sums: list[str], is_int: list[bool]):
-    """Number rows and accumulate sums per group over one sorted partition."""
+def _scan_partition(by: list[str], sums: list[str], is_int: list[bool], flags: list[str]):
+    """Number rows, accumulate sums and track the last flagged row per group."""
 
     def scan(batches):
         carry_key = None
         carry_rank = 0
         carry_sums = [0] * len(sums)
+        carry_last = [0] * len(flags)
         for pdf in batches:
             n = len(pdf)
             if n == 0:
@@ -90,6 +91,14 @@ def _scan_partition(by: list[str], sums: list[str], is_int: list[bool]):
                 cum = cum + np.where(cont, carry_sums[j], 0)
                 pdf[f"_lcum_{c}"] = cum
                 carry_sums[j] = cum[-1]
+            for j, c in enumerate(flags):
+                marks = pd.Series(np.where(pdf[c].fillna(False).to_numpy(dtype=bool), lrank, 0))
+                through = marks.groupby(run).cummax()
+                before = through.groupby(run).shift(1).to_numpy()
+                start = np.where(cont, carry_last[j], 0)
+                before = np.where(np.isnan(before), start, np.maximum(np.nan_to_num(before), start)).astype(np.int64)
+                pdf[f"_llast_{c}"] = before
+                carry_last[j] = int(max(through.iloc[-1], carry_last[j] if cont[-1] else 0))
             carry_key = tuple(pdf[c].iloc[-1] for c in by)
             carry_rank = int(lrank[-1])
             yield pdf
@@ -98,17 +107,21 @@ def _scan_partition(by: list[str], sums: list[str], is_int: list[bool]):
 
 
 def rank_rows(df: DataFrame, by, order, sums=(), rank_col: str = "rank",
-              partitions: int | None = None, label: str = "ranked") -> Ranked:
+              partitions: int | None = None, label: str = "ranked", last_true=()) -> Ranked:
     """Rank rows 1..n within each ``by`` group in ``order`` and add running sums.
 
     ``order`` lists column names (ascending, NULL first) or sort Columns such
     as ``F.desc("x")``; make it a total order when ties must rank stably.
     Each name in ``sums`` gives a column ``cum_<name>``: the inclusive running
-    sum (NULL read as 0).  ``sizes`` holds ``n`` and ``total_<name>`` per group.
+    sum (NULL read as 0).  Each boolean column in ``last_true`` gives
+    ``last_<name>``: the rank of the latest earlier row of the group where it
+    was true, 0 when there is none.  ``sizes`` holds ``n`` and
+    ``total_<name>`` per group.
     """
     spark = df.sparkSession
     by = list(by)
     sums = list(sums)
+    flags = list(last_true)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in by] + _order_columns(order)
     is_int = [isinstance(df.schema[c].dataType, T.IntegralType) for c in sums]
@@ -116,25 +129,31 @@ def rank_rows(df: DataFrame, by, order, sums=(), rank_col: str = "rank",
     fields = list(df.schema.fields) + [T.StructField(PART, T.IntegerType()), T.StructField(LRANK, T.LongType())]
     for c, integral in zip(sums, is_int):
         fields.append(T.StructField(f"_lcum_{c}", T.LongType() if integral else T.DoubleType()))
+    for c in flags:
+        fields.append(T.StructField(f"_llast_{c}", T.LongType()))
     scanned = (
         df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(PART, F.spark_partition_id())
-        .mapInPandas(_scan_partition(by, sums, is_int), T.StructType(fields))
+        .mapInPandas(_scan_partition(by, sums, is_int, flags), T.StructType(fields))
     )
     path = new_work_dir(spark, label)
     scanned.write.parquet(path)
     table = spark.read.parquet(path)
 
     pieces = table.groupBy(PART, *by).agg(
-        F.count(F.lit(1)).alias("_cnt"), *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"_tot_{c}") for c in sums]
+        F.count(F.lit(1)).alias("_cnt"), *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"_tot_{c}") for c in sums],
+        *[F.max(F.when(F.col(c), F.col(LRANK))).alias(f"_mx_{c}") for c in flags],
     )
     earlier = Window.partitionBy(*by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select(
+    with_n = pieces.withColumn("_off_n", F.sum("_cnt").over(earlier))
+    offsets = with_n.select(
         F.col(PART).alias("_o_part"),
         *[F.col(c).alias(f"_o_{c}") for c in by],
-        F.sum("_cnt").over(earlier).alias("_off_n"),
+        "_off_n",
         *[F.sum(f"_tot_{c}").over(earlier).alias(f"_off_{c}") for c in sums],
+        *[F.max(F.col(f"_mx_{c}") + F.coalesce(F.col("_off_n"), F.lit(0))).over(earlier).alias(f"_offl_{c}")
+          for c in flags],
     ).where(F.col("_off_n").isNotNull())
     cond = [table[PART] == offsets["_o_part"]] + [table[c].eqNullSafe(offsets[f"_o_{c}"]) for c in by]
     joined = table.join(F.broadcast(offsets), cond, "left")
@@ -142,6 +161,11 @@ def rank_rows(df: DataFrame, by, order, sums=(), rank_col: str = "rank",
     out_cols.append((F.col(LRANK) + F.coalesce(F.col("_off_n"), F.lit(0))).alias(rank_col))
     for c in sums:
         out_cols.append((F.col(f"_lcum_{c}") + F.coalesce(F.col(f"_off_{c}"), F.lit(0))).alias(f"cum_{c}"))
+    for c in flags:
+        local = F.col(f"_llast_{c}")
+        shifted = local + F.coalesce(F.col("_off_n"), F.lit(0))
+        out_cols.append(F.when(local > 0, shifted).otherwise(F.coalesce(F.col(f"_offl_{c}"), F.lit(0)))
+                        .cast("long").alias(f"last_{c}"))
     rows = joined.select(*out_cols)
 
     sizes = pieces.groupBy(*by).agg(

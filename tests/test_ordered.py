@@ -57,3 +57,26 @@ def test_percentiles_interpolate_like_numpy(spark):
     a = out["a"]
     assert abs(a["p05"] - 1.2) < 1e-12 and a["q1"] == 2.0 and a["med"] == 3.0 and abs(a["p95"] - 8.8) < 1e-12
     assert out["b"]["med"] == 7.0 and out["b"]["n"] == 1
+
+
+def test_small_arrow_batches_carry_across(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        test_rank_rows_matches_plain_window(spark)
+        test_last_true_matches_window(spark)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_last_true_matches_window(spark):
+    rng = random.Random(11)
+    rows = [("hot" if i % 2 else rng.choice(["a", "b"]), i, rng.random() < 0.3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, id long, flag boolean").repartition(3)
+    ranked = rank_rows(df, ["g"], ["id"], last_true=["flag"], partitions=6)
+    got = {r["id"]: r["last_flag"] for r in ranked.rows.collect()}
+    w = Window.partitionBy("g").orderBy("id")
+    want = df.withColumn("rk", F.row_number().over(w)).withColumn(
+        "lt", F.coalesce(F.max(F.when(F.col("flag"), F.col("rk"))).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                         F.lit(0))).collect()
+    for r in want:
+        assert got[r["id"]] == r["lt"], r
