@@ -86,3 +86,93 @@ def approx_assets_percentiles(spark: SparkSession, base_path: str) -> DataFrame:
     q = F.percentile_approx(X, [0.5, 0.9, 0.99], 10000)
     return h.groupBy(*BY).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "valuation_date", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+# Reference SQL (DuckDB) for the holdings measures.
+_HOLDINGS = """
+WITH d AS (SELECT DISTINCT * FROM portfolio_valuations),
+pick AS (
+  SELECT *, row_number() OVER (PARTITION BY valuation_date, client_sk ORDER BY (source = 'manual') DESC) AS rn FROM d
+),
+h AS (SELECT valuation_date, client_sk, assets_eur AS x FROM pick WHERE rn = 1 AND assets_eur IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY valuation_date ORDER BY x) AS i,
+         count(*) OVER (PARTITION BY valuation_date) AS n,
+         sum(x) OVER (PARTITION BY valuation_date) AS total,
+         sum(x) OVER (PARTITION BY valuation_date ORDER BY x ROWS UNBOUNDED PRECEDING) AS cum
+  FROM h
+)
+"""
+
+ASSETS_BOX_SUMMARY_SQL = _HOLDINGS + """
+SELECT valuation_date, count(*) AS n, quantile_cont(x, 0.05) AS p05, quantile_cont(x, 0.25) AS q1,
+       quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, quantile_cont(x, 0.95) AS p95
+FROM h GROUP BY 1
+"""
+
+ASSETS_COHORT_BANDS_SQL = _HOLDINGS + """
+, cuts AS (SELECT valuation_date, quantile_cont(x, 0.1) AS p10, quantile_cont(x, 0.9) AS p90 FROM h GROUP BY 1),
+bands AS (SELECT * FROM cuts, (VALUES ('low'), ('middle'), ('high')) b(band)),
+labelled AS (
+  SELECT h.valuation_date, CASE WHEN x <= p10 THEN 'low' WHEN x >= p90 THEN 'high' ELSE 'middle' END AS band
+  FROM h JOIN cuts USING (valuation_date)
+)
+SELECT b.valuation_date, b.band, count(l.band) AS clients, b.p10, b.p90
+FROM bands b LEFT JOIN labelled l ON l.valuation_date = b.valuation_date AND l.band = b.band
+GROUP BY ALL
+"""
+
+ASSETS_GINI_SQL = _HOLDINGS + """
+SELECT valuation_date, count(*) AS n, sum(x) AS total_assets,
+       CASE WHEN sum(x) = 0 THEN NULL ELSE 2 * sum(i * x) / (count(*) * sum(x)) - (count(*) + 1) / count(*) END AS gini
+FROM r GROUP BY 1
+"""
+
+ASSETS_LORENZ_CURVE_SQL = _HOLDINGS + """
+SELECT valuation_date, i AS rank, i / n AS pop_share, CASE WHEN total = 0 THEN NULL ELSE cum / total END AS value_share
+FROM r WHERE (i - 1) % 100 = 0 OR i = n
+"""
+
+TOP_PERCENTILE_SHARE_SQL = _HOLDINGS + """
+, t AS (SELECT valuation_date, quantile_cont(x, 0.99) AS threshold, sum(x) AS total FROM h GROUP BY 1)
+SELECT valuation_date, threshold, count(*) FILTER (WHERE x >= threshold) AS n_top,
+       CASE WHEN total = 0 THEN NULL ELSE coalesce(sum(x) FILTER (WHERE x >= threshold), 0) / total END AS top_share
+FROM h JOIN t USING (valuation_date) GROUP BY valuation_date, threshold, total
+"""
+
+TOP_RANK_SHARE_SQL = _HOLDINGS + """
+SELECT valuation_date, greatest(1, floor(0.01 * n))::BIGINT AS n_top,
+       CASE WHEN any_value(total) = 0 THEN NULL
+            ELSE sum(x) FILTER (WHERE i > n - greatest(1, floor(0.01 * n))) / any_value(total) END AS top_share
+FROM r GROUP BY valuation_date, n
+"""
+
+ASSETS_QUINTILE_SHARES_SQL = _HOLDINGS + """
+, q AS (SELECT *, ntile(5) OVER (PARTITION BY valuation_date ORDER BY x) AS quintile FROM r)
+SELECT valuation_date, quintile::INTEGER AS quintile, count(*) AS clients,
+       CASE WHEN any_value(total) = 0 THEN NULL ELSE sum(x) / any_value(total) END AS share
+FROM q GROUP BY 1, 2
+"""
+
+ASSETS_PARETO_TAIL_SQL = _HOLDINGS + """
+, t AS (SELECT valuation_date, quantile_cont(x, 0.8) AS threshold, count(*) AS n FROM h GROUP BY 1),
+tail AS (SELECT h.valuation_date, x FROM h JOIN t USING (valuation_date) WHERE x > threshold),
+xm AS (SELECT valuation_date, min(x) AS x_m, count(*) AS m FROM tail GROUP BY 1),
+fit AS (SELECT valuation_date, any_value(x_m) AS x_m, any_value(m) AS m, sum(ln(x / x_m)) AS logs
+        FROM tail JOIN xm USING (valuation_date) GROUP BY 1)
+SELECT t.valuation_date, t.threshold, coalesce(fit.m, 0) AS m, fit.x_m,
+       CASE WHEN fit.logs > 0 THEN fit.m / fit.logs END AS alpha, coalesce(fit.m, 0) / t.n AS tail_fraction
+FROM t LEFT JOIN fit USING (valuation_date)
+"""
+
+WEALTH_INEQUALITY_TIMELINE_SQL = _HOLDINGS + """
+, g AS (
+  SELECT valuation_date, count(*) AS n, sum(x) AS total, avg(x) AS mean,
+         2 * sum(i * x) / (count(*) * sum(x)) - (count(*) + 1) / count(*) AS gini
+  FROM r GROUP BY 1
+), m AS (SELECT valuation_date, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.99) AS p99 FROM h GROUP BY 1),
+top AS (SELECT h.valuation_date, sum(x) FILTER (WHERE x >= p99) AS top_sum FROM h JOIN m USING (valuation_date) GROUP BY 1)
+SELECT valuation_date, n, total, mean, median, CASE WHEN median = 0 THEN NULL ELSE mean / median END AS mean_over_median,
+       CASE WHEN total = 0 THEN NULL ELSE gini END AS gini, CASE WHEN total = 0 THEN NULL ELSE top_sum / total END AS top1_share
+FROM g JOIN m USING (valuation_date) JOIN top USING (valuation_date)
+"""

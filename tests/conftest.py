@@ -33,3 +33,14 @@ def data_dir():
 @pytest.fixture(scope="session")
 def sf001(data_dir):
     return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_dir):
+    return os.path.join(data_dir, "odd")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_dir(request, data_dir):
+    """The regular copy at sf0.01 and the small copy with NULLs, repeats and repeated keys."""
+    return os.path.join(data_dir, request.param)
