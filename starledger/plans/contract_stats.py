@@ -121,3 +121,121 @@ def commission_concentration(spark: SparkSession, base_path: str) -> DataFrame:
                                                F.col("total_assets").alias("total_commission"), "gini")
     top = ineq.top_share_rank(ranked, "commission", 0.1).select("year", F.col("top_share").alias("top_decile_share"))
     return g.join(top, "year").select("year", "advisers", "total_commission", "gini", "top_decile_share")
+
+
+# Reference SQL (DuckDB) for the contract-value measures.  NaN is recognised
+# by its text form: DuckDB drops the isnan() test when it pushes a filter
+# into a Parquet scan.
+_VALUES = """
+WITH d AS (SELECT DISTINCT * FROM contracts),
+v0 AS (
+  SELECT p.product_category, d.contract_sk,
+         CASE WHEN CAST(d.contract_value AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE d.contract_value END AS x,
+         CASE WHEN CAST(d.commission AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE d.commission END AS y
+  FROM d JOIN product_catalog p USING (product_sk)
+),
+v AS (SELECT * FROM v0 WHERE x IS NOT NULL)
+"""
+
+CONTRACT_VALUE_MOMENTS_SQL = _VALUES + """
+SELECT product_category, count(*) AS n, avg(x) AS mean, var_pop(x) AS var_pop, stddev_pop(x) AS std_pop,
+       min(x) AS min_value, max(x) AS max_value
+FROM v GROUP BY 1
+"""
+
+CONTRACT_VALUE_HISTOGRAM_SQL = _VALUES + """
+, b AS (
+  SELECT product_category, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi, count(*) AS n
+  FROM v GROUP BY 1
+), e AS (
+  SELECT product_category, n, i AS bin, lo + i * ((hi - lo) / 20) AS bin_low,
+         CASE WHEN i = 19 THEN hi ELSE lo + (i + 1) * ((hi - lo) / 20) END AS bin_high, (hi - lo) / 20 AS step
+  FROM b, range(20) r(i)
+)
+SELECT e.product_category, e.bin::INTEGER AS bin, e.bin_low, e.bin_high, count(v.x) AS count,
+       count(v.x) / (any_value(e.n) * any_value(e.step)) AS density
+FROM e LEFT JOIN v ON v.product_category = e.product_category AND v.x >= e.bin_low
+  AND (v.x < e.bin_high OR (e.bin = 19 AND v.x <= e.bin_high))
+GROUP BY 1, 2, 3, 4
+"""
+
+COMMISSION_LINEAR_FIT_SQL = _VALUES + """
+SELECT product_category, count(*) AS n,
+       CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept
+FROM v WHERE y IS NOT NULL GROUP BY 1
+"""
+
+CONTRACT_VALUE_ECDF_SQL = _VALUES + """
+, r AS (SELECT product_category, x, row_number() OVER (PARTITION BY product_category ORDER BY x) AS i,
+               count(*) OVER (PARTITION BY product_category) AS n FROM v)
+SELECT product_category, i AS rank, x AS value, i / n AS ecdf, 1 - i / n AS ccdf FROM r WHERE (i - 1) % 100 = 0
+"""
+
+CONTRACT_VALUE_TAIL_TRIM_SQL = _VALUES + """
+, t AS (SELECT product_category, quantile_cont(x, 0.99) AS threshold FROM v GROUP BY 1)
+SELECT product_category, threshold, count(*) AS n, count(*) FILTER (WHERE x < threshold) AS kept,
+       count(*) FILTER (WHERE x >= threshold) AS tail, count(*) FILTER (WHERE x < threshold) / count(*) AS kept_share,
+       count(*) FILTER (WHERE x >= threshold) / count(*) AS tail_share
+FROM v JOIN t USING (product_category) GROUP BY 1, 2
+"""
+
+_SEQUENCE = """
+WITH s0 AS (
+  SELECT DISTINCT contract_sk, signing_date_sk,
+         CASE WHEN CAST(contract_value AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE contract_value END AS x
+  FROM contracts
+), s AS (SELECT * FROM s0 WHERE x IS NOT NULL), r AS (SELECT x, row_number() OVER (ORDER BY signing_date_sk, contract_sk) AS rn, count(*) OVER () AS n FROM s)
+"""
+
+CONTRACT_VALUE_RUNNING_MEDIAN_SQL = _SEQUENCE + """
+, ks AS (
+  SELECT DISTINCT k FROM (
+    SELECT floor(pow(10, j * log10(n) / 199))::BIGINT AS k FROM (SELECT DISTINCT n FROM r), range(200) t(j)
+    UNION ALL SELECT DISTINCT n FROM r)
+)
+SELECT k, (SELECT median(x) FROM r WHERE rn <= k) AS median FROM ks
+"""
+
+CONTRACT_VALUE_ERROR_SCALING_SQL = _SEQUENCE + """
+, sizes AS (SELECT * FROM (VALUES (100), (500), (1000), (5000), (10000), (50000)) t(m)),
+means AS (
+  SELECT m, (rn - 1) // m AS batch, avg(x) AS mean, count(*) AS c FROM r, sizes GROUP BY 1, 2
+),
+per AS (SELECT m, count(*) AS n_batches, stddev_pop(mean) AS std_of_means FROM means WHERE c = m GROUP BY 1)
+SELECT m::INTEGER AS size, n_batches, std_of_means, 1 / sqrt(m) AS inv_sqrt,
+       (SELECT std_of_means FROM per WHERE m = 100) * sqrt(100 / m) AS scaled_reference
+FROM per
+"""
+
+CANCELLATION_ROOT_CAUSE_SQL = """
+WITH f AS (
+  SELECT p.provider, coalesce(lower(regexp_replace(d.status, '^\\s+|\\s+$', '', 'g')) = 'cancelled', false) AS bad
+  FROM (SELECT DISTINCT * FROM contracts) d JOIN product_catalog p USING (product_sk)
+), per AS (SELECT provider, count(*) AS contracts, count(*) FILTER (WHERE bad) AS cancelled FROM f GROUP BY 1),
+tot AS (SELECT sum(contracts) AS n, sum(cancelled) AS bad FROM per)
+SELECT provider, contracts, cancelled, contracts / n AS share, cancelled / contracts AS failure_rate, bad / n AS overall_rate,
+       CASE WHEN bad > 0 THEN cancelled / bad END AS posterior
+FROM per, tot
+"""
+
+COMMISSION_CONCENTRATION_SQL = """
+WITH d AS (
+  SELECT DISTINCT * FROM contracts
+  WHERE try_strptime(CAST(signing_date_sk AS VARCHAR), '%Y%m%d') IS NOT NULL
+    AND strftime(try_strptime(CAST(signing_date_sk AS VARCHAR), '%Y%m%d'), '%Y%m%d') = CAST(signing_date_sk AS VARCHAR)
+    AND signing_date_sk BETWEEN 20200101 AND 20261231
+), per AS (
+  SELECT signing_date_sk // 10000 AS year, adviser_sk, sum(CASE WHEN CAST(commission AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE commission END) AS c
+  FROM d GROUP BY 1, 2
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY c) AS i, count(*) OVER (PARTITION BY year) AS n
+  FROM per WHERE c IS NOT NULL
+)
+SELECT year::INTEGER AS year, count(*) AS advisers, sum(c) AS total_commission,
+       CASE WHEN sum(c) = 0 THEN NULL ELSE 2 * sum(i * c) / (count(*) * sum(c)) - (count(*) + 1) / count(*) END AS gini,
+       CASE WHEN sum(c) = 0 THEN NULL
+            ELSE sum(c) FILTER (WHERE i > n - greatest(1, floor(0.1 * n))) / sum(c) END AS top_decile_share
+FROM r GROUP BY 1
+"""

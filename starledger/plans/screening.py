@@ -85,3 +85,111 @@ def score_quantile_map(spark: SparkSession, base_path: str) -> DataFrame:
     return rows.select("screening_id", "rule_set", u.alias("u")).select(
         "screening_id", "rule_set", "u", cauchy_quantile(F.col("u"), 0.0, 2.0).alias("cauchy"),
         beta_quantile(F.col("u"), 2, 5).alias("beta"))
+
+
+# Reference SQL (DuckDB) for the screening measures.
+_REVIEWED = """
+WITH rv AS (SELECT DISTINCT * FROM screening_results WHERE confirmed IS NOT NULL),
+cm AS (
+  SELECT rule_set,
+         count(*) FILTER (WHERE confirmed AND flagged) AS tp, count(*) FILTER (WHERE confirmed AND NOT flagged) AS fn,
+         count(*) FILTER (WHERE NOT confirmed AND flagged) AS fp, count(*) FILTER (WHERE NOT confirmed AND NOT flagged) AS tn
+  FROM rv GROUP BY 1
+)
+"""
+
+SCREENING_CONFUSION_MATRIX_SQL = _REVIEWED + """
+SELECT rule_set, tp, fn, fp, tn,
+       (tp + fn) / nullif(tp + fn + fp + tn, 0) AS prevalence, tp / nullif(tp + fn, 0) AS sensitivity,
+       fp / nullif(fp + tn, 0) AS false_positive_rate, tp / nullif(tp + fp, 0) AS precision,
+       (tp + fp) / nullif(tp + fn + fp + tn, 0) AS positive_rate
+FROM cm
+"""
+
+SCREENING_POSTERIOR_SQL = _REVIEWED + """
+, rates AS (SELECT rule_set, tp / nullif(tp + fn, 0) AS tpr, fp / nullif(fp + tn, 0) AS fpr FROM cm)
+SELECT rule_set, k::INTEGER AS k, 0.02 AS prior, tpr, fpr,
+       (pow(tpr, k) * 0.02) / nullif(pow(tpr, k) * 0.02 + pow(fpr, k) * 0.98, 0) AS posterior
+FROM rates, (VALUES (1), (2)) ks(k)
+"""
+
+SCREENING_OBSERVED_VS_EXPECTED_SQL = _REVIEWED + """
+, obs AS (
+  SELECT rule_set, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS sensitivity,
+         fp / nullif(fp + tn, 0) AS false_positive_rate, (tp + fp) / nullif(tp + fn + fp + tn, 0) AS positive_rate
+  FROM cm
+), long AS (
+  UNPIVOT obs ON precision, sensitivity, false_positive_rate, positive_rate INTO NAME metric VALUE observed
+), exp AS (
+  SELECT * FROM (VALUES ('precision', 0.97 * 0.02 / (0.97 * 0.02 + 0.05 * 0.98)), ('sensitivity', 0.97),
+                        ('false_positive_rate', 0.05), ('positive_rate', 0.97 * 0.02 + 0.05 * 0.98)) e(metric, expected)
+)
+SELECT o.rule_set, m.metric, o.observed, m.expected, abs(o.observed - m.expected) AS gap
+FROM (SELECT rule_set FROM cm) r CROSS JOIN exp m
+LEFT JOIN long o ON o.rule_set = r.rule_set AND o.metric = m.metric
+"""
+
+SCREENING_METRIC_STABILITY_SQL = """
+WITH rv AS (SELECT DISTINCT * FROM screening_results WHERE confirmed IS NOT NULL),
+per AS (
+  SELECT rule_set, date_trunc('month', screened_at) AS rep,
+         count(*) FILTER (WHERE confirmed AND flagged) / nullif(count(*) FILTER (WHERE flagged), 0) AS precision
+  FROM rv GROUP BY 1, 2
+)
+SELECT rule_set, count(*) AS n_replicates, avg(precision) AS mean_precision, stddev_pop(precision) AS std_precision,
+       avg(precision) - stddev_pop(precision) AS band_low, avg(precision) + stddev_pop(precision) AS band_high,
+       max(abs(precision - 0.97 * 0.02 / (0.97 * 0.02 + 0.05 * 0.98))) AS max_abs_deviation
+FROM per WHERE precision IS NOT NULL GROUP BY 1
+"""
+
+_BINS = """
+WITH s AS (SELECT DISTINCT * FROM screening_results WHERE risk_score IS NOT NULL AND risk_score >= 0 AND risk_score <= 1),
+b AS (
+  SELECT floor(screening_id / 100)::BIGINT AS batch,
+         CASE WHEN risk_score >= 4 * 0.2 THEN 4 WHEN risk_score >= 3 * 0.2 THEN 3 WHEN risk_score >= 2 * 0.2 THEN 2
+              WHEN risk_score >= 1 * 0.2 THEN 1 ELSE 0 END AS bin
+  FROM s
+),
+batches AS (SELECT batch, count(*) AS batch_total FROM b GROUP BY 1),
+grid AS (
+  SELECT g.batch, bins.bin, count(b.bin) AS count, any_value(g.batch_total) AS batch_total
+  FROM batches g CROSS JOIN (VALUES (0), (1), (2), (3), (4)) bins(bin)
+  LEFT JOIN b ON b.batch = g.batch AND b.bin = bins.bin
+  GROUP BY 1, 2
+),
+m AS (SELECT *, avg(count) OVER (PARTITION BY bin) AS bin_mean FROM grid)
+"""
+
+RISK_SCORE_BIN_MATRIX_SQL = _BINS + """
+SELECT batch, bin::INTEGER AS bin, count, batch_total, bin_mean FROM m
+"""
+
+BIN_COUNT_MODEL_FIT_SQL = _BINS + """
+, c AS (SELECT count AS k FROM m WHERE batch_total = 100),
+span AS (SELECT range AS k FROM range((SELECT min(k) FROM c), (SELECT max(k) FROM c) + 1)),
+f AS (
+  SELECT span.k, count(c.k) / (SELECT count(*) FROM c) AS observed FROM span LEFT JOIN c ON c.k = span.k GROUP BY 1
+),
+models AS (
+  SELECT k, observed,
+         exp(lgamma(101) - lgamma(k + 1) - lgamma(101 - k) + k * ln(0.2) + (100 - k) * ln(0.8)) AS binomial,
+         exp(k * ln(20) - 20 - lgamma(k + 1)) AS poisson,
+         exp(-((k - 20) * (k - 20)) / 32.0) / sqrt(2 * pi() * 16) AS normal
+  FROM f
+)
+SELECT k, observed, binomial, poisson, normal, observed - binomial AS residual_binomial,
+       observed - poisson AS residual_poisson, observed - normal AS residual_normal,
+       (SELECT var_pop(k) FROM c) AS observed_var, 16.0 AS binomial_var, 20.0 AS poisson_var
+FROM models
+"""
+
+BIN_CORRELATION_MATRIX_SQL = _BINS + """
+, pairs AS (
+  SELECT a.bin AS bin_a, b.bin AS bin_b, a.count AS ca, b.count AS cb
+  FROM m a JOIN m b ON a.batch = b.batch AND a.bin < b.bin
+)
+SELECT bin_a::INTEGER AS bin_a, bin_b::INTEGER AS bin_b,
+       CASE WHEN stddev_pop(ca) * stddev_pop(cb) > 0 THEN covar_pop(ca, cb) / (stddev_pop(ca) * stddev_pop(cb)) END AS r,
+       -0.25 AS expected_r
+FROM pairs GROUP BY 1, 2
+"""
