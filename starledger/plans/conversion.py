@@ -113,3 +113,122 @@ def approx_distinct_clients_monthly(spark: SparkSession, base_path: str) -> Data
     c = tables(spark, base_path).consultations.where(F.col("client_sk").isNotNull())
     return c.groupBy(F.trunc(F.col("held_at").cast("date"), "month").alias("month")).agg(
         F.approx_count_distinct("client_sk", 0.01).cast("double").alias("approx_clients"))
+
+
+# Reference SQL (DuckDB) for the conversion measures.
+_COUNTS = """
+WITH c AS (SELECT DISTINCT * FROM consultations),
+t AS (
+  SELECT adviser_sk, lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g')) AS stratum,
+         count(*) FILTER (WHERE outcome IS NOT NULL) AS trials,
+         count(*) FILTER (WHERE lower(regexp_replace(outcome, '^\\s+|\\s+$', '', 'g')) = 'signed') AS successes
+  FROM c GROUP BY 1, 2
+),
+k AS (SELECT * FROM t WHERE trials > 0)
+"""
+
+CHANNEL_STRATA_COMPARISON_SQL = _COUNTS + """
+, a AS (SELECT * FROM k WHERE adviser_sk = 7), b AS (SELECT * FROM k WHERE adviser_sk = 13)
+SELECT coalesce(a.stratum, b.stratum) AS stratum, coalesce(a.successes, 0) AS a_successes, coalesce(a.trials, 0) AS a_trials,
+       a.successes / a.trials AS a_rate, coalesce(b.successes, 0) AS b_successes, coalesce(b.trials, 0) AS b_trials,
+       b.successes / b.trials AS b_rate,
+       CASE WHEN a.trials > 0 AND b.trials > 0 AND a.successes * b.trials > b.successes * a.trials THEN 'a' ELSE 'b' END AS winner
+FROM a FULL JOIN b ON a.stratum = b.stratum
+"""
+
+POOLED_CONVERSION_RATES_SQL = _COUNTS + """
+SELECT adviser_sk, sum(successes) AS successes, sum(trials) AS trials, sum(successes) / sum(trials) AS pooled_rate,
+       avg(successes / trials) AS mean_stratum_rate, count(*) AS n_strata
+FROM k GROUP BY 1
+"""
+
+CONVERSION_RATE_DECOMPOSITION_SQL = _COUNTS + """
+SELECT adviser_sk, stratum, trials, successes, trials / sum(trials) OVER (PARTITION BY adviser_sk) AS trial_share,
+       sum(trials) OVER (PARTITION BY adviser_sk ORDER BY stratum ROWS UNBOUNDED PRECEDING)
+         / sum(trials) OVER (PARTITION BY adviser_sk) AS cumulative_share,
+       successes / trials AS stratum_rate,
+       trials / sum(trials) OVER (PARTITION BY adviser_sk) * (successes / trials) AS contribution
+FROM k
+"""
+
+SIMPSON_REVERSALS_SQL = _COUNTS + """
+SELECT x.adviser_sk AS stratum_winner, y.adviser_sk AS pooled_winner, count(*) AS n_shared_strata,
+       sum(x.successes) / sum(x.trials) AS stratum_winner_pooled_rate,
+       sum(y.successes) / sum(y.trials) AS pooled_winner_pooled_rate
+FROM k x JOIN k y ON x.stratum = y.stratum AND x.adviser_sk <> y.adviser_sk
+GROUP BY 1, 2
+HAVING count(*) >= 2 AND bool_and(x.successes * y.trials > y.successes * x.trials)
+   AND sum(x.successes) * sum(y.trials) < sum(y.successes) * sum(x.trials)
+"""
+
+PROSPECT_BELIEF_TRAJECTORY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM consultations WHERE client_sk IS NOT NULL),
+s AS (
+  SELECT client_sk, consultation_id,
+         row_number() OVER (PARTITION BY client_sk ORDER BY held_at, consultation_id) AS step,
+         sum(CASE WHEN lower(regexp_replace(outcome, '^\\s+|\\s+$', '', 'g')) = 'declined' THEN ln(0.55 / 0.92)
+                  ELSE ln(0.45 / 0.08) END)
+           OVER (PARTITION BY client_sk ORDER BY held_at, consultation_id ROWS UNBOUNDED PRECEDING) AS llr
+  FROM c WHERE outcome IS NOT NULL
+)
+SELECT DISTINCT client_sk, 0 AS step, NULL::BIGINT AS consultation_id, 0.2 AS belief FROM c
+UNION ALL
+SELECT client_sk, step::INTEGER, consultation_id, 1 / (1 + exp(-(ln(0.2 / 0.8) + llr))) FROM s
+"""
+
+CHANNEL_REACH_CURVE_SQL = """
+WITH cl AS (SELECT DISTINCT client_sk, regexp_replace(acquisition_channel, '^\\s+|\\s+$', '', 'g') AS channel FROM client_profiles),
+signed AS (
+  SELECT DISTINCT client_sk FROM consultations
+  WHERE lower(regexp_replace(outcome, '^\\s+|\\s+$', '', 'g')) = 'signed'
+),
+p AS (
+  SELECT channel, count(s.client_sk) / count(*) AS prior FROM cl LEFT JOIN signed s USING (client_sk) GROUP BY 1
+),
+r AS (SELECT channel, prior, prior * 0.45 + (1 - prior) * 0.08 AS rate FROM p)
+SELECT channel, n::INTEGER AS n, prior, rate, 1 - pow(1 - rate, n) AS reach,
+       ceil(ln(1 - 0.8) / ln(1 - rate))::INTEGER AS attempts_needed
+FROM r, range(1, 21) t(n)
+"""
+
+CONSULTATION_COUNT_FREQUENCIES_SQL = """
+WITH per AS (SELECT client_sk, count(DISTINCT consultation_id) AS c FROM consultations WHERE client_sk IS NOT NULL GROUP BY 1),
+span AS (SELECT range AS k FROM range((SELECT min(c) FROM per), (SELECT max(c) FROM per) + 1))
+SELECT span.k, count(per.c) AS clients, count(per.c) / (SELECT count(*) FROM per) AS frequency
+FROM span LEFT JOIN per ON per.c = span.k GROUP BY 1
+"""
+
+CONSULTATION_RUNNING_TALLY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM consultations WHERE outcome IS NOT NULL),
+x AS (
+  SELECT consultation_id, adviser_sk,
+         coalesce(sum(CASE WHEN lower(regexp_replace(outcome, '^\\s+|\\s+$', '', 'g')) = 'signed' THEN 1 ELSE 0 END)
+           OVER (PARTITION BY adviser_sk ORDER BY held_at, consultation_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS signed_before,
+         row_number() OVER (PARTITION BY adviser_sk ORDER BY held_at, consultation_id) - 1 AS before
+  FROM c
+)
+SELECT consultation_id, adviser_sk, signed_before, before - signed_before AS other_before,
+       signed_before - (before - signed_before) AS imbalance,
+       CASE WHEN signed_before < before - signed_before THEN 'signed'
+            WHEN signed_before > before - signed_before THEN 'other' ELSE 'tie' END AS trailing
+FROM x
+"""
+
+CONVERSION_RUNNING_MEAN_SQL = """
+WITH c AS (
+  SELECT DISTINCT consultation_id, held_at, lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g')) AS channel,
+         CASE WHEN lower(regexp_replace(outcome, '^\\s+|\\s+$', '', 'g')) = 'signed' THEN 1.0 ELSE 0.0 END AS x
+  FROM consultations WHERE outcome IS NOT NULL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY channel ORDER BY held_at, consultation_id) AS k,
+         avg(x) OVER (PARTITION BY channel ORDER BY held_at, consultation_id ROWS UNBOUNDED PRECEDING) AS running_rate,
+         avg(x) OVER (PARTITION BY channel) AS target
+  FROM c
+)
+SELECT channel, k, consultation_id, running_rate, abs(running_rate - target) AS abs_error,
+       CASE WHEN target = 0 THEN NULL ELSE abs(running_rate - target) / target END AS rel_error,
+       target - 1 / sqrt(k) AS band_low, target + 1 / sqrt(k) AS band_high
+FROM r
+"""
