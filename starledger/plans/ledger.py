@@ -73,7 +73,7 @@ def contract_categories(spark: SparkSession, base_path: str) -> DataFrame:
     t = tables(spark, base_path)
     return t.contracts.select("contract_sk", "product_sk").distinct().join(
         F.broadcast(t.product_catalog.select("product_sk", "product_category")), "product_sk").select(
-        "contract_sk", "product_category")
+        "contract_sk", "product_category").distinct()
 
 
 def breach_cohort_outcomes(spark: SparkSession, base_path: str) -> DataFrame:
@@ -158,3 +158,123 @@ def payment_delay_pit(spark: SparkSession, base_path: str, bins: int = 50) -> Da
     full = spine.join(counts, "bin", "left").select("bin", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
     m = F.sum("count").over(Window.partitionBy())
     return full.select("bin", "count", F.when(m > 0, F.col("count") / (m * F.lit(step))).alias("density"))
+
+
+# Reference SQL (DuckDB) for the ledger measures.
+CLEAN_LEDGER_SQL = """
+WITH ok AS (
+  SELECT * FROM premium_payments
+  WHERE outcome IS NOT NULL AND kind IN ('premium', 'withdrawal', 'fee', 'refund')
+)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY received_at) AS rn FROM ok
+) WHERE rn = 1
+"""
+
+RETURNED_DEBIT_STREAKS_SQL = "WITH ledger AS (" + CLEAN_LEDGER_SQL + """),
+p AS (
+  SELECT payment_id, contract_sk, outcome = 'returned' AS returned,
+         row_number() OVER (PARTITION BY contract_sk ORDER BY booked_at, payment_id) AS step
+  FROM ledger WHERE kind = 'premium'
+),
+lp AS (
+  SELECT *, coalesce(max(CASE WHEN NOT returned THEN step END)
+                     OVER (PARTITION BY contract_sk ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+            AS last_paid
+  FROM p
+)
+SELECT payment_id, contract_sk, step, returned, (step - 1 - last_paid)::INTEGER AS streak_before,
+       5.0 * pow(2, least(step - 1 - last_paid, 10)) AS dunning_fee
+FROM lp
+"""
+
+_PATH = "WITH ledger AS (" + CLEAN_LEDGER_SQL + """),
+path AS (
+  SELECT contract_sk, payment_id, amount,
+         row_number() OVER (PARTITION BY contract_sk ORDER BY booked_at, payment_id) AS step,
+         CASE WHEN outcome = 'paid' THEN CAST(round(amount * 100) AS BIGINT) ELSE 0 END AS delta
+  FROM ledger
+),
+bal AS (
+  SELECT *, sum(delta) OVER (PARTITION BY contract_sk ORDER BY step ROWS UNBOUNDED PRECEDING) AS after FROM path
+),
+fb AS (
+  SELECT contract_sk, count(*) AS n, min(step) FILTER (WHERE after - delta < 0) AS breach_step,
+         sum(delta) AS total
+  FROM bal GROUP BY 1
+),
+breach AS (
+  SELECT fb.contract_sk, fb.breach_step IS NOT NULL AS breached,
+         coalesce(fb.breach_step - 1, fb.n) AS steps_survived,
+         coalesce((SELECT b.after - b.delta FROM bal b WHERE b.contract_sk = fb.contract_sk AND b.step = fb.breach_step),
+                  fb.total) / 100.0 AS final_balance
+  FROM fb
+),
+cats AS (
+  SELECT DISTINCT c.contract_sk, p.product_category
+  FROM contracts c JOIN product_catalog p USING (product_sk)
+)
+"""
+
+LEDGER_FIRST_BREACH_SQL = _PATH + "SELECT * FROM breach"
+
+BREACH_COHORT_OUTCOMES_SQL = _PATH + """
+SELECT product_category, count(*) AS ledgers, count(*) FILTER (WHERE breached) AS breached_count,
+       count(*) FILTER (WHERE NOT breached) AS surviving_count, count(*) FILTER (WHERE breached) / count(*) AS breach_rate,
+       coalesce(avg(steps_survived) FILTER (WHERE breached), 0) AS mean_steps_breached,
+       coalesce(avg(final_balance), 0) AS mean_final_all,
+       coalesce(avg(final_balance) FILTER (WHERE NOT breached), 0) AS mean_final_survivors,
+       coalesce(median(final_balance), 0) AS median_final
+FROM breach JOIN cats USING (contract_sk) GROUP BY 1
+"""
+
+EXEMPLAR_LEDGERS_SQL = _PATH + """
+, lab AS (
+  SELECT product_category, contract_sk, CASE WHEN breached THEN 'breached' ELSE 'survived' END AS outcome,
+         row_number() OVER (PARTITION BY product_category, breached ORDER BY contract_sk) AS rn
+  FROM breach JOIN cats USING (contract_sk)
+)
+SELECT lab.product_category, lab.outcome, bal.contract_sk, bal.step, bal.payment_id, bal.amount,
+       bal.after / 100.0 AS balance_after
+FROM lab JOIN bal USING (contract_sk)
+WHERE (lab.outcome = 'survived' AND rn <= 5) OR (lab.outcome = 'breached' AND rn <= 3)
+"""
+
+DUNNING_RISK_REPORT_SQL = _PATH + """
+, streaks AS (""" + RETURNED_DEBIT_STREAKS_SQL.replace("WITH ledger AS (", "WITH ledger2 AS (").replace(
+    "FROM ledger WHERE", "FROM ledger2 WHERE") + """),
+runs AS (
+  SELECT contract_sk, count(*) FILTER (WHERE returned) AS returns,
+         coalesce(max(streak_before + 1) FILTER (WHERE returned), 0) AS longest
+  FROM streaks GROUP BY 1
+)
+SELECT product_category, count(*) AS ledgers, count(*) FILTER (WHERE coalesce(returns, 0) > 0) AS with_returns,
+       max(coalesce(longest, 0)) AS max_run, count(*) FILTER (WHERE coalesce(longest, 0) >= 3) / count(*) AS long_run_share,
+       count(*) FILTER (WHERE breached) / count(*) AS breach_rate
+FROM breach JOIN cats USING (contract_sk) LEFT JOIN runs USING (contract_sk) GROUP BY 1
+"""
+
+_DELAYS = """
+WITH d AS (SELECT (epoch_us(received_at) - epoch_us(booked_at)) / 3.6e9 AS delay FROM (SELECT DISTINCT * FROM premium_payments)),
+s AS (SELECT count(*) AS n, avg(delay) AS scale FROM d)
+"""
+
+PAYMENT_DELAY_MODEL_FIT_SQL = _DELAYS + """
+SELECT i::INTEGER AS bin, i::DOUBLE AS bin_low, (i + 1)::DOUBLE AS bin_high,
+       (SELECT count(*) FROM d WHERE delay >= i AND (delay < i + 1 OR (i = 47 AND delay <= 48))) AS count,
+       (SELECT count(*) FROM d WHERE delay >= i AND (delay < i + 1 OR (i = 47 AND delay <= 48))) / any_value(n) AS observed_density,
+       (SELECT count(*) FROM d WHERE delay <= i + 1) / any_value(n) AS observed_cdf,
+       exp(-(i + 0.5) / any_value(scale)) / any_value(scale) AS model_pdf,
+       1 - exp(-(i + 1) / any_value(scale)) AS model_cdf
+FROM range(48) t(i), s GROUP BY i
+"""
+
+PAYMENT_DELAY_PIT_SQL = _DELAYS + """
+, u AS (SELECT 1 - exp(-delay / scale) AS u FROM d, s WHERE delay >= 0),
+b AS (
+  SELECT CASE WHEN u >= 1 THEN 49 ELSE (SELECT max(i) FROM range(50) t(i) WHERE i * 0.02 <= u) END AS bin FROM u
+  WHERE u >= 0 AND u <= 1
+)
+SELECT i::INTEGER AS bin, count(b.bin) AS count, count(b.bin) / ((SELECT count(*) FROM b) * 0.02) AS density
+FROM range(50) t(i) LEFT JOIN b ON b.bin = i GROUP BY i
+"""
