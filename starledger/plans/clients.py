@@ -63,3 +63,59 @@ def adviser_scorecard(spark: SparkSession, base_path: str) -> DataFrame:
     # The roster is a fixed master list, so this window ranks a bounded table.
     rank = F.rank().over(Window.orderBy(F.desc("total_commission"))).cast("int")
     return scored.withColumn("commission_rank", rank)
+
+
+# Reference SQL (DuckDB) for the entity summaries.
+CLIENT_BOOK_SUMMARY_SQL = """
+WITH cl AS (SELECT DISTINCT client_sk FROM client_profiles),
+pc AS (
+  SELECT client_sk, contract_sk, max(TRY_CAST(contract_value AS DECIMAL(18,2))) AS v
+  FROM contracts GROUP BY 1, 2
+),
+ct AS (SELECT client_sk, count(*) AS n_contracts, sum(v) AS total_value_eur FROM pc GROUP BY 1),
+cs AS (
+  SELECT client_sk, count(DISTINCT consultation_id) AS n_consultations, max(held_at) AS last_consultation_at
+  FROM consultations WHERE client_sk IS NOT NULL GROUP BY 1
+),
+pv AS (
+  SELECT *, row_number() OVER (PARTITION BY valuation_date, client_sk ORDER BY (source = 'manual') DESC) AS rn
+  FROM (SELECT DISTINCT * FROM portfolio_valuations)
+),
+h AS (SELECT valuation_date, client_sk, assets_eur FROM pv WHERE rn = 1 AND assets_eur IS NOT NULL),
+la AS (SELECT client_sk, arg_max(assets_eur, valuation_date) AS latest_assets_eur FROM h GROUP BY 1),
+ledger AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY received_at) AS rn FROM premium_payments
+    WHERE outcome IS NOT NULL AND kind IN ('premium', 'withdrawal', 'fee', 'refund')) WHERE rn = 1
+),
+rd AS (
+  SELECT o.client_sk, count(*) AS returned_debits
+  FROM ledger l JOIN (SELECT DISTINCT contract_sk, client_sk FROM contracts) o USING (contract_sk)
+  WHERE l.kind = 'premium' AND l.outcome = 'returned' GROUP BY 1
+)
+SELECT cl.client_sk, coalesce(n_contracts, 0) AS n_contracts, total_value_eur, coalesce(n_consultations, 0) AS n_consultations,
+       last_consultation_at, latest_assets_eur, coalesce(returned_debits, 0) AS returned_debits
+FROM cl LEFT JOIN ct USING (client_sk) LEFT JOIN cs USING (client_sk) LEFT JOIN la USING (client_sk)
+LEFT JOIN rd USING (client_sk)
+"""
+
+ADVISER_SCORECARD_SQL = """
+WITH f AS (
+  SELECT adviser_sk, count(*) AS contracts, sum(TRY_CAST(commission AS DECIMAL(18,2))) AS c,
+         count(*) FILTER (WHERE lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'cancelled') AS cancelled
+  FROM (SELECT DISTINCT * FROM contracts) GROUP BY 1
+),
+cv AS (
+  SELECT adviser_sk, count(*) FILTER (WHERE outcome IS NOT NULL) AS trials,
+         count(*) FILTER (WHERE lower(regexp_replace(outcome, '^\\s+|\\s+$', '', 'g')) = 'signed') AS successes
+  FROM (SELECT DISTINCT * FROM consultations) GROUP BY 1
+),
+s AS (
+  SELECT a.adviser_sk, a.adviser_id, coalesce(f.contracts, 0) AS contracts, coalesce(f.c, 0) AS total_commission,
+         coalesce(f.cancelled, 0) AS cancelled, f.cancelled / f.contracts AS cancellation_rate,
+         coalesce(cv.trials, 0) AS trials, coalesce(cv.successes, 0) AS successes,
+         CASE WHEN cv.trials > 0 THEN cv.successes / cv.trials END AS conversion_rate
+  FROM adviser_roster a LEFT JOIN f USING (adviser_sk) LEFT JOIN cv USING (adviser_sk)
+)
+SELECT *, rank() OVER (ORDER BY total_commission DESC)::INTEGER AS commission_rank FROM s
+"""

@@ -82,3 +82,80 @@ def weighted_assignment(spark: SparkSession, base_path: str) -> DataFrame:
 def stratified_sample(spark: SparkSession, base_path: str) -> DataFrame:
     c = tables(spark, base_path).consultations
     return load.sample_by_rate(c, "consultation_id", stratum("channel"), CHANNEL_RATES, SAMPLE_SEED)
+
+
+# Reference SQL (DuckDB) for the loading jobs.  NaN is recognised by its text
+# form, which DuckDB keeps when filters are pushed into the Parquet scan, and
+# the premium is rounded half-up in integer cents because DuckDB divides
+# decimals in floating point.
+def _nan_null(col: str) -> str:
+    return f"CASE WHEN CAST({col} AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE {col} END"
+
+
+NORMALIZE_MISSING_SQL = f"""
+SELECT * REPLACE ({_nan_null('contract_value')} AS contract_value, {_nan_null('commission')} AS commission,
+                  {_nan_null('premium_monthly')} AS premium_monthly)
+FROM contracts
+"""
+
+CONFORM_CONTRACTS_SQL = """
+SELECT contract_sk, contract_id, adviser_sk, client_sk, product_sk, signing_date_sk,
+       TRY_CAST(contract_value AS DECIMAL(18,2)) AS contract_value, TRY_CAST(commission AS DECIMAL(18,2)) AS commission,
+       TRY_CAST(premium_monthly AS DECIMAL(18,2)) AS premium_monthly, duration_months, status
+FROM contracts
+"""
+
+ORPHAN_KEYS_SQL = """
+WITH cal AS (SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS k
+             FROM (SELECT CAST(range AS DATE) AS d FROM range(DATE '2020-01-01', DATE '2027-01-01', INTERVAL 1 DAY)))
+SELECT 'adviser_sk' AS foreign_key, CAST(adviser_sk AS BIGINT) AS key_value, count(*) AS fact_rows FROM contracts
+WHERE adviser_sk IS NOT NULL AND adviser_sk NOT IN (SELECT adviser_sk FROM adviser_roster WHERE adviser_sk IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'client_sk', client_sk, count(*) FROM contracts
+WHERE client_sk IS NOT NULL AND client_sk NOT IN (SELECT client_sk FROM client_profiles WHERE client_sk IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'product_sk', product_sk, count(*) FROM contracts
+WHERE product_sk IS NOT NULL AND product_sk NOT IN (SELECT product_sk FROM product_catalog WHERE product_sk IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'signing_date_sk', signing_date_sk, count(*) FROM contracts
+WHERE signing_date_sk IS NOT NULL AND signing_date_sk NOT IN (SELECT k FROM cal) GROUP BY 2
+"""
+
+CLIENT_SURROGATE_KEYS_SQL = """
+SELECT client_id, row_number() OVER (ORDER BY client_id COLLATE "binary") AS new_sk,
+       'CUS-' || lpad(CAST(row_number() OVER (ORDER BY client_id COLLATE "binary") AS VARCHAR), 9, '0') AS new_id
+FROM (SELECT DISTINCT client_id FROM client_profiles WHERE client_id IS NOT NULL)
+"""
+
+DERIVE_MEASURES_SQL = """
+WITH b AS (
+  SELECT DISTINCT contract_sk, product_sk, TRY_CAST(contract_value AS DECIMAL(18,2)) AS v, duration_months FROM contracts
+), r AS (
+  SELECT * FROM (VALUES ('Insurance', 0.04, true), ('Pension', 0.05, true), ('Investment', 0.02, false),
+                        ('Mortgage', 0.01, true)) t(product_category, rate, has_premium)
+)
+SELECT b.contract_sk, p.product_category, round(b.v * CAST(r.rate AS DECIMAL(4,2)), 2) AS standard_commission,
+       CASE WHEN r.has_premium AND b.duration_months <> 0 THEN
+         sign(b.v) * ((abs(CAST(b.v * 100 AS BIGINT)) * 2 + abs(b.duration_months)) // (2 * abs(b.duration_months)))
+         * sign(b.duration_months) / 100.0 END AS premium_monthly
+FROM b JOIN product_catalog p USING (product_sk) JOIN r USING (product_category)
+"""
+
+WEIGHTED_ASSIGNMENT_SQL = """
+WITH u AS (
+  SELECT client_sk, CAST(('0x' || substr(md5('42:' || CAST(client_sk AS VARCHAR)), 1, 13)) AS BIGINT) / pow(2, 52) AS u
+  FROM (SELECT DISTINCT client_sk FROM client_profiles)
+)
+SELECT client_sk, u, CASE WHEN u < 0.5 THEN 'A' WHEN u < 0.8 THEN 'B' ELSE 'C' END AS arm FROM u
+"""
+
+STRATIFIED_SAMPLE_SQL = """
+WITH c AS (
+  SELECT consultation_id, any_value(lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g'))) AS stratum
+  FROM consultations GROUP BY 1
+), u AS (
+  SELECT *, CAST(('0x' || substr(md5('7:' || CAST(consultation_id AS VARCHAR)), 1, 13)) AS BIGINT) / pow(2, 52) AS u FROM c
+)
+SELECT consultation_id, stratum, u FROM u
+WHERE u < CASE stratum WHEN 'referral' THEN 0.01 WHEN 'web' THEN 0.05 WHEN 'partner' THEN 0.02 WHEN 'event' THEN 0.10 ELSE 0 END
+"""

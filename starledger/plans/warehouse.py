@@ -230,3 +230,35 @@ def contract_status_upsert(spark: SparkSession, base_path: str, root: str | None
     writer.write("rejected_updates", rejected)
     writer.commit()
     return out
+
+
+# Reference SQL (DuckDB): the merged status per known contract.
+CONTRACT_STATUS_SQL = """
+WITH canon AS (
+  SELECT contract_sk,
+         CASE lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) WHEN 'active' THEN 'Active'
+              WHEN 'completed' THEN 'Completed' WHEN 'cancelled' THEN 'Cancelled' END AS s
+  FROM (SELECT DISTINCT * FROM contracts)
+), base AS (
+  SELECT contract_sk, CASE WHEN count(DISTINCT coalesce(s, '?')) = 1 THEN any_value(s) END AS base_status
+  FROM canon GROUP BY 1
+), u AS (
+  SELECT DISTINCT update_id, contract_sk, changed_at,
+         CASE lower(regexp_replace(new_status, '^\\s+|\\s+$', '', 'g')) WHEN 'active' THEN 'Active'
+              WHEN 'completed' THEN 'Completed' WHEN 'cancelled' THEN 'Cancelled' END AS s
+  FROM contract_updates
+), latest AS (
+  SELECT contract_sk, arg_max(s, (changed_at, update_id)) AS s, max(changed_at) AS last_changed_at, count(*) AS n
+  FROM u GROUP BY 1
+)
+SELECT b.contract_sk, CASE WHEN l.contract_sk IS NOT NULL THEN l.s ELSE b.base_status END AS final_status,
+       l.last_changed_at, coalesce(l.n, 0) AS n_updates
+FROM base b LEFT JOIN latest l USING (contract_sk)
+"""
+
+STAR_CSV_EXPORT_SQL = """
+SELECT 'adviser_roster' AS table_name, count(*) AS rows_written, count(*) AS rows_read_back, 0 AS mismatched_rows FROM adviser_roster
+UNION ALL SELECT 'product_catalog', count(*), count(*), 0 FROM product_catalog
+UNION ALL SELECT 'client_profiles', count(*), count(*), 0 FROM client_profiles
+UNION ALL SELECT 'contracts', count(*), count(*), 0 FROM contracts
+"""

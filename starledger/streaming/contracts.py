@@ -75,3 +75,28 @@ def contract_ingest_stream(spark: SparkSession, base_path: str, root: str | None
     source = stream_source(spark, base_path, "contracts", max_files_per_trigger)
     run_available(source, f"{root}/_checkpoint", handle)
     return log.read("fact", FACT_OUT).drop("batch_id").distinct()
+
+
+# Reference SQL (DuckDB): the accepted, conformed contract rows.
+CONTRACT_INGEST_SQL = """
+WITH c AS (
+  SELECT *, lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS s,
+         try_strptime(CAST(signing_date_sk AS VARCHAR), '%Y%m%d') AS d
+  FROM contracts
+)
+SELECT DISTINCT contract_sk, contract_id, adviser_sk, client_sk, product_sk, signing_date_sk,
+       TRY_CAST(contract_value AS DECIMAL(18,2)) AS contract_value, TRY_CAST(commission AS DECIMAL(18,2)) AS commission,
+       TRY_CAST(premium_monthly AS DECIMAL(18,2)) AS premium_monthly, duration_months,
+       CASE s WHEN 'active' THEN 'Active' WHEN 'completed' THEN 'Completed' ELSE 'Cancelled' END AS status
+FROM c
+WHERE contract_sk IS NOT NULL AND contract_id IS NOT NULL AND adviser_sk IS NOT NULL AND client_sk IS NOT NULL
+  AND product_sk IS NOT NULL AND signing_date_sk IS NOT NULL AND duration_months IS NOT NULL
+  AND contract_value IS NOT NULL AND CAST(contract_value AS VARCHAR) NOT ILIKE '%nan%'
+  AND commission IS NOT NULL AND CAST(commission AS VARCHAR) NOT ILIKE '%nan%'
+  AND length(contract_id) <= 30 AND s IN ('active', 'completed', 'cancelled')
+  AND adviser_sk IN (SELECT adviser_sk FROM adviser_roster WHERE adviser_sk IS NOT NULL)
+  AND client_sk IN (SELECT client_sk FROM client_profiles WHERE client_sk IS NOT NULL)
+  AND product_sk IN (SELECT product_sk FROM product_catalog WHERE product_sk IS NOT NULL)
+  AND d IS NOT NULL AND strftime(d, '%Y%m%d') = CAST(signing_date_sk AS VARCHAR)
+  AND signing_date_sk BETWEEN 20200101 AND 20261231
+"""

@@ -97,3 +97,21 @@ def payment_collections_stream(spark: SparkSession, base_path: str, root: str |
     source = stream_source(spark, base_path, "premium_payments", max_files_per_trigger)
     run_available(source, f"{root}/_checkpoint", handle)
     return daily_totals(clean_ledger(log.read("ingested", LEDGER_SCHEMA)))
+
+
+# Reference SQL (DuckDB): daily collections over the clean ledger.
+PAYMENT_COLLECTIONS_SQL = """
+WITH ledger AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY received_at) AS rn FROM premium_payments
+    WHERE outcome IS NOT NULL AND kind IN ('premium', 'withdrawal', 'fee', 'refund')) WHERE rn = 1
+), c AS (
+  SELECT CAST(booked_at AS DATE) AS booking_date, amount, outcome,
+         received_at < CAST(CAST(booked_at AS DATE) + INTERVAL 8 DAY AS TIMESTAMP) AS on_time
+  FROM ledger
+)
+SELECT booking_date, count(*) FILTER (WHERE on_time AND outcome = 'paid') AS on_time_paid_count,
+       coalesce(sum(amount) FILTER (WHERE on_time AND outcome = 'paid'), 0) AS on_time_paid_amount,
+       count(*) FILTER (WHERE NOT on_time) AS late_count
+FROM c GROUP BY 1
+"""

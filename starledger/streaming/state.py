@@ -156,3 +156,20 @@ def prospect_belief_stream(spark: SparkSession, base_path: str, root: str | None
     return latest.select("client_sk", F.col("_b.n_steps").alias("n_steps"),
                          F.when(F.col("_b.n_steps") > 0, belief).otherwise(F.lit(BELIEF_PRIOR)).alias("belief"),
                          F.col("_b.last_consultation_id").alias("last_consultation_id"))
+
+
+# Reference SQL (DuckDB): each client's final belief over the whole feed.
+PROSPECT_BELIEF_SQL = """
+WITH c AS (SELECT DISTINCT * FROM consultations WHERE client_sk IS NOT NULL),
+s AS (
+  SELECT client_sk, count(*) FILTER (WHERE outcome IS NOT NULL) AS n_steps,
+         sum(CASE WHEN outcome IS NULL THEN 0
+                  WHEN lower(regexp_replace(outcome, '^\\s+|\\s+$', '', 'g')) = 'declined' THEN ln(0.55 / 0.92)
+                  ELSE ln(0.45 / 0.08) END) AS llr,
+         arg_max(consultation_id, (held_at, consultation_id)) FILTER (WHERE outcome IS NOT NULL) AS last_consultation_id
+  FROM c GROUP BY 1
+)
+SELECT client_sk, n_steps, CASE WHEN n_steps = 0 THEN 0.2 ELSE 1 / (1 + exp(-(ln(0.2 / 0.8) + llr))) END AS belief,
+       last_consultation_id
+FROM s
+"""
