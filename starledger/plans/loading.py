@@ -159,3 +159,25 @@ WITH c AS (
 SELECT consultation_id, stratum, u FROM u
 WHERE u < CASE stratum WHEN 'referral' THEN 0.01 WHEN 'web' THEN 0.05 WHEN 'partner' THEN 0.02 WHEN 'event' THEN 0.10 ELSE 0 END
 """
+
+
+def _constraint_sql() -> str:
+    """One SELECT per declared rule over the raw tables, from the warehouse specification."""
+    parts = []
+    for raw, spec in SOURCES.values():
+        for c in spec.columns:
+            if not c.nullable:
+                missing = f"{c.name} IS NULL" if c.data_type not in ("decimal(18,2)",) else \
+                    f"({c.name} IS NULL OR CAST({c.name} AS VARCHAR) ILIKE '%nan%')"
+                parts.append(f"SELECT '{raw}' AS table_name, 'not_null' AS rule, '{c.name}' AS column_name, "
+                             f"count(*) FILTER (WHERE {missing}) AS violations FROM {raw}")
+            if c.max_length is not None:
+                parts.append(f"SELECT '{raw}', 'max_length', '{c.name}', "
+                             f"count(*) FILTER (WHERE length({c.name}) > {c.max_length}) FROM {raw}")
+        for rule, key in [("primary_key", spec.primary_key)] + [("unique", u) for u in spec.unique]:
+            parts.append(f"SELECT '{raw}', '{rule}', '{key}', count(*) FROM "
+                         f"(SELECT {key} FROM {raw} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
+    return "\nUNION ALL ".join(parts)
+
+
+CONTRACT_CONSTRAINT_CHECK_SQL = _constraint_sql()

@@ -262,3 +262,61 @@ UNION ALL SELECT 'product_catalog', count(*), count(*), 0 FROM product_catalog
 UNION ALL SELECT 'client_profiles', count(*), count(*), 0 FROM client_profiles
 UNION ALL SELECT 'contracts', count(*), count(*), 0 FROM contracts
 """
+
+
+def _clash(table: str, key: str) -> str:
+    return f"{key} IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
+
+
+# Reference SQL (DuckDB): rows read, published and held back by the full refresh.
+WAREHOUSE_FULL_REFRESH_SQL = f"""
+WITH adv AS (
+  SELECT DISTINCT adviser_sk, adviser_id, first_name, last_name, region, experience_level, hire_date,
+         is_active <> 0 AS is_active FROM adviser_roster
+), adv_ok AS (
+  SELECT * FROM adv WHERE adviser_sk IS NOT NULL AND adviser_id IS NOT NULL AND first_name IS NOT NULL
+    AND last_name IS NOT NULL AND region IS NOT NULL AND experience_level IS NOT NULL AND hire_date IS NOT NULL
+    AND is_active IS NOT NULL AND length(adviser_id) <= 20 AND length(first_name) <= 50 AND length(last_name) <= 50
+    AND length(region) <= 50 AND length(experience_level) <= 20
+    AND NOT {_clash('adv', 'adviser_sk')} AND NOT {_clash('adv', 'adviser_id')}
+), prd AS (SELECT DISTINCT * FROM product_catalog),
+prd_ok AS (
+  SELECT * FROM prd WHERE product_sk IS NOT NULL AND product_id IS NOT NULL AND product_name IS NOT NULL
+    AND product_category IS NOT NULL AND provider IS NOT NULL AND risk_level IS NOT NULL
+    AND length(product_id) <= 20 AND length(product_name) <= 100 AND length(product_category) <= 40
+    AND length(provider) <= 80 AND length(risk_level) <= 20
+    AND NOT {_clash('prd', 'product_sk')} AND NOT {_clash('prd', 'product_id')}
+), cli AS (SELECT DISTINCT * FROM client_profiles),
+cli_ok AS (
+  SELECT * FROM cli WHERE client_sk IS NOT NULL AND client_id IS NOT NULL AND first_name IS NOT NULL
+    AND last_name IS NOT NULL AND date_of_birth IS NOT NULL AND city IS NOT NULL AND country IS NOT NULL
+    AND acquisition_channel IS NOT NULL AND length(client_id) <= 20 AND length(first_name) <= 50
+    AND length(last_name) <= 50 AND length(city) <= 80 AND length(country) <= 50 AND length(acquisition_channel) <= 30
+    AND NOT {_clash('cli', 'client_sk')} AND NOT {_clash('cli', 'client_id')}
+), cal AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_sk
+  FROM (SELECT CAST(range AS DATE) AS d FROM range(DATE '2020-01-01', DATE '2027-01-01', INTERVAL 1 DAY))
+), fct AS (
+  SELECT DISTINCT contract_sk, contract_id, adviser_sk, client_sk, product_sk, signing_date_sk,
+         TRY_CAST(contract_value AS DECIMAL(18,2)) AS contract_value, TRY_CAST(commission AS DECIMAL(18,2)) AS commission,
+         TRY_CAST(premium_monthly AS DECIMAL(18,2)) AS premium_monthly, duration_months,
+         upper(substr(regexp_replace(status, '^\\s+|\\s+$', '', 'g'), 1, 1))
+           || lower(substr(regexp_replace(status, '^\\s+|\\s+$', '', 'g'), 2)) AS status
+  FROM contracts
+), fct_ok AS (
+  SELECT * FROM fct WHERE contract_sk IS NOT NULL AND contract_id IS NOT NULL AND adviser_sk IS NOT NULL
+    AND client_sk IS NOT NULL AND product_sk IS NOT NULL AND signing_date_sk IS NOT NULL AND contract_value IS NOT NULL
+    AND commission IS NOT NULL AND duration_months IS NOT NULL AND status IS NOT NULL
+    AND length(contract_id) <= 30 AND length(status) <= 20
+    AND NOT {_clash('fct', 'contract_sk')} AND NOT {_clash('fct', 'contract_id')}
+    AND adviser_sk IN (SELECT adviser_sk FROM adv_ok) AND client_sk IN (SELECT client_sk FROM cli_ok)
+    AND product_sk IN (SELECT product_sk FROM prd_ok) AND signing_date_sk IN (SELECT date_sk FROM cal)
+), counts AS (
+  SELECT 'dim_adviser' AS table_name, (SELECT count(*) FROM adviser_roster) AS source_rows, (SELECT count(*) FROM adv_ok) AS loaded_rows
+  UNION ALL SELECT 'dim_product', (SELECT count(*) FROM product_catalog), (SELECT count(*) FROM prd_ok)
+  UNION ALL SELECT 'dim_client', (SELECT count(*) FROM client_profiles), (SELECT count(*) FROM cli_ok)
+  UNION ALL SELECT 'dim_date', (SELECT count(*) FROM cal), (SELECT count(*) FROM cal)
+  UNION ALL SELECT 'fact_contracts', (SELECT count(*) FROM contracts), (SELECT count(*) FROM fct_ok)
+)
+SELECT table_name, source_rows, loaded_rows, source_rows - loaded_rows AS quarantined_rows FROM counts
+"""
