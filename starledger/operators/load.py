@@ -135,15 +135,24 @@ def assign_keys(df: DataFrame, order: str, prefix: str, width: int, key_col: str
                               F.format_string(f"{prefix}%0{width}d", F.col("rank")).alias(id_col))
 
 
+def stack_counts(parts: list[DataFrame], sides: dict[str, str]) -> DataFrame:
+    """One row per table from (table_name, side, n) count rows, one column per side."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("table_name").agg(
+        *[F.sum(F.when(F.col("side") == side, F.col("n"))).cast("long").alias(col) for side, col in sides.items()])
+
+
 def reconcile_counts(sources: dict[str, DataFrame], targets: dict[str, DataFrame]) -> DataFrame:
     """Row count per table before and after a load, side by side."""
-    out = None
+    parts = []
     for name, src in sources.items():
-        s = src.agg(F.count(F.lit(1)).alias("source_rows"))
-        t = targets[name].agg(F.count(F.lit(1)).alias("target_rows"))
-        row = s.withColumn("_k", F.lit(0)).join(t.withColumn("_k", F.lit(0)), "_k").select(
-            F.lit(name).alias("table_name"), "source_rows", "target_rows")
-        out = row if out is None else out.unionByName(row)
+        parts.append(src.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(name).alias("table_name"), F.lit("source").alias("side"), "n"))
+        parts.append(targets[name].agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(name).alias("table_name"), F.lit("target").alias("side"), "n"))
+    out = stack_counts(parts, {"source": "source_rows", "target": "target_rows"})
     diff = F.col("source_rows") - F.col("target_rows")
     return out.select("table_name", "source_rows", "target_rows", diff.alias("difference"), (diff == 0).alias("matches"))
 

@@ -217,12 +217,3 @@ def percentiles(df: DataFrame, by, value: str, quantiles: dict[str, float],
     ranked = rank_rows(clean, by, [value], label=label)
     return interpolated_percentiles(ranked, value, quantiles).join(ranked.sizes.select(*by, "n"), on=by)
 
-
-def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate (a global total, a fitted scale) to every row.
-
-    The aggregate has exactly one row, so broadcasting it is bounded; the
-    join runs on a constant key inside each task, with no shuffle of ``df``.
-    """
-    key = "_scalar_key"
-    return df.withColumn(key, F.lit(0)).join(F.broadcast(one_row.withColumn(key, F.lit(0))), key).drop(key)

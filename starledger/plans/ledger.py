@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from starledger.operators import sequences
 from starledger.functions.binning import equal_width_bin
 from starledger.functions.distributions import exponential_cdf
-from starledger.operators.ordered import with_scalars
 from starledger.plans.common import tables
 
 KINDS = ("premium", "withdrawal", "fee", "refund")
@@ -148,10 +147,13 @@ def payment_delay_model_fit(spark: SparkSession, base_path: str, bins: int = 48)
 def payment_delay_pit(spark: SparkSession, base_path: str, bins: int = 50) -> DataFrame:
     """Delays through the fitted exponential CDF, binned on [0, 1]; flat density near 1 means a fit."""
     d = _delays(spark, base_path)
-    scale = d.agg(F.avg("delay").alias("_s"))
-    u = exponential_cdf(F.col("delay"), F.col("_s"))
+    # The fitted scale is one number, so it travels to the driver and back as a literal.
+    scale = d.agg(F.avg("delay")).first()[0]
+    if scale is None:
+        scale = float("nan")
+    u = exponential_cdf(F.col("delay"), F.lit(float(scale)))
     step = 1.0 / bins
-    binned = with_scalars(d, scale).where(F.col("delay") >= 0).select(
+    binned = d.where(F.col("delay") >= 0).select(
         equal_width_bin(u, F.lit(0.0), F.lit(step), bins).alias("bin")).where(F.col("bin").isNotNull())
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     spine = spark.range(bins).select(F.col("id").cast("int").alias("bin"))

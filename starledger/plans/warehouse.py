@@ -181,20 +181,17 @@ def star_csv_export(spark: SparkSession, base_path: str, root: str | None = None
     """Export the four warehouse inputs as headed CSV and check a declared-schema read gives them back."""
     root = root or default_root(spark, "csv_export")
     t = tables(spark, base_path)
-    out = None
+    parts = []
     for name in EXPORT_TABLES:
         data = load.normalize_missing(getattr(t, name))
         path = f"{root.rstrip('/')}/{name}"
         write_csv(data, path)
         back = read_csv(spark, path, RAW_SCHEMAS[name])
-        written = data.agg(F.count(F.lit(1)).alias("rows_written"))
-        read = back.agg(F.count(F.lit(1)).alias("rows_read_back"))
-        lost = data.exceptAll(back).agg(F.count(F.lit(1)).alias("mismatched_rows"))
-        row = written.withColumn("_k", F.lit(0)).join(read.withColumn("_k", F.lit(0)), "_k") \
-            .join(lost.withColumn("_k", F.lit(0)), "_k").select(
-            F.lit(name).alias("table_name"), "rows_written", "rows_read_back", "mismatched_rows")
-        out = row if out is None else out.unionByName(row)
-    return out
+        for side, df in (("written", data), ("read", back), ("lost", data.exceptAll(back))):
+            parts.append(df.agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(name).alias("table_name"), F.lit(side).alias("side"), "n"))
+    out = load.stack_counts(parts, {"written": "rows_written", "read": "rows_read_back", "lost": "mismatched_rows"})
+    return out.select("table_name", "rows_written", "rows_read_back", "mismatched_rows")
 
 
 def merge_status_updates(contracts: DataFrame, updates: DataFrame):
