@@ -7,6 +7,7 @@ many tasks rather than windowed in one.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,72 @@ def running_mean(df: DataFrame, by, order, x: str, keep=()) -> DataFrame:
     )
 
 
+def running_median(rows: DataFrame, position: str, x: str, checkpoints, buckets: int = 4096) -> DataFrame:
+    """Exact median of x over the rows at positions 1..k, for each checkpoint k.
+
+    ``position`` numbers the rows 1..n without gaps.  Copying each row to every
+    checkpoint at or after it would multiply the table by the number of
+    checkpoints it precedes, so the medians come from counting instead:
+
+    1. Rank the values once and cut the value ranks into at most ``buckets``
+       equal-count buckets (ties are split by position, so a repeated value
+       cannot make a bucket larger than the rest).
+    2. Count rows per (checkpoint segment, bucket) with a partial aggregate.
+       The grid has at most ``len(checkpoints) * buckets`` cells, whatever n.
+    3. Running counts over segments and then buckets give, for each
+       checkpoint, the bucket holding each middle value and its rank there.
+    4. Only the rows of those buckets (at most two per checkpoint, each about
+       n / buckets rows) are ranked again, and the exact value is picked.
+    """
+    spark = rows.sparkSession
+    ks = sorted({int(k) for k in checkpoints if int(k) >= 1})
+    if not ks:
+        return spark.createDataFrame([], "k bigint, median double")
+    n = ks[-1]
+    width = -(-n // min(buckets, n))
+    n_buckets = -(-n // width)
+    segments = len(ks)
+
+    base = rows.select(F.col(position).cast("long").alias("_pos"), F.col(x).cast("double").alias("_x")) \
+        .where(F.col("_pos") <= n)
+    by_value = rank_rows(base, [], ["_x", "_pos"], rank_col="_v", label="median-values").rows
+    # Segment i holds positions ks[i-1] + 1 .. ks[i]; the Bucketizer finds it by binary search.
+    splits = [1.0] + [float(k) + 1.0 for k in ks] + [float("inf")]
+    placed = Bucketizer(splits=splits, inputCol="_pos_d", outputCol="_seg_d").transform(
+        by_value.withColumn("_pos_d", F.col("_pos").cast("double"))
+    ).select("_pos", "_x", "_v", F.col("_seg_d").cast("int").alias("_seg"),
+             F.expr(f"(_v - 1) div {width}").cast("int").alias("_b"))
+
+    counts = placed.groupBy("_seg", "_b").agg(F.count(F.lit(1)).alias("_cnt"))
+    cells = spark.range(segments * n_buckets).select(
+        F.expr(f"id div {n_buckets}").cast("int").alias("_seg"),
+        F.expr(f"id % {n_buckets}").cast("int").alias("_b"))
+    grid = cells.join(counts, ["_seg", "_b"], "left").fillna(0, ["_cnt"])
+    in_bucket = F.sum("_cnt").over(Window.partitionBy("_b").orderBy("_seg")
+                                   .rowsBetween(Window.unboundedPreceding, 0))
+    grid = grid.withColumn("_in", in_bucket)
+    upto = F.sum("_in").over(Window.partitionBy("_seg").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
+    k = F.element_at(F.array(*[F.lit(v).cast("long") for v in ks]), F.col("_seg") + 1)
+    grid = grid.withColumn("_upto", upto).withColumn("_below", F.col("_upto") - F.col("_in")).withColumn("_k", k)
+    lo = F.expr("(_k + 1) div 2")
+    hi = F.expr("_k div 2 + 1")
+
+    def within(m: Column) -> Column:
+        return F.when((F.col("_below") < m) & (m <= F.col("_upto")), m - F.col("_below"))
+
+    # At most two cells per checkpoint: a bounded table, safe to broadcast.
+    targets = grid.select("_seg", "_b", "_k", within(lo).alias("_t_lo"), within(hi).alias("_t_hi")) \
+        .where(F.col("_t_lo").isNotNull() | F.col("_t_hi").isNotNull())
+    candidates = placed.join(F.broadcast(targets), "_b").where(F.col("_pos") <= F.col("_k")) \
+        .select("_k", "_b", "_v", "_x", "_t_lo", "_t_hi")
+    ranked = rank_rows(candidates, ["_k", "_b"], ["_v"], rank_col="_t", label="median-picks").rows
+    picked = ranked.where((F.col("_t") == F.col("_t_lo")) | (F.col("_t") == F.col("_t_hi"))).groupBy("_k").agg(
+        F.max(F.when(F.col("_t") == F.col("_t_lo"), F.col("_x"))).alias("_lo"),
+        F.max(F.when(F.col("_t") == F.col("_t_hi"), F.col("_x"))).alias("_hi"))
+    return picked.select(F.col("_k").alias("k"),
+                         (F.col("_lo") + F.lit(0.5) * (F.col("_hi") - F.col("_lo"))).alias("median"))
+
+
 def running_tally(df: DataFrame, by, order, flag: str, keep=()) -> DataFrame:
     """Counts of each outcome before every row, their imbalance and which side trails."""
     by = list(by)

@@ -12,7 +12,8 @@ from starledger.functions.cleaning import is_cancelled, nan_to_null
 from starledger.operators import bayes
 from starledger.operators import distributions as dist
 from starledger.operators import inequality as ineq
-from starledger.operators.ordered import interpolated_percentiles, rank_rows
+from starledger.operators.ordered import rank_rows
+from starledger.operators.sequences import running_median
 from starledger.plans.common import tables
 from starledger.session import new_work_dir
 
@@ -73,20 +74,15 @@ def log_checkpoints(n: int, count: int = 200) -> list[int]:
 def contract_value_running_median(spark: SparkSession, base_path: str, checkpoints: int = 200) -> DataFrame:
     """Median of the first k contracts at log-spaced k (and k = n).
 
-    Each value joins the checkpoints at or after its position, and every
-    checkpoint's median comes from an exact distributed rank, so even the
-    k = n checkpoint is spread over many tasks.  Only n (one number) reaches
-    the driver, to lay out the checkpoints.
+    The medians are exact and come from bucketed counting over the signing
+    sequence (see ``sequences.running_median``): about one pass over the
+    contracts plus a narrow second pass, never a copy per checkpoint.  Only n
+    (one number) reaches the driver, to lay out the checkpoints.
     """
     ranked = signing_sequence(spark, base_path)
     first = ranked.sizes.first()
     ks = log_checkpoints(int(first["n"]) if first else 0, checkpoints)
-    if not ks:
-        return spark.createDataFrame([], "k bigint, median double")
-    points = F.array(*[F.lit(k).cast("long") for k in ks])
-    rows = ranked.rows.select(F.explode(F.filter(points, lambda k: k >= F.col("rank"))).alias("k"), "contract_value")
-    per_k = rank_rows(rows, ["k"], ["contract_value"], label="running-median")
-    return interpolated_percentiles(per_k, "contract_value", {"median": 0.5}).select("k", "median")
+    return running_median(ranked.rows, "rank", "contract_value", ks)
 
 
 def contract_value_error_scaling(spark: SparkSession, base_path: str,

@@ -222,6 +222,26 @@ def test_running_tally_and_mean(spark):
     assert [round(v, 6) for _, v in mean] == [1.0, 0.5, 0.333333, 0.5]
 
 
+@pytest.mark.parametrize("buckets", [1, 3, 7, 4096])
+def test_running_median_matches_brute_force(spark, buckets):
+    # one value holds a third of the rows; the others repeat and include negatives
+    values = [5.0 if i % 3 == 0 else float((i * 37) % 11 - 4) for i in range(1, 62)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values, 1)], "pos long, x double")
+    ks = [1, 2, 3, 4, 5, 8, 13, 21, 34, 55, 60, 61]
+    got = {r["k"]: r["median"] for r in sequences.running_median(df, "pos", "x", ks, buckets=buckets).collect()}
+    assert sorted(got) == ks
+    for k in ks:
+        prefix = sorted(values[:k])
+        want = (prefix[(k - 1) // 2] + prefix[k // 2]) / 2
+        assert approx(got[k], want), (k, got[k], want)
+
+
+def test_running_median_single_checkpoint(spark):
+    df = spark.createDataFrame([(1, 2.5), (2, -1.0)], "pos long, x double")
+    assert [(r["k"], r["median"]) for r in sequences.running_median(df, "pos", "x", [1]).collect()] == [(1, 2.5)]
+    assert sequences.running_median(df, "pos", "x", []).count() == 0
+
+
 def test_keys_and_assignment_do_not_depend_on_partitioning(spark):
     df = spark.createDataFrame([(f"ID-{i:03d}",) for i in (5, 3, 9, 3, 1)], "client_id string")
     keys = sorted((r["client_id"], r["new_sk"], r["new_id"]) for r in assign_keys(df.repartition(3), "client_id", "CUS-", 9).collect())
