@@ -217,3 +217,21 @@ def percentiles(df: DataFrame, by, value: str, quantiles: dict[str, float],
     ranked = rank_rows(clean, by, [value], label=label)
     return interpolated_percentiles(ranked, value, quantiles).join(ranked.sizes.select(*by, "n"), on=by)
 
+
+
+def competition_rank(df: DataFrame, value: str, descending: bool = True, rank_col: str = "rank",
+                     label: str = "competition-rank") -> DataFrame:
+    """SQL ``RANK()`` over the whole table by ``value``: ties share a rank and leave a gap after them.
+
+    A row's rank is one plus the number of rows ranked strictly before it.
+    Rows are first counted per distinct value (a partial aggregate, so a value
+    held by a third of all rows shrinks to one row per task), the distinct
+    values are ranked by ``rank_rows`` with a running count, and the rank
+    joins back by value.  No task ever holds the whole table.
+    """
+    per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
+    order = [F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()]
+    ranked = rank_rows(per_value, [], order, sums=["_cnt"], label=label).rows
+    starts = ranked.select(F.col(value).alias("_rank_value"),
+                           (F.col("cum__cnt") - F.col("_cnt") + 1).cast("int").alias(rank_col))
+    return df.join(starts, df[value].eqNullSafe(starts["_rank_value"]), "left").drop("_rank_value")

@@ -2,9 +2,12 @@
 
 Inputs are conformed tables: a fact with ``contract_value`` and ``commission``
 as decimal(18,2), a canonical ``status`` and the surrogate keys, plus the
-dimensions.  Masters and the calendar are bounded tables (the masters are fixed
-lists, the calendar one row per day of its span) and are broadcast; the fact
-is aggregated before any join that would otherwise shuffle it on a skewed key.
+dimensions.  The calendar has one row per day of its span, a bound fixed by
+its parameters, so it is always broadcast.  Master tables carry no hint: Spark
+broadcasts them while their size stays under ``autoBroadcastJoinThreshold``
+(checked again at run time by adaptive execution) and joins by sort-merge
+beyond it.  The fact is aggregated before any join that would otherwise
+shuffle it on a skewed key.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ def book_snapshot(fact: DataFrame, value: str = "contract_value", commission: st
 def revenue_by_category(fact: DataFrame, product: DataFrame, category: str = "product_category",
                         value: str = "contract_value", commission: str = "commission") -> DataFrame:
     """Per category: contracts, total and average value, commission; by value, descending."""
-    joined = fact.join(F.broadcast(product.select("product_sk", category)), "product_sk")
+    joined = fact.join(product.select("product_sk", category), "product_sk")
     return (
         joined.groupBy(category)
         .agg(
@@ -52,7 +55,7 @@ def top_advisers(fact: DataFrame, adviser: DataFrame, n: int = 10, commission: s
     per_key = fact.groupBy("adviser_sk").agg(F.sum(commission).alias("_c"))
     attrs = ["adviser_id", "first_name", "last_name", "region", "experience_level"]
     grouped = (
-        per_key.join(F.broadcast(adviser.select("adviser_sk", *attrs)), "adviser_sk")
+        per_key.join(adviser.select("adviser_sk", *attrs), "adviser_sk")
         .groupBy(*attrs)
         .agg(F.sum("_c").cast("decimal(28,2)").alias("total_commission"))
     )
@@ -142,7 +145,7 @@ def quarter_over_quarter(fact: DataFrame, calendar: DataFrame, value: str = "con
 def status_mix(fact: DataFrame, product: DataFrame, category: str = "product_category",
                status: str = "status") -> DataFrame:
     """Per category: counts by status and the cancellation rate in percent."""
-    joined = fact.join(F.broadcast(product.select("product_sk", category)), "product_sk")
+    joined = fact.join(product.select("product_sk", category), "product_sk")
     agg = joined.groupBy(category).agg(
         F.count(F.lit(1)).alias("total_contracts"),
         F.count_if(F.col(status) == "Active").alias("active_cnt"),
@@ -159,7 +162,7 @@ def weekend_share(fact: DataFrame, product: DataFrame, calendar: DataFrame, cate
                   value: str = "contract_value") -> DataFrame:
     """Per category: weekday and weekend value and the weekend share of the total."""
     cal = calendar.select(F.col("date_sk").alias("signing_date_sk"), "is_weekend")
-    joined = fact.join(F.broadcast(product.select("product_sk", category)), "product_sk").join(
+    joined = fact.join(product.select("product_sk", category), "product_sk").join(
         F.broadcast(cal), "signing_date_sk"
     )
     zero = F.lit(0).cast("decimal(28,2)")
@@ -203,8 +206,8 @@ def top_products_per_region(fact: DataFrame, adviser: DataFrame, product: DataFr
     """Per adviser region, the n products with the highest value, numbered without ties."""
     per_key = fact.groupBy("adviser_sk", "product_sk").agg(F.sum(value).alias("_v"))
     grouped = (
-        per_key.join(F.broadcast(adviser.select("adviser_sk", "region")), "adviser_sk")
-        .join(F.broadcast(product.select("product_sk", "product_name", "product_category")), "product_sk")
+        per_key.join(adviser.select("adviser_sk", "region"), "adviser_sk")
+        .join(product.select("product_sk", "product_name", "product_category"), "product_sk")
         .groupBy("region", "product_name", "product_category")
         .agg(F.sum("_v").cast("decimal(28,2)").alias("revenue_eur"))
     )

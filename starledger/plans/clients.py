@@ -6,10 +6,11 @@ joins, so the joins meet one row per client or adviser, never raw fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.cleaning import is_cancelled, money, outcome_is
+from starledger.operators.ordered import competition_rank
 from starledger.plans.assets import holdings
 from starledger.plans.common import tables
 from starledger.plans.conversion import adviser_counts
@@ -60,9 +61,7 @@ def adviser_scorecard(spark: SparkSession, base_path: str) -> DataFrame:
         F.when(contracts > 0, F.coalesce("cancelled", F.lit(0)) / contracts).alias("cancellation_rate"),
         trials.alias("trials"), F.coalesce("successes", F.lit(0)).cast("long").alias("successes"),
         F.when(trials > 0, F.col("successes") / trials).alias("conversion_rate"))
-    # The roster is a fixed master list, so this window ranks a bounded table.
-    rank = F.rank().over(Window.orderBy(F.desc("total_commission"))).cast("int")
-    return scored.withColumn("commission_rank", rank)
+    return competition_rank(scored, "total_commission", rank_col="commission_rank", label="adviser-rank")
 
 
 # Reference SQL (DuckDB) for the entity summaries.

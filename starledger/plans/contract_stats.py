@@ -24,7 +24,7 @@ def category_values(spark: SparkSession, base_path: str) -> DataFrame:
     """contract_value of distinct contract rows with a known product; NULL and NaN out."""
     t = tables(spark, base_path)
     fact = t.contracts.distinct()
-    cats = F.broadcast(t.product_catalog.select("product_sk", "product_category"))
+    cats = t.product_catalog.select("product_sk", "product_category")
     return fact.join(cats, "product_sk").select(
         "product_category", "contract_sk", nan_to_null("contract_value").alias("contract_value"),
         nan_to_null("commission").alias("commission")).where(F.col("contract_value").isNotNull())
@@ -103,7 +103,7 @@ def contract_value_error_scaling(spark: SparkSession, base_path: str,
 
 def cancellation_root_cause(spark: SparkSession, base_path: str) -> DataFrame:
     t = tables(spark, base_path)
-    fact = t.contracts.distinct().join(F.broadcast(t.product_catalog.select("product_sk", "provider")), "product_sk")
+    fact = t.contracts.distinct().join(t.product_catalog.select("product_sk", "provider"), "product_sk")
     return bayes.root_cause(fact, "provider", is_cancelled(F.col("status")))
 
 

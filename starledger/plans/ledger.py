@@ -71,7 +71,7 @@ def ledger_first_breach(spark: SparkSession, base_path: str) -> DataFrame:
 def contract_categories(spark: SparkSession, base_path: str) -> DataFrame:
     t = tables(spark, base_path)
     return t.contracts.select("contract_sk", "product_sk").distinct().join(
-        F.broadcast(t.product_catalog.select("product_sk", "product_category")), "product_sk").select(
+        t.product_catalog.select("product_sk", "product_category"), "product_sk").select(
         "contract_sk", "product_category").distinct()
 
 

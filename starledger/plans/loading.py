@@ -65,7 +65,7 @@ def derive_measures(spark: SparkSession, base_path: str) -> DataFrame:
         .withColumn("rate", F.col("rate").cast("decimal(4,2)"))
     base = t.contracts.select("contract_sk", "product_sk", money("contract_value").alias("contract_value"),
                               "duration_months").distinct()
-    joined = base.join(F.broadcast(t.product_catalog.select("product_sk", "product_category")), "product_sk") \
+    joined = base.join(t.product_catalog.select("product_sk", "product_category"), "product_sk") \
         .join(F.broadcast(rules), "product_category")
     commission = F.round(F.col("contract_value") * F.col("rate"), 2).cast("decimal(18,2)")
     months = F.col("duration_months").cast("decimal(10,0)")

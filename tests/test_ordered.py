@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starledger.operators.ordered import percentiles, rank_rows
+from starledger.operators.ordered import competition_rank, percentiles, rank_rows
 
 
 def _skewed_rows(n=3000, seed=3):
@@ -80,3 +80,16 @@ def test_last_true_matches_window(spark):
                          F.lit(0))).collect()
     for r in want:
         assert got[r["id"]] == r["lt"], r
+
+
+def test_competition_rank_matches_sql_rank(spark):
+    df = spark.createDataFrame(_skewed_rows(), "g string, v int, id long, x double").repartition(5)
+    df = df.withColumn("x", F.when(F.col("id") % 17 == 0, F.lit(None)).otherwise(F.col("x")))
+    for descending in (True, False):
+        got = {r["id"]: r["rk"] for r in
+               competition_rank(df, "x", descending=descending, rank_col="rk").select("id", "rk").collect()}
+        order = F.col("x").desc_nulls_last() if descending else F.col("x").asc_nulls_first()
+        want = df.select("id", F.rank().over(Window.orderBy(order)).alias("rk")).collect()
+        assert len(got) == len(want)
+        for r in want:
+            assert got[r["id"]] == r["rk"], (descending, r)
