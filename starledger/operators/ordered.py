@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starledger.session import new_work_dir
+from starledger.session import new_work_dir, ship_package
 
 PART = "_part"
 LRANK = "_lrank"
@@ -119,6 +119,7 @@ def rank_rows(df: DataFrame, by, order, sums=(), rank_col: str = "rank",
     ``total_<name>`` per group.
     """
     spark = df.sparkSession
+    ship_package(spark)
     by = list(by)
     sums = list(sums)
     flags = list(last_true)

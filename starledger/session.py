@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +56,32 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A folder name under the work root that no earlier run used."""
     root = work_root(spark)
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of a local session.
+
+    Operators that run Python inside tasks (``mapInPandas``,
+    ``applyInPandasWithState``) send their functions by module name, so every
+    worker must be able to import ``starledger``.  On a cluster the package is
+    deployed with the application (``spark-submit --py-files`` or installed on
+    the executors).  A local session, whose workers may start in any folder,
+    gets the package as a zip added with ``addPyFile``, once per application.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package)
+    archive = os.path.join(tempfile.mkdtemp(prefix="starledger-py-"), "starledger.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _shipped.add(sc.applicationId)
