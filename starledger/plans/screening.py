@@ -22,7 +22,8 @@ FPR = 0.05
 
 
 def reviewed(spark: SparkSession, base_path: str) -> DataFrame:
-    return tables(spark, base_path).screening_results.distinct().where(F.col("confirmed").isNotNull())
+    """Screenings with a confirmed outcome.  screening_id never repeats, so no row can have a copy to remove."""
+    return tables(spark, base_path).screening_results.where(F.col("confirmed").isNotNull())
 
 
 def screening_confusion_matrix(spark: SparkSession, base_path: str) -> DataFrame:
@@ -54,7 +55,7 @@ def screening_metric_stability(spark: SparkSession, base_path: str) -> DataFrame
 
 
 def _scores(spark: SparkSession, base_path: str) -> DataFrame:
-    return tables(spark, base_path).screening_results.distinct().where(F.col("risk_score").isNotNull())
+    return tables(spark, base_path).screening_results.where(F.col("risk_score").isNotNull())
 
 
 def risk_score_bin_matrix(spark: SparkSession, base_path: str) -> DataFrame:
