@@ -6,6 +6,7 @@ work folder) and are replaced all together (see ``sources.versioned``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,17 +87,31 @@ def refresh_warehouse(spark: SparkSession, base_path: str, root: str | None = No
     published: dict[str, DataFrame] = {}
     for name in ("dim_adviser", "dim_product", "dim_client"):
         flagged = _flag_rules(conform(getattr(t, SOURCES[name][0]), name).distinct(), name)
-        published[name] = writer.write(name, flagged.where(F.col("broken_rule").isNull()).drop("broken_rule"))
-        writer.write(f"quarantine_{name}", flagged.where(F.col("broken_rule").isNotNull()))
+        published[name] = _write_split(writer, name, flagged)
     published["dim_date"] = writer.write("dim_date", calendar_dim(spark))
     masters = {"adviser_sk": published["dim_adviser"], "client_sk": published["dim_client"],
                "product_sk": published["dim_product"], "signing_date_sk": published["dim_date"]}
     fact = _flag_rules(conform(t.contracts, "fact_contracts").distinct(), "fact_contracts", masters)
-    writer.write("fact_contracts", fact.where(F.col("broken_rule").isNull()).drop("broken_rule"))
-    writer.write("quarantine_fact_contracts", fact.where(F.col("broken_rule").isNotNull()))
+    _write_split(writer, "fact_contracts", fact)
     return writer.commit()
 
 
+def _write_split(writer: versioned.VersionWriter, name: str, flagged: DataFrame) -> DataFrame:
+    """Write the rows that break no rule as ``name`` and the rest as ``quarantine_<name>``.
+
+    The flagged rows are kept (memory, then disk) while both tables are
+    written, so the checks run once rather than once per output; a lost
+    block is recomputed from its lineage.
+    """
+    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = writer.write(name, flagged.where(F.col("broken_rule").isNull()).drop("broken_rule"))
+        writer.write(f"quarantine_{name}", flagged.where(F.col("broken_rule").isNotNull()))
+    finally:
+        flagged.unpersist()
+    return accepted
+
+
 PUBLISHED = ["dim_adviser", "dim_product", "dim_client", "dim_date", "fact_contracts"]
 
 
