@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.binning import bin_edge, equal_width_bin
 from starledger.functions.distributions import binomial_pmf, normal_pdf, poisson_pmf
-from starledger.operators.ordered import interpolated_percentiles, percentiles, rank_rows
+from starledger.operators.ordered import group_table, interpolated_percentiles, percentiles, rank_rows
 
 
 def moments(df: DataFrame, by, x: str) -> DataFrame:
@@ -130,7 +130,7 @@ def ecdf(df: DataFrame, by, x: str, every: int = 1) -> DataFrame:
     """Sorted values with i/n and 1 - i/n, keeping ranks 1, 1+every, ... (ties get distinct ranks)."""
     by = list(by)
     ranked = rank_rows(df.where(F.col(x).isNotNull()).select(*by, x), by, [x], label="ecdf")
-    rows = ranked.rows.where((F.col("rank") - 1) % every == 0).join(ranked.sizes, by)
+    rows = ranked.rows.where((F.col("rank") - 1) % every == 0).join(group_table(ranked.sizes), by)
     share = F.col("rank") / F.col("n")
     return rows.select(*by, "rank", F.col(x).alias("value"), share.alias("ecdf"), (F.lit(1.0) - share).alias("ccdf"))
 
@@ -143,7 +143,7 @@ def trim_tails(df: DataFrame, by, x: str, upper_q: float):
     by = list(by)
     vals = df.where(F.col(x).isNotNull())
     thresholds = percentiles(vals, by, x, {"threshold": upper_q}, label="trim")
-    marked = vals.join(thresholds.select(*by, "threshold"), by)
+    marked = vals.join(group_table(thresholds.select(*by, "threshold")), by)
     keep = F.col(x) < F.col("threshold")
     report = marked.groupBy(*by, "threshold").agg(F.count(F.lit(1)).alias("n"), F.count_if(keep).alias("kept"))
     report = report.select(

@@ -34,6 +34,22 @@ PART = "_part"
 LRANK = "_lrank"
 
 
+GROUP_TABLE_ROWS = 200_000
+
+
+def group_table(df: DataFrame, max_rows: int = GROUP_TABLE_ROWS) -> DataFrame:
+    """A table with a few rows per group, prepared for a join to row-level data.
+
+    Such a table grows with the number of groups, not with the rows.  While it
+    holds at most ``max_rows`` rows it is broadcast, so the row side keeps its
+    partitioning instead of shuffling on the group key (with few groups, that
+    shuffle would leave each group in one task).  Beyond that the join is left
+    to Spark, which shuffles both sides and splits skewed partitions.  The
+    check costs one count of the small table.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 @dataclass
 class Ranked:
     """Rows with their rank and running sums, plus per-group sizes and totals."""
@@ -142,10 +158,12 @@ def rank_rows(df: DataFrame, by, order, sums=(), rank_col: str = "rank",
     scanned.write.parquet(path)
     table = spark.read.parquet(path)
 
+    # One row per (partition, group) piece: small, and used for both the
+    # offsets and the group sizes, so it is stored once in the checkpoint folder.
     pieces = table.groupBy(PART, *by).agg(
         F.count(F.lit(1)).alias("_cnt"), *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"_tot_{c}") for c in sums],
         *[F.max(F.when(F.col(c), F.col(LRANK))).alias(f"_mx_{c}") for c in flags],
-    )
+    ).checkpoint()
     earlier = Window.partitionBy(*by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     with_n = pieces.withColumn("_off_n", F.sum("_cnt").over(earlier))
     offsets = with_n.select(
@@ -201,7 +219,7 @@ def interpolated_percentiles(ranked: Ranked, value: str, quantiles: dict[str, fl
         )).alias("l"),
     ).select(*by, "q_name", "_frac", F.col("l.role").alias("role"), F.col("l.r").alias(ranked.rank_col))
     values = ranked.rows.select(*by, ranked.rank_col, value)
-    picked = lookups.join(values, on=by + [ranked.rank_col], how="inner")
+    picked = values.join(group_table(lookups), on=by + [ranked.rank_col], how="inner")
     per_q = picked.groupBy(*by, "q_name", "_frac").agg(
         F.max(F.when(F.col("role") == "lo", F.col(value))).alias("_v_lo"),
         F.max(F.when(F.col("role") == "hi", F.col(value))).alias("_v_hi"),

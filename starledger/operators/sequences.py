@@ -11,7 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.operators.ordered import percentiles, rank_rows
+from starledger.operators.ordered import group_table, percentiles, rank_rows
 
 
 def running_mean(df: DataFrame, by, order, x: str, keep=()) -> DataFrame:
@@ -20,7 +20,7 @@ def running_mean(df: DataFrame, by, order, x: str, keep=()) -> DataFrame:
     ranked = rank_rows(df.select(*by, *[c for c in dict.fromkeys(list(order) + list(keep)) if c not in by], x),
                        by, order, sums=[x], label="running-mean")
     sizes = ranked.sizes.select(*by, (F.col(f"total_{x}") / F.col("n")).alias("_target"))
-    rows = ranked.rows.join(sizes, by)
+    rows = ranked.rows.join(group_table(sizes), by)
     k = F.col("rank")
     rate = F.col(f"cum_{x}") / k
     err = F.abs(rate - F.col("_target"))
