@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starledger.operators.ordered import group_table
 
 
 def stratum_counts(rows: DataFrame, entity: str, stratum: Column, success: Column, trial: Column) -> DataFrame:
@@ -68,24 +71,64 @@ def rate_decomposition(counts: DataFrame) -> DataFrame:
     )
 
 
-def simpson_reversals(counts: DataFrame, min_shared: int = 2) -> DataFrame:
+MASK_STRATA = 62
+PAIRS_PER_TASK = 2048
+
+
+def _wide(c: str) -> Column:
+    """Counts as decimals, so that products of large counts cannot overflow."""
+    return F.col(c).cast("decimal(20,0)")
+
+
+def simpson_reversals(counts: DataFrame, min_shared: int = 2, salt_buckets: int | None = None) -> DataFrame:
     """Ordered pairs (x, y): x wins every shared stratum, yet loses on the pooled shared strata.
 
-    The pairing joins the per-(entity, stratum) aggregate with itself on the
-    stratum, so its size is bounded by entities x entities x strata of the
-    aggregate, not by raw rows.
+    Only pairs where x strictly wins a stratum are formed, per stratum, and
+    the x side is salted over several tasks, so no task pairs a whole stratum
+    with itself.  Each entity's strata are a bit mask, so the number of strata
+    a pair shares comes from the two masks and not from pairing every
+    co-present entity.  A pair qualifies when it won as many strata as it
+    shares.  The work is bounded by the aggregate (entities x strata), never
+    by raw rows; with more than ``MASK_STRATA`` strata the shared strata are
+    counted from co-present pairs instead.
     """
-    x = counts.select(F.col("entity").alias("x"), "stratum", F.col("successes").alias("sx"), F.col("trials").alias("tx"))
-    y = counts.select(F.col("entity").alias("y"), "stratum", F.col("successes").alias("sy"), F.col("trials").alias("ty"))
-    pairs = x.join(y, "stratum").where(F.col("x") != F.col("y"))
-    agg = pairs.groupBy("x", "y").agg(
-        F.count(F.lit(1)).alias("n_shared_strata"),
-        F.bool_and(F.col("sx") * F.col("ty") > F.col("sy") * F.col("tx")).alias("_x_wins_all"),
-        F.sum("sx").alias("_sx"), F.sum("tx").alias("_tx"), F.sum("sy").alias("_sy"), F.sum("ty").alias("_ty"),
-    )
-    return agg.where(
-        (F.col("n_shared_strata") >= min_shared) & F.col("_x_wins_all") & (F.col("_sx") * F.col("_ty") < F.col("_sy") * F.col("_tx"))
-    ).select(
+    spark = counts.sparkSession
+    strata = counts.select("stratum").distinct()
+    n_strata = strata.count()
+    widest = counts.groupBy("stratum").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = salt_buckets or max(1, min(parts, -(-widest // PAIRS_PER_TASK)))
+
+    x = counts.select(F.col("entity").alias("x"), "stratum", F.col("successes").alias("sx"),
+                      F.col("trials").alias("tx"), F.pmod(F.hash("entity"), F.lit(buckets)).alias("_salt"))
+    y = counts.select(F.col("entity").alias("y"), F.col("stratum").alias("_ys"), F.col("successes").alias("sy"),
+                      F.col("trials").alias("ty"), F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_ysalt"))
+    # A NULL stratum is a stratum of its own, as in a grouping.
+    same = F.col("stratum").eqNullSafe(F.col("_ys")) & (F.col("_salt") == F.col("_ysalt"))
+    met = x.join(y, same).where(F.col("x") != F.col("y"))
+    x_wins = _wide("sx") * _wide("ty") > _wide("sy") * _wide("tx")
+    if n_strata <= MASK_STRATA:
+        # At most MASK_STRATA distinct strata reach the driver, to number the bits.
+        names = [r[0] for r in strata.collect()]
+        bits = spark.createDataFrame([(v, i) for i, v in enumerate(names)],
+                                     T.StructType([T.StructField("_stratum", counts.schema["stratum"].dataType),
+                                                   T.StructField("_bit", T.IntegerType())]))
+        masks = counts.join(F.broadcast(bits), counts["stratum"].eqNullSafe(F.col("_stratum"))).groupBy("entity").agg(
+            F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_mask"))
+        masks = group_table(masks)
+        wins = met.where(x_wins).groupBy("x", "y").agg(
+            F.count(F.lit(1)).alias("_wins"),
+            F.sum("sx").alias("_sx"), F.sum("tx").alias("_tx"), F.sum("sy").alias("_sy"), F.sum("ty").alias("_ty"))
+        agg = (wins.join(masks.select(F.col("entity").alias("x"), F.col("_mask").alias("_mx")), "x")
+               .join(masks.select(F.col("entity").alias("y"), F.col("_mask").alias("_my")), "y")
+               .withColumn("n_shared_strata", F.bit_count(F.col("_mx").bitwiseAND(F.col("_my"))).cast("long"))
+               .withColumn("_x_wins_all", F.col("_wins") == F.col("n_shared_strata")))
+    else:
+        agg = met.groupBy("x", "y").agg(
+            F.count(F.lit(1)).alias("n_shared_strata"), F.bool_and(x_wins).alias("_x_wins_all"),
+            F.sum("sx").alias("_sx"), F.sum("tx").alias("_tx"), F.sum("sy").alias("_sy"), F.sum("ty").alias("_ty"))
+    pooled_loses = _wide("_sx") * _wide("_ty") < _wide("_sy") * _wide("_tx")
+    return agg.where((F.col("n_shared_strata") >= min_shared) & F.col("_x_wins_all") & pooled_loses).select(
         F.col("x").alias("stratum_winner"), F.col("y").alias("pooled_winner"), "n_shared_strata",
         (F.col("_sx") / F.col("_tx")).alias("stratum_winner_pooled_rate"),
         (F.col("_sy") / F.col("_ty")).alias("pooled_winner_pooled_rate"),

@@ -46,6 +46,42 @@ def test_simpson_reversal_found_once(batting):
     assert [(r["stratum_winner"], r["pooled_winner"]) for r in out] == [("Justice", "Jeter")]
 
 
+def _brute_force_reversals(rows, min_shared=2):
+    by_entity = {}
+    for e, s, succ, tr in rows:
+        by_entity.setdefault(e, {})[s] = (succ, tr)
+    out = set()
+    for x, cx in by_entity.items():
+        for y, cy in by_entity.items():
+            shared = [s for s in cx if s in cy]
+            if x == y or len(shared) < min_shared:
+                continue
+            if all(cx[s][0] * cy[s][1] > cy[s][0] * cx[s][1] for s in shared):
+                sx, tx = sum(cx[s][0] for s in shared), sum(cx[s][1] for s in shared)
+                sy, ty = sum(cy[s][0] for s in shared), sum(cy[s][1] for s in shared)
+                if sx * ty < sy * tx:
+                    out.add((x, y, len(shared)))
+    return out
+
+
+@pytest.mark.parametrize("mask_strata,salts", [(62, None), (62, 3), (0, 2)])
+def test_simpson_reversals_match_brute_force(spark, monkeypatch, mask_strata, salts):
+    import random
+    rng = random.Random(5)
+    rows = []
+    for e in range(14):
+        for s in ["a", "b", "c", "d", None]:
+            if rng.random() < 0.75:
+                tr = rng.choice([1, 3, 10, 40, 200])
+                rows.append((f"e{e}", s, rng.randint(0, tr), tr))
+    df = spark.createDataFrame(rows, "entity string, stratum string, successes long, trials long")
+    monkeypatch.setattr(rates, "MASK_STRATA", mask_strata)
+    got = {(r["stratum_winner"], r["pooled_winner"], r["n_shared_strata"])
+           for r in rates.simpson_reversals(df, salt_buckets=salts).collect()}
+    want = _brute_force_reversals(rows)
+    assert want and got == want
+
+
 def test_posterior_after_positives(spark):
     df = spark.createDataFrame([(0.001,), (0.1,)], "p double")
     got = df.select("p", bayes.posterior_after(F.col("p"), 0.97, 0.05, 1).alias("k1"),
