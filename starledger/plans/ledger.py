@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.operators import sequences
+from starledger.operators.ordered import group_table
 from starledger.functions.binning import equal_width_bin
 from starledger.functions.distributions import exponential_cdf
 from starledger.plans.common import tables
@@ -87,7 +88,7 @@ def exemplar_ledgers(spark: SparkSession, base_path: str) -> DataFrame:
     outcome = F.when(F.col("breached"), "breached").otherwise("survived")
     chosen = sequences.exemplar_entities(per, ["product_category"], "contract_sk", {"survived": 5, "breached": 3},
                                          outcome)
-    rows = path.join(F.broadcast(chosen), "contract_sk")
+    rows = path.join(group_table(chosen), "contract_sk")
     return rows.select("product_category", "outcome", "contract_sk", F.col("rank").alias("step"), "payment_id",
                        "amount", (F.col("cum_delta_cents") / 100.0).alias("balance_after"))
 
