@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,29 +20,62 @@ def moments(df: DataFrame, by, x: str) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, by, x: str, bins: int) -> DataFrame:
-    """Equal-width bins between each group's min and max, empty bins included.
+def with_group_values(rows: DataFrame, per_group: DataFrame, by: list[str]) -> DataFrame:
+    """Attach a per-group table's columns to every row of its group.
 
-    A constant group is widened by 0.5 on both sides.  Counts are a partial
-    aggregate on (group, bin); the bin spine is generated from the per-group
-    bounds, so no group is ever collected.
+    With groups, the table is joined by the group columns (broadcast behind a
+    size check); without, it has one row, whose values travel as literals.
+    """
+    if by:
+        return rows.join(group_table(per_group), by)
+    first = per_group.first()
+    extra = [c for c in per_group.columns if c not in rows.columns]
+    return rows.select("*", *[F.lit(first[c] if first else None).cast(per_group.schema[c].dataType).alias(c)
+                              for c in extra])
+
+
+def histogram(df: DataFrame, by, x: str, bins: int, bounds: tuple[float, float] | None = None,
+              log10: bool = False) -> DataFrame:
+    """Equal-width bins with counts and density, empty bins included.
+
+    Without ``bounds`` the edges run from each group's min to its max (a
+    constant group is widened by 0.5 on both sides); with ``bounds=(lo, hi)``
+    every group shares those edges and values outside them are left out.
+    ``log10=True`` bins log10(x), leaving out x <= 0, and reports the edges in
+    units of x.  Density is count / (binned values x bin width), the width
+    measured on the binned scale.  Counts are a partial aggregate on
+    (group, bin); the bin spine comes from the per-group edges, so no group is
+    ever collected.
     """
     by = list(by)
-    vals = df.where(F.col(x).isNotNull()).select(*by, x)
-    bounds = vals.groupBy(*by).agg(F.min(x).alias("_mn"), F.max(x).alias("_mx"), F.count(x).alias("_n"))
-    lo = F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn"))
-    hi = F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx"))
-    bounds = bounds.select(*by, lo.alias("_lo"), hi.alias("_hi"), "_n").withColumn(
+    v = F.col(x)
+    vals = df.where(v.isNotNull())
+    if log10:
+        vals = vals.where(v > 0)
+        v = F.log10(v)
+    vals = vals.select(*by, v.cast("double").alias("_x"))
+    if bounds is None:
+        edges = vals.groupBy(*by).agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"), F.count("_x").alias("_n"))
+        lo = F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn"))
+        hi = F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx"))
+    else:
+        b_lo, b_hi = (math.log10(b) for b in bounds) if log10 else (float(b) for b in bounds)
+        vals = vals.where((F.col("_x") >= b_lo) & (F.col("_x") <= b_hi))
+        edges = vals.groupBy(*by).agg(F.count("_x").alias("_n"))
+        lo, hi = F.lit(b_lo), F.lit(b_hi)
+    edges = edges.select(*by, lo.alias("_lo"), hi.alias("_hi"), "_n").withColumn(
         "_step", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    binned = vals.join(bounds, by).select(
-        *by, equal_width_bin(F.col(x), F.col("_lo"), F.col("_step"), bins, F.col("_hi")).alias("bin"))
+    binned = with_group_values(vals, edges, by).select(
+        *by, equal_width_bin(F.col("_x"), F.col("_lo"), F.col("_step"), bins, F.col("_hi")).alias("bin"))
     counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
-    spine = bounds.select(*by, "_lo", "_hi", "_step", "_n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    spine = edges.select(*by, "_lo", "_hi", "_step", "_n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = spine.join(counts, by + ["bin"], "left")
+    low = bin_edge(F.col("_lo"), F.col("_step"), F.col("bin"), bins, F.col("_hi"))
+    high = bin_edge(F.col("_lo"), F.col("_step"), F.col("bin") + 1, bins, F.col("_hi"))
+    if log10:
+        low, high = F.pow(F.lit(10.0), low), F.pow(F.lit(10.0), high)
     return out.select(
-        *by, F.col("bin").cast("int").alias("bin"),
-        bin_edge(F.col("_lo"), F.col("_step"), F.col("bin"), bins, F.col("_hi")).alias("bin_low"),
-        bin_edge(F.col("_lo"), F.col("_step"), F.col("bin") + 1, bins, F.col("_hi")).alias("bin_high"),
+        *by, F.col("bin").cast("int").alias("bin"), low.alias("bin_low"), high.alias("bin_high"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         (F.coalesce(F.col("count"), F.lit(0)) / (F.col("_n") * F.col("_step"))).alias("density"),
     )
@@ -135,21 +170,33 @@ def ecdf(df: DataFrame, by, x: str, every: int = 1) -> DataFrame:
     return rows.select(*by, "rank", F.col(x).alias("value"), share.alias("ecdf"), (F.lit(1.0) - share).alias("ccdf"))
 
 
-def trim_tails(df: DataFrame, by, x: str, upper_q: float):
-    """Keep values strictly below the interpolated upper percentile; report kept and tail counts.
+def trim_tails(df: DataFrame, by, x: str, upper_q: float | None = None,
+               bounds: tuple[float, float] | None = None):
+    """Trim a tail and report kept and tail counts and shares per group.
 
-    Returns (report, kept_rows).
+    With ``upper_q``, values strictly below the group's interpolated upper
+    percentile are kept and the report carries it as ``threshold``.  With
+    ``bounds=(lo, hi)``, values strictly inside the bounds are kept and the
+    report carries ``lower`` and ``upper``.  Returns (report, kept_rows).
     """
+    if (upper_q is None) == (bounds is None):
+        raise ValueError("give exactly one of upper_q and bounds")
     by = list(by)
     vals = df.where(F.col(x).isNotNull())
-    thresholds = percentiles(vals, by, x, {"threshold": upper_q}, label="trim")
-    marked = vals.join(group_table(thresholds.select(*by, "threshold")), by)
-    keep = F.col(x) < F.col("threshold")
-    report = marked.groupBy(*by, "threshold").agg(F.count(F.lit(1)).alias("n"), F.count_if(keep).alias("kept"))
+    if bounds is None:
+        thresholds = percentiles(vals, by, x, {"threshold": upper_q}, label="trim")
+        marked = with_group_values(vals, thresholds.select(*by, "threshold"), by)
+        keep = F.col(x) < F.col("threshold")
+        cuts = ["threshold"]
+    else:
+        marked = vals.withColumn("lower", F.lit(float(bounds[0]))).withColumn("upper", F.lit(float(bounds[1])))
+        keep = (F.col(x) > F.col("lower")) & (F.col(x) < F.col("upper"))
+        cuts = ["lower", "upper"]
+    report = marked.groupBy(*by, *cuts).agg(F.count(F.lit(1)).alias("n"), F.count_if(keep).alias("kept"))
     report = report.select(
-        *by, "threshold", "n", "kept", (F.col("n") - F.col("kept")).alias("tail"),
+        *by, *cuts, "n", "kept", (F.col("n") - F.col("kept")).alias("tail"),
         (F.col("kept") / F.col("n")).alias("kept_share"), ((F.col("n") - F.col("kept")) / F.col("n")).alias("tail_share"))
-    kept_rows = marked.where(keep).drop("threshold")
+    kept_rows = marked.where(keep).drop(*cuts)
     return report, kept_rows
 
 
@@ -161,17 +208,31 @@ def box_summary(df: DataFrame, by, x: str, quantiles: dict[str, float] = BOX_QUA
     return percentiles(df, by, x, quantiles, label="box")
 
 
-def cohort_bands(df: DataFrame, by, x: str, low_q: float = 0.1, high_q: float = 0.9) -> DataFrame:
-    """Low (<= p_low), high (>= p_high) or middle per row; counts per band, zero-filled."""
+def cohort_bands(df: DataFrame, by, x: str, low_q: float = 0.1, high_q: float = 0.9,
+                 cuts: tuple[float, float] | None = None) -> DataFrame:
+    """Low, middle or high per row; counts per band, zero-filled.
+
+    Percentile cuts (the default) are inclusive: low is x <= p_low, high is
+    x >= p_high, and the result carries them as ``p10`` and ``p90``.  Fixed
+    ``cuts=(low, high)`` are strict: low is x < low, high is x > high, and the
+    result carries them as ``low_cut`` and ``high_cut``.
+    """
     by = list(by)
     vals = df.where(F.col(x).isNotNull())
-    cuts = percentiles(vals, by, x, {"p10": low_q, "p90": high_q}, label="bands")
-    band = F.when(F.col(x) <= F.col("p10"), "low").when(F.col(x) >= F.col("p90"), "high").otherwise("middle")
-    counts = vals.join(cuts.select(*by, "p10", "p90"), by).groupBy(*by, band.alias("band")).agg(
+    if cuts is None:
+        edges = percentiles(vals, by, x, {"p10": low_q, "p90": high_q}, label="bands").select(*by, "p10", "p90")
+        names = ["p10", "p90"]
+        band = F.when(F.col(x) <= F.col("p10"), "low").when(F.col(x) >= F.col("p90"), "high").otherwise("middle")
+    else:
+        names = ["low_cut", "high_cut"]
+        edges = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).select(
+            *by, F.lit(float(cuts[0])).alias("low_cut"), F.lit(float(cuts[1])).alias("high_cut"))
+        band = F.when(F.col(x) < F.col("low_cut"), "low").when(F.col(x) > F.col("high_cut"), "high").otherwise("middle")
+    counts = with_group_values(vals, edges, by).groupBy(*by, band.alias("band")).agg(
         F.count(F.lit(1)).alias("clients"))
-    spine = cuts.select(*by, "p10", "p90", F.explode(F.array(F.lit("low"), F.lit("middle"), F.lit("high"))).alias("band"))
+    spine = edges.select(*by, *names, F.explode(F.array(F.lit("low"), F.lit("middle"), F.lit("high"))).alias("band"))
     return spine.join(counts, by + ["band"], "left").select(
-        *by, "band", F.coalesce("clients", F.lit(0)).cast("long").alias("clients"), "p10", "p90")
+        *by, "band", F.coalesce("clients", F.lit(0)).cast("long").alias("clients"), *names)
 
 
 def binned_density(values: DataFrame, x: Column, bins: int, lo: float, hi: float) -> DataFrame:

@@ -10,19 +10,34 @@ from __future__ import annotations
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starledger.operators.ordered import group_table, percentiles, rank_rows
 
 
-def running_mean(df: DataFrame, by, order, x: str, keep=()) -> DataFrame:
-    """Mean of x over the first k rows, its error against the group's final mean and a 1/sqrt(k) band."""
+def running_mean(df: DataFrame, by, order, x: str, keep=(), scale: float = 1.0,
+                 target: float | None = None) -> DataFrame:
+    """scale x the mean of x over the first k rows, its error against a target and a target +- 1/sqrt(k) band.
+
+    A boolean x gives a running proportion.  The target is ``target`` when
+    given (a known true value), else scale x the group's final mean.
+    """
     by = list(by)
+    if isinstance(df.schema[x].dataType, T.BooleanType):
+        df = df.withColumn(x, F.col(x).cast("long"))
     ranked = rank_rows(df.select(*by, *[c for c in dict.fromkeys(list(order) + list(keep)) if c not in by], x),
                        by, order, sums=[x], label="running-mean")
-    sizes = ranked.sizes.select(*by, (F.col(f"total_{x}") / F.col("n")).alias("_target"))
-    rows = ranked.rows.join(group_table(sizes), by)
     k = F.col("rank")
-    rate = F.col(f"cum_{x}") / k
+    rate = F.lit(float(scale)) * F.col(f"cum_{x}") / k
+    if target is None:
+        sizes = ranked.sizes.select(*by, (F.lit(float(scale)) * F.col(f"total_{x}") / F.col("n")).alias("_target"))
+        if by:
+            rows = ranked.rows.join(group_table(sizes), by)
+        else:
+            first = sizes.first()
+            rows = ranked.rows.withColumn("_target", F.lit(first["_target"] if first else None).cast("double"))
+    else:
+        rows = ranked.rows.withColumn("_target", F.lit(float(target)))
     err = F.abs(rate - F.col("_target"))
     return rows.select(
         *by, k.alias("k"), *keep,

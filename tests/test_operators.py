@@ -191,7 +191,7 @@ def test_histogram_counts_sum_to_n_and_constant_group(spark):
     df = spark.createDataFrame([("a", float(i)) for i in range(37)] + [("b", 5.0)] * 3, "g string, x double")
     h = distributions.histogram(df, ["g"], "x", 20).collect()
     assert sum(r["count"] for r in h if r["g"] == "a") == 37
-    b = [r for r in h if r["g"] == "b"]
+    b = sorted((r for r in h if r["g"] == "b"), key=lambda r: r["bin"])
     assert len(b) == 20 and sum(r["count"] for r in b) == 3 and b[0]["bin_low"] == 4.5
 
 
@@ -278,6 +278,43 @@ def test_running_median_single_checkpoint(spark):
     assert sequences.running_median(df, "pos", "x", []).count() == 0
 
 
+def test_histogram_shared_bounds_and_log_scale(spark):
+    df = spark.createDataFrame([("g", v) for v in (0.5, 1.0, 2.0, 3.0, 9.0, 15.0)], "g string, x double")
+    fixed = sorted((r["bin"], r["count"], r["density"]) for r in
+                   distributions.histogram(df, ["g"], "x", 2, bounds=(0.0, 10.0)).collect())
+    assert [(b, c) for b, c, _ in fixed] == [(0, 4), (1, 1)]
+    assert approx(fixed[0][2], 4 / 25) and approx(fixed[1][2], 1 / 25)
+    logs = spark.createDataFrame([(v,) for v in (1.0, 10.0, 100.0, 1000.0, -1.0, 0.0)], "x double")
+    out = sorted((r["bin"], r["bin_low"], r["bin_high"], r["count"]) for r in
+                 distributions.histogram(logs, [], "x", 3, log10=True).collect())
+    assert [c for *_, c in out] == [1, 1, 2]
+    assert all(approx(a, b, 1e-9) for a, b in zip([o[1] for o in out], [1.0, 10.0, 100.0]))
+    assert approx(out[-1][2], 1000.0, 1e-9)
+
+
+def test_trim_and_bands_with_fixed_cuts(spark):
+    df = spark.createDataFrame([("g", float(v)) for v in (1, 2, 3, 4, 5)], "g string, x double")
+    report, kept = distributions.trim_tails(df, ["g"], "x", bounds=(1.0, 5.0))
+    r = report.collect()[0]
+    assert (r["n"], r["kept"], r["tail"], r["lower"], r["upper"]) == (5, 3, 2, 1.0, 5.0)
+    assert sorted(k["x"] for k in kept.collect()) == [2.0, 3.0, 4.0]
+    bands = {b["band"]: b["clients"] for b in distributions.cohort_bands(df, ["g"], "x", cuts=(2.0, 4.0)).collect()}
+    assert bands == {"low": 1, "middle": 3, "high": 1}
+    with pytest.raises(ValueError):
+        distributions.trim_tails(df, ["g"], "x")
+
+
+def test_running_mean_scale_and_known_target(spark):
+    df = spark.createDataFrame([(i, f) for i, f in enumerate([True, False, True, True], 1)], "t long, hit boolean")
+    out = sorted((r["k"], r["running_rate"], r["abs_error"], r["band_low"]) for r in
+                 sequences.running_mean(df, [], ["t"], "hit", scale=4.0, target=3.0).collect())
+    assert [round(v, 6) for _, v, _, _ in out] == [4.0, 2.0, 2.666667, 3.0]
+    assert [round(e, 6) for _, _, e, _ in out] == [1.0, 1.0, 0.333333, 0.0]
+    assert approx(out[3][3], 3.0 - 0.5)
+    final = sorted((r["k"], r["abs_error"]) for r in sequences.running_mean(df, [], ["t"], "hit").collect())
+    assert approx(final[-1][1], 0.0)
+
+
 def test_keys_and_assignment_do_not_depend_on_partitioning(spark):
     df = spark.createDataFrame([(f"ID-{i:03d}",) for i in (5, 3, 9, 3, 1)], "client_id string")
     keys = sorted((r["client_id"], r["new_sk"], r["new_id"]) for r in assign_keys(df.repartition(3), "client_id", "CUS-", 9).collect())
