@@ -95,6 +95,26 @@ def normal_cdf(x, mean=0.0, std=1.0) -> Column:
     return F.lit(0.5) * (F.lit(1.0) + _erf(z))
 
 
+def _bisect(cdf, u, lo: float, hi: float, iterations: int) -> Column:
+    """The x in [lo, hi] with cdf(x) = u, by bisection inside ``aggregate``."""
+    uc = _c(u)
+    start = F.struct(F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"))
+
+    def step(acc, _i):
+        mid = (acc["lo"] + acc["hi"]) / F.lit(2.0)
+        below = cdf(mid) < uc
+        return F.struct(F.when(below, mid).otherwise(acc["lo"]).alias("lo"),
+                        F.when(below, acc["hi"]).otherwise(mid).alias("hi"))
+
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, step)
+    return (found["lo"] + found["hi"]) / F.lit(2.0)
+
+
+def normal_quantile(u, mean: float = 0.0, std: float = 1.0, iterations: int = 60) -> Column:
+    """The x with normal_cdf(x) = u, by bisection on mean +- 12 std (as exact as the erf approximation)."""
+    return _bisect(lambda m: normal_cdf(m, mean, std), u, mean - 12.0 * std, mean + 12.0 * std, iterations)
+
+
 # --- Beta with integer shapes a, b ---
 
 def beta_cdf(x, a: int = 2, b: int = 5) -> Column:
@@ -117,17 +137,7 @@ def beta_pdf(x, a: int = 2, b: int = 5) -> Column:
 
 def beta_quantile(u, a: int = 2, b: int = 5, iterations: int = 45) -> Column:
     """The x in [0, 1] with beta_cdf(x) = u, by bisection (2**-45 < 3e-14)."""
-    uc = _c(u)
-    start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
-
-    def step(acc, _i):
-        mid = (acc["lo"] + acc["hi"]) / F.lit(2.0)
-        below = beta_cdf(mid, a, b) < uc
-        return F.struct(F.when(below, mid).otherwise(acc["lo"]).alias("lo"),
-                        F.when(below, acc["hi"]).otherwise(mid).alias("hi"))
-
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, step)
-    return (found["lo"] + found["hi"]) / F.lit(2.0)
+    return _bisect(lambda m: beta_cdf(m, a, b), u, 0.0, 1.0, iterations)
 
 
 # --- Discrete models ---
@@ -158,3 +168,40 @@ FAMILIES = {
     "uniform": (uniform_pdf, uniform_cdf, uniform_quantile),
     "beta": (beta_pdf, beta_cdf, beta_quantile),
 }
+
+
+# --- Continuous families by name, for fitting and transforming columns ---
+
+# Parameter names per family, with defaults.
+FAMILY_PARAMS = {
+    "cauchy": {"x0": 0.0, "gamma": 2.0},
+    "exponential": {"scale": 1.0},
+    "normal": {"mean": 0.0, "std": 1.0},
+    "beta": {"a": 2, "b": 5},
+    "uniform": {"a": 0.0, "b": 1.0},
+}
+
+
+def family_functions(family: str, params: dict | None = None):
+    """(pdf, cdf, quantile) of a named family as functions from a column to a column."""
+    if family not in FAMILY_PARAMS:
+        raise ValueError(f"unknown family {family!r}; choose one of {', '.join(FAMILY_PARAMS)}")
+    unknown = set(params or {}) - set(FAMILY_PARAMS[family])
+    if unknown:
+        raise ValueError(f"unknown parameters for {family}: {', '.join(sorted(unknown))}")
+    p = {**FAMILY_PARAMS[family], **(params or {})}
+    if family == "cauchy":
+        return (lambda x: cauchy_pdf(x, p["x0"], p["gamma"]), lambda x: cauchy_cdf(x, p["x0"], p["gamma"]),
+                lambda u: cauchy_quantile(u, p["x0"], p["gamma"]))
+    if family == "exponential":
+        return (lambda x: exponential_pdf(x, p["scale"]), lambda x: exponential_cdf(x, p["scale"]),
+                lambda u: exponential_quantile(u, p["scale"]))
+    if family == "normal":
+        return (lambda x: normal_pdf(x, p["mean"], _c(p["std"]) * _c(p["std"])),
+                lambda x: normal_cdf(x, p["mean"], p["std"]),
+                lambda u: normal_quantile(u, p["mean"], p["std"]))
+    if family == "beta":
+        return (lambda x: beta_pdf(x, p["a"], p["b"]), lambda x: beta_cdf(x, p["a"], p["b"]),
+                lambda u: beta_quantile(u, p["a"], p["b"]))
+    return (lambda x: uniform_pdf(x, p["a"], p["b"]), lambda x: uniform_cdf(x, p["a"], p["b"]),
+            lambda u: uniform_quantile(u, p["a"], p["b"]))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.binning import bin_edge, equal_width_bin
-from starledger.functions.distributions import binomial_pmf, normal_pdf, poisson_pmf
+from starledger.functions.distributions import binomial_pmf, family_functions, normal_pdf, poisson_pmf
 from starledger.operators.ordered import group_table, interpolated_percentiles, percentiles, rank_rows
 
 
@@ -77,10 +77,53 @@ def histogram(df: DataFrame, by, x: str, bins: int, bounds: tuple[float, float]
     return out.select(
         *by, F.col("bin").cast("int").alias("bin"), low.alias("bin_low"), high.alias("bin_high"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-        (F.coalesce(F.col("count"), F.lit(0)) / (F.col("_n") * F.col("_step"))).alias("density"),
+        F.when(F.col("_n") > 0, F.coalesce(F.col("count"), F.lit(0)) / (F.col("_n") * F.col("_step")))
+        .alias("density"),
     )
 
 
+def model_fit_curve(df: DataFrame, by, x: str, family: str, params: dict | None = None, bins: int = 50,
+                    bounds: tuple[float, float] | None = None) -> DataFrame:
+    """Observed density and CDF of x in equal bins beside a model's PDF and CDF.
+
+    ``family`` is one of cauchy, exponential, normal, beta or uniform, with
+    ``params`` as in ``functions.distributions.FAMILY_PARAMS``.  The observed
+    CDF at a bin's upper edge is the share of the group's values at or below
+    it (values under a shared lower bound included); the model PDF is taken at
+    the bin middle and the model CDF at the upper edge.
+    """
+    by = list(by)
+    pdf, cdf, _ = family_functions(family, params)
+    hist = histogram(df, by, x, bins, bounds=bounds)
+    vals = df.where(F.col(x).isNotNull())
+    below = F.count_if(F.col(x) < F.lit(float(bounds[0]))) if bounds is not None else F.lit(0).cast("long")
+    totals = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_all"), below.alias("_below"))
+    # The window runs over at most ``bins`` rows per group.
+    running = F.sum("count").over(Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0))
+    rows = with_group_values(hist, totals, by)
+    mid = (F.col("bin_low") + F.col("bin_high")) / F.lit(2.0)
+    return rows.select(
+        *by, "bin", "bin_low", "bin_high", "count", F.col("density").alias("observed_density"),
+        ((F.col("_below") + running) / F.col("_all")).alias("observed_cdf"),
+        pdf(mid).alias("model_pdf"), cdf(F.col("bin_high")).alias("model_cdf"))
+
+
+def pit_uniformity(df: DataFrame, by, x: str, family: str, params: dict | None = None,
+                   bins: int = 50) -> DataFrame:
+    """x through the model CDF, binned on [0, 1]; a density near 1 in every bin means the model fits."""
+    by = list(by)
+    _, cdf, _ = family_functions(family, params)
+    u = df.where(F.col(x).isNotNull()).select(*by, cdf(F.col(x)).cast("double").alias("u"))
+    return histogram(u, by, "u", bins, bounds=(0.0, 1.0))
+
+
+def quantile_map(df: DataFrame, u: str, family: str, params: dict | None = None,
+                 out: str | None = None) -> DataFrame:
+    """Add the model quantile of a uniform score or rank share column ``u`` (named ``out``, default the family)."""
+    _, _, quantile = family_functions(family, params)
+    return df.withColumn(out or family, quantile(F.col(u)))
+
+
 def bin_count_matrix(df: DataFrame, batch: str, x: str, bins: int, lo: float = 0.0, hi: float = 1.0) -> DataFrame:
     """Zero-filled counts per (batch, bin) with batch totals and each bin's mean count."""
     step = (hi - lo) / bins

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starledger.operators import distributions as dist
 from starledger.operators import sequences
 from starledger.operators.ordered import group_table
-from starledger.functions.binning import equal_width_bin
-from starledger.functions.distributions import exponential_cdf
 from starledger.plans.common import tables
 
 KINDS = ("premium", "withdrawal", "fee", "refund")
@@ -152,15 +151,8 @@ def payment_delay_pit(spark: SparkSession, base_path: str, bins: int = 50) -> Da
     scale = d.agg(F.avg("delay")).first()[0]
     if scale is None:
         scale = float("nan")
-    u = exponential_cdf(F.col("delay"), F.lit(float(scale)))
-    step = 1.0 / bins
-    binned = d.where(F.col("delay") >= 0).select(
-        equal_width_bin(u, F.lit(0.0), F.lit(step), bins).alias("bin")).where(F.col("bin").isNotNull())
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    spine = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    full = spine.join(counts, "bin", "left").select("bin", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
-    m = F.sum("count").over(Window.partitionBy())
-    return full.select("bin", "count", F.when(m > 0, F.col("count") / (m * F.lit(step))).alias("density"))
+    pit = dist.pit_uniformity(d.where(F.col("delay") >= 0), [], "delay", "exponential", {"scale": float(scale)}, bins)
+    return pit.select(F.col("bin").cast("int").alias("bin"), "count", "density")
 
 
 # Reference SQL (DuckDB) for the ledger measures.

@@ -315,6 +315,35 @@ def test_running_mean_scale_and_known_target(spark):
     assert approx(final[-1][1], 0.0)
 
 
+def test_pit_of_exact_quantiles_is_flat(spark):
+    n = 1000
+    # x_i are the exact exponential(scale 2) quantiles of (i - 0.5) / n
+    xs = [-2.0 * math.log1p(-(i - 0.5) / n) for i in range(1, n + 1)]
+    df = spark.createDataFrame([(v,) for v in xs], "x double")
+    out = distributions.pit_uniformity(df, [], "x", "exponential", {"scale": 2.0}, bins=10).collect()
+    assert sorted(r["count"] for r in out) == [100] * 10
+    assert all(approx(r["density"], 1.0, 1e-9) for r in out)
+
+
+def test_model_fit_curve_for_uniform_values(spark):
+    df = spark.createDataFrame([((i + 0.5) / 100,) for i in range(100)] + [(None,)], "x double")
+    out = sorted(distributions.model_fit_curve(df, [], "x", "uniform", bins=4, bounds=(0.0, 1.0)).collect(),
+                 key=lambda r: r["bin"])
+    assert [r["count"] for r in out] == [25] * 4
+    assert [round(r["observed_cdf"], 9) for r in out] == [0.25, 0.5, 0.75, 1.0]
+    assert all(approx(r["model_cdf"], r["observed_cdf"]) and approx(r["model_pdf"], 1.0) for r in out)
+    with pytest.raises(ValueError):
+        distributions.model_fit_curve(df, [], "x", "gamma")
+
+
+def test_quantile_map_families(spark):
+    df = spark.createDataFrame([(0.5,), (0.975,), (0.75,)], "u double")
+    got = {r["u"]: r for r in distributions.quantile_map(
+        distributions.quantile_map(df, "u", "normal"), "u", "cauchy", {"x0": 0.0, "gamma": 2.0}).collect()}
+    assert approx(got[0.5]["normal"], 0.0, 1e-6) and approx(got[0.975]["normal"], 1.959964, 1e-5)
+    assert approx(got[0.75]["cauchy"], 1.0, 1e-9)
+
+
 def test_keys_and_assignment_do_not_depend_on_partitioning(spark):
     df = spark.createDataFrame([(f"ID-{i:03d}",) for i in (5, 3, 9, 3, 1)], "client_id string")
     keys = sorted((r["client_id"], r["new_sk"], r["new_id"]) for r in assign_keys(df.repartition(3), "client_id", "CUS-", 9).collect())
