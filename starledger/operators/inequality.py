@@ -93,3 +93,21 @@ def pareto_tail(ranked: Ranked, x: str, q: float = 0.8) -> DataFrame:
         *by, "threshold", F.coalesce("m", F.lit(0)).cast("long").alias("m"), "x_m",
         F.when(F.col("_logs") > 0, F.col("m") / F.col("_logs")).alias("alpha"),
         (F.coalesce("m", F.lit(0)) / F.col("n")).alias("tail_fraction"))
+
+
+def inequality_timeline(df: DataFrame, period: str, x: str, periods=None, label: str = "timeline") -> DataFrame:
+    """Per period (or only the chosen ``periods``): total, mean, median, mean/median, Gini and top-1% share.
+
+    All measures come from one ranking of the values per period.
+    """
+    if periods is not None:
+        df = df.where(F.col(period).isin(list(periods)))
+    ranked = rank_values(df, [period], x, label=label)
+    g = gini(ranked, x)
+    med = interpolated_percentiles(ranked, x, {"median": 0.5})
+    top = top_share_threshold(ranked, x, 0.99)
+    out = g.join(med, [period]).join(top.select(period, F.col("top_share").alias("top1_share")), [period])
+    mean = F.col("total_assets") / F.col("n")
+    return out.select(
+        period, "n", F.col("total_assets").alias("total"), mean.alias("mean"), "median",
+        F.when(F.col("median") != 0, mean / F.col("median")).alias("mean_over_median"), "gini", "top1_share")

@@ -115,6 +115,29 @@ def running_median(rows: DataFrame, position: str, x: str, checkpoints, buckets:
                          (F.col("_lo") + F.lit(0.5) * (F.col("_hi") - F.col("_lo"))).alias("median"))
 
 
+def error_scaling(rows: DataFrame, position: str, x: str, sizes) -> DataFrame:
+    """Population std of the means of disjoint, complete batches, for each batch size m.
+
+    ``position`` numbers the rows 1..n; batch j of size m holds positions
+    j*m + 1 .. (j+1)*m, and an incomplete last batch is left out.  Beside
+    each std: 1/sqrt(m), and that curve rescaled to pass through the first
+    size's std.  Batch means are a partial aggregate, so no batch is ever
+    collected.
+    """
+    sizes = [int(m) for m in sizes]
+    exploded = rows.select(position, x, F.explode(F.array(*[F.lit(m) for m in sizes])).alias("size"))
+    batched = exploded.withColumn("batch", F.expr(f"({position} - 1) div size"))
+    means = batched.groupBy("size", "batch").agg(F.avg(x).alias("_mean"), F.count(F.lit(1)).alias("_cnt"))
+    per = means.where(F.col("_cnt") == F.col("size")).groupBy("size").agg(
+        F.count(F.lit(1)).alias("n_batches"), F.stddev_pop("_mean").alias("std_of_means"))
+    # One row per batch size: a window over the whole of this small table.
+    ref = F.max(F.when(F.col("size") == sizes[0], F.col("std_of_means"))).over(Window.partitionBy())
+    return per.select(
+        F.col("size").cast("int").alias("size"), "n_batches", "std_of_means",
+        (F.lit(1.0) / F.sqrt(F.col("size").cast("double"))).alias("inv_sqrt"),
+        (ref * F.sqrt(F.lit(float(sizes[0])) / F.col("size"))).alias("scaled_reference"))
+
+
 def running_tally(df: DataFrame, by, order, flag: str, keep=()) -> DataFrame:
     """Counts of each outcome before every row, their imbalance and which side trails."""
     by = list(by)
@@ -154,14 +177,17 @@ def ledger_path(df: DataFrame, by, order, delta_cents: str, keep=()):
 
 
 def first_breach(path: DataFrame, by, delta_cents: str, opening_cents: int = 0,
-                 required_cents: int = 0) -> DataFrame:
+                 required_cents: int = 0, max_steps: int | None = None) -> DataFrame:
     """Per group: breached, steps survived and final balance (cents) of a running balance.
 
     The breach test runs on the balance *before* each row, so a loss on the
     last row does not breach; rows after the first breach do not matter.
+    With ``max_steps`` a run ends after that many rows even without a breach.
     A partial aggregate per group keeps the hot group cheap.
     """
     by = list(by)
+    if max_steps is not None:
+        path = path.where(F.col("rank") <= F.lit(int(max_steps)))
     before = F.col("_before") + F.lit(opening_cents)
     breach = before < F.lit(required_cents)
     agg = path.groupBy(*by).agg(

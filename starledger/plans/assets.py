@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from starledger.operators import distributions as dist
 from starledger.operators import inequality as ineq
-from starledger.operators.ordered import interpolated_percentiles
 from starledger.plans.common import tables
 
 BY = ["valuation_date"]
@@ -68,16 +67,8 @@ def assets_pareto_tail(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def wealth_inequality_timeline(spark: SparkSession, base_path: str) -> DataFrame:
-    """Total, mean, median, mean/median, Gini and top-1% share per date, from one ranking."""
-    ranked = ineq.rank_values(_holdings(spark, base_path), BY, X, label="timeline")
-    g = ineq.gini(ranked, X)
-    med = interpolated_percentiles(ranked, X, {"median": 0.5})
-    top = ineq.top_share_threshold(ranked, X, 0.99)
-    out = g.join(med, BY).join(top.select(*BY, F.col("top_share").alias("top1_share")), BY)
-    mean = F.col("total_assets") / F.col("n")
-    return out.select(
-        "valuation_date", "n", F.col("total_assets").alias("total"), mean.alias("mean"), "median",
-        F.when(F.col("median") != 0, mean / F.col("median")).alias("mean_over_median"), "gini", "top1_share")
+    """Total, mean, median, mean/median, Gini and top-1% share per valuation date, from one ranking."""
+    return ineq.inequality_timeline(_holdings(spark, base_path), "valuation_date", X)
 
 
 def approx_assets_percentiles(spark: SparkSession, base_path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import is_calendar_key
@@ -13,7 +13,7 @@ from starledger.operators import bayes
 from starledger.operators import distributions as dist
 from starledger.operators import inequality as ineq
 from starledger.operators.ordered import rank_rows
-from starledger.operators.sequences import running_median
+from starledger.operators.sequences import error_scaling, running_median
 from starledger.plans.common import tables
 from starledger.session import new_work_dir
 
@@ -88,17 +88,7 @@ def contract_value_running_median(spark: SparkSession, base_path: str, checkpoin
 def contract_value_error_scaling(spark: SparkSession, base_path: str,
                                  sizes=(100, 500, 1000, 5000, 10000, 50000)) -> DataFrame:
     """Std of complete-batch means for each batch size beside 1/sqrt(m) and its rescaled curve."""
-    ranked = signing_sequence(spark, base_path)
-    rows = ranked.rows.select("rank", "contract_value", F.explode(F.array(*[F.lit(m) for m in sizes])).alias("size"))
-    batched = rows.withColumn("batch", F.floor((F.col("rank") - 1) / F.col("size")))
-    means = batched.groupBy("size", "batch").agg(F.avg("contract_value").alias("_mean"), F.count(F.lit(1)).alias("_cnt"))
-    per = means.where(F.col("_cnt") == F.col("size")).groupBy("size").agg(
-        F.count(F.lit(1)).alias("n_batches"), F.stddev_pop("_mean").alias("std_of_means"))
-    ref = F.max(F.when(F.col("size") == sizes[0], F.col("std_of_means"))).over(Window.partitionBy())
-    return per.select(
-        F.col("size").cast("int").alias("size"), "n_batches", "std_of_means",
-        (F.lit(1.0) / F.sqrt(F.col("size").cast("double"))).alias("inv_sqrt"),
-        (ref * F.sqrt(F.lit(float(sizes[0])) / F.col("size"))).alias("scaled_reference"))
+    return error_scaling(signing_sequence(spark, base_path).rows, "rank", "contract_value", sizes)
 
 
 def cancellation_root_cause(spark: SparkSession, base_path: str) -> DataFrame:

@@ -344,6 +344,33 @@ def test_quantile_map_families(spark):
     assert approx(got[0.75]["cauchy"], 1.0, 1e-9)
 
 
+def test_first_breach_max_steps_and_error_scaling(spark):
+    # balance before each step: 0, -1 (breach at step 2 only when the run is long enough)
+    rows = [("a", 1, -1), ("a", 2, -5), ("a", 3, 4)]
+    df = spark.createDataFrame(rows, "g string, t long, delta long")
+    path = sequences.ledger_path(df, ["g"], ["t"], "delta")
+    full = sequences.first_breach(path, ["g"], "delta").collect()[0]
+    assert (full["breached"], full["steps_survived"], full["final_cents"]) == (True, 1, -1)
+    short = sequences.first_breach(path, ["g"], "delta", max_steps=1).collect()[0]
+    assert (short["breached"], short["steps_survived"], short["final_cents"]) == (False, 1, -1)
+    seq = spark.createDataFrame([(i, float(v)) for i, v in enumerate([1, 3, 5, 7, 2, 2, 9], 1)], "pos long, x double")
+    out = {r["size"]: r for r in sequences.error_scaling(seq, "pos", "x", [2, 3]).collect()}
+    # batch means: size 2 -> 2, 6, 2 (the lone 9 is an incomplete batch); size 3 -> 3, 11/3
+    assert out[2]["n_batches"] == 3 and approx(out[2]["std_of_means"], math.sqrt(32 / 9))
+    assert out[3]["n_batches"] == 2 and approx(out[3]["std_of_means"], 1 / 3)
+    assert approx(out[3]["scaled_reference"], math.sqrt(32 / 9) * math.sqrt(2 / 3))
+
+
+def test_inequality_timeline_chosen_periods(spark):
+    rows = [("q1", float(v)) for v in (1, 2, 3, 4, 10)] + [("q2", 5.0), ("q2", 5.0)]
+    df = spark.createDataFrame(rows, "period string, x double")
+    out = {r["period"]: r for r in inequality.inequality_timeline(df, "period", "x").collect()}
+    assert approx(out["q1"]["gini"], 0.4) and out["q1"]["median"] == 3 and approx(out["q1"]["mean_over_median"], 4 / 3)
+    assert approx(out["q2"]["gini"], 0.0)
+    only = inequality.inequality_timeline(df, "period", "x", periods=["q2"]).collect()
+    assert [r["period"] for r in only] == ["q2"]
+
+
 def test_keys_and_assignment_do_not_depend_on_partitioning(spark):
     df = spark.createDataFrame([(f"ID-{i:03d}",) for i in (5, 3, 9, 3, 1)], "client_id string")
     keys = sorted((r["client_id"], r["new_sk"], r["new_id"]) for r in assign_keys(df.repartition(3), "client_id", "CUS-", 9).collect())
