@@ -58,18 +58,28 @@ def histogram(df: DataFrame, by, x: str, bins: int, bounds: tuple[float, float]
         edges = vals.groupBy(*by).agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"), F.count("_x").alias("_n"))
         lo = F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn"))
         hi = F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx"))
+        edges = edges.select(*by, lo.alias("_lo"), hi.alias("_hi"), "_n").withColumn(
+            "_step", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
+        binned = with_group_values(vals, edges, by).select(
+            *by, equal_width_bin(F.col("_x"), F.col("_lo"), F.col("_step"), bins, F.col("_hi")).alias("bin"))
+        counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
+        spine = edges.select(*by, "_lo", "_hi", "_step", "_n",
+                             F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+        out = spine.join(counts, by + ["bin"], "left")
     else:
+        # Shared edges are literals, so the values are binned in one pass; the
+        # groups and their sizes come from the bin counts of the same query.
         b_lo, b_hi = (math.log10(b) for b in bounds) if log10 else (float(b) for b in bounds)
-        vals = vals.where((F.col("_x") >= b_lo) & (F.col("_x") <= b_hi))
-        edges = vals.groupBy(*by).agg(F.count("_x").alias("_n"))
-        lo, hi = F.lit(b_lo), F.lit(b_hi)
-    edges = edges.select(*by, lo.alias("_lo"), hi.alias("_hi"), "_n").withColumn(
-        "_step", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    binned = with_group_values(vals, edges, by).select(
-        *by, equal_width_bin(F.col("_x"), F.col("_lo"), F.col("_step"), bins, F.col("_hi")).alias("bin"))
-    counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
-    spine = edges.select(*by, "_lo", "_hi", "_step", "_n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    out = spine.join(counts, by + ["bin"], "left")
+        step = (b_hi - b_lo) / bins
+        inside = vals.where((F.col("_x") >= b_lo) & (F.col("_x") <= b_hi))
+        binned = inside.select(*by, equal_width_bin(F.col("_x"), F.lit(b_lo), F.lit(step), bins, F.lit(b_hi)).alias("bin"))
+        counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
+        groups = counts.select(*by).distinct() if by else vals.sparkSession.range(1).select()
+        spine = groups.select(*by, F.lit(b_lo).alias("_lo"), F.lit(b_hi).alias("_hi"), F.lit(step).alias("_step"),
+                              F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+        out = spine.join(counts, by + ["bin"], "left")
+        # At most ``bins`` rows per group.
+        out = out.withColumn("_n", F.sum(F.coalesce(F.col("count"), F.lit(0))).over(Window.partitionBy(*by)))
     low = bin_edge(F.col("_lo"), F.col("_step"), F.col("bin"), bins, F.col("_hi"))
     high = bin_edge(F.col("_lo"), F.col("_step"), F.col("bin") + 1, bins, F.col("_hi"))
     if log10:
@@ -208,7 +218,7 @@ def ecdf(df: DataFrame, by, x: str, every: int = 1) -> DataFrame:
     """Sorted values with i/n and 1 - i/n, keeping ranks 1, 1+every, ... (ties get distinct ranks)."""
     by = list(by)
     ranked = rank_rows(df.where(F.col(x).isNotNull()).select(*by, x), by, [x], label="ecdf")
-    rows = ranked.rows.where((F.col("rank") - 1) % every == 0).join(group_table(ranked.sizes), by)
+    rows = ranked.rows.where((F.col("rank") - 1) % every == 0).join(group_table(ranked.sizes, bound=ranked.sizes), by)
     share = F.col("rank") / F.col("n")
     return rows.select(*by, "rank", F.col(x).alias("value"), share.alias("ecdf"), (F.lit(1.0) - share).alias("ccdf"))
 

@@ -33,7 +33,8 @@ def gini(ranked: Ranked, x: str) -> DataFrame:
 def lorenz_curve(ranked: Ranked, x: str, every: int = 100) -> DataFrame:
     """Cumulative population share against cumulative value share at every ``every``-th rank and the last."""
     by = ranked.by
-    rows = ranked.rows.join(group_table(ranked.sizes.select(*by, "n", F.col(f"total_{x}").alias("_total"))), by)
+    rows = ranked.rows.join(group_table(ranked.sizes.select(*by, "n", F.col(f"total_{x}").alias("_total")),
+                                          bound=ranked.sizes), by)
     kept = rows.where(((F.col("rank") - 1) % every == 0) | (F.col("rank") == F.col("n")))
     return kept.select(
         *by, "rank", (F.col("rank") / F.col("n")).alias("pop_share"),
@@ -44,7 +45,7 @@ def top_share_threshold(ranked: Ranked, x: str, q: float = 0.99) -> DataFrame:
     """Share of the total held by values at or above the interpolated q-th percentile (ties included)."""
     by = ranked.by
     thr = interpolated_percentiles(ranked, x, {"threshold": q})
-    rows = ranked.rows.join(group_table(thr), by)
+    rows = ranked.rows.join(group_table(thr, bound=ranked.sizes), by)
     top = F.col(x) >= F.col("threshold")
     agg = rows.groupBy(*by, "threshold").agg(
         F.count_if(top).alias("n_top"), F.sum(F.when(top, F.col(x))).alias("_top"), F.sum(x).alias("_total"))
@@ -56,7 +57,7 @@ def top_share_rank(ranked: Ranked, x: str, frac: float = 0.01) -> DataFrame:
     """Share of the total held by exactly the max(1, floor(frac n)) largest values."""
     by = ranked.by
     sizes = ranked.sizes.select(*by, "n", F.greatest(F.lit(1), F.floor(F.lit(frac) * F.col("n"))).alias("n_top"))
-    rows = ranked.rows.join(group_table(sizes), by)
+    rows = ranked.rows.join(group_table(sizes, bound=ranked.sizes), by)
     top = F.col("rank") > F.col("n") - F.col("n_top")
     agg = rows.groupBy(*by, "n_top").agg(F.sum(F.when(top, F.col(x))).alias("_top"), F.sum(x).alias("_total"))
     return agg.select(*by, F.col("n_top").cast("long").alias("n_top"),
@@ -67,7 +68,7 @@ def quantile_shares(ranked: Ranked, x: str, k: int = 5) -> DataFrame:
     """Share of the total per equal-count group, the first n mod k groups one row larger."""
     by = ranked.by
     sizes = ranked.sizes.select(*by, "n", F.col(f"total_{x}").alias("_total"))
-    rows = ranked.rows.join(group_table(sizes), by)
+    rows = ranked.rows.join(group_table(sizes, bound=ranked.sizes), by)
     base = F.floor(F.col("n") / k)
     extra = F.col("n") % k
     big_rows = extra * (base + 1)
@@ -84,7 +85,7 @@ def pareto_tail(ranked: Ranked, x: str, q: float = 0.8) -> DataFrame:
     """Pareto fit to values strictly above the q-th percentile, location 0: x_m and alpha."""
     by = ranked.by
     thr = interpolated_percentiles(ranked, x, {"threshold": q}).join(ranked.sizes.select(*by, "n"), by)
-    tail = ranked.rows.join(group_table(thr), by).where(F.col(x) > F.col("threshold"))
+    tail = ranked.rows.join(group_table(thr, bound=ranked.sizes), by).where(F.col(x) > F.col("threshold"))
     x_m = tail.groupBy(*by).agg(F.min(x).alias("x_m"))
     fit = tail.join(x_m, by).groupBy(*by).agg(
         F.count(F.lit(1)).alias("m"), F.sum(F.ln(F.col(x) / F.col("x_m"))).alias("_logs"), F.first("x_m").alias("x_m"))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starledger.session import new_work_dir, ship_package
+from starledger.session import new_work_dir, ship_package, work_root
 
 PART = "_part"
 LRANK = "_lrank"
@@ -37,17 +37,27 @@ LRANK = "_lrank"
 GROUP_TABLE_ROWS = 200_000
 
 
-def group_table(df: DataFrame, max_rows: int = GROUP_TABLE_ROWS) -> DataFrame:
+def group_table(df: DataFrame, max_rows: int = GROUP_TABLE_ROWS, bound=None) -> DataFrame:
     """A table with a few rows per group, prepared for a join to row-level data.
 
     Such a table grows with the number of groups, not with the rows.  While it
     holds at most ``max_rows`` rows it is broadcast, so the row side keeps its
     partitioning instead of shuffling on the group key (with few groups, that
     shuffle would leave each group in one task).  Beyond that the join is left
-    to Spark, which shuffles both sides and splits skewed partitions.  The
-    check costs one count of the small table.
+    to Spark, which shuffles both sides and splits skewed partitions.
+
+    ``bound`` caps the rows: a number, or a cheap table with at least as many
+    rows (such as a ranking's group sizes), which is counted instead.  Without
+    it the table is stored once in the checkpoint folder and counted there, so
+    it is computed only once.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    if bound is None:
+        work_root(df.sparkSession)
+        df = df.checkpoint()
+        rows = df.count()
+    else:
+        rows = bound if isinstance(bound, int) else bound.count()
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 @dataclass
@@ -219,7 +229,8 @@ def interpolated_percentiles(ranked: Ranked, value: str, quantiles: dict[str, fl
         )).alias("l"),
     ).select(*by, "q_name", "_frac", F.col("l.role").alias("role"), F.col("l.r").alias(ranked.rank_col))
     values = ranked.rows.select(*by, ranked.rank_col, value)
-    picked = values.join(group_table(lookups), on=by + [ranked.rank_col], how="inner")
+    bound = ranked.sizes.count() * 2 * len(quantiles)
+    picked = values.join(group_table(lookups, bound=bound), on=by + [ranked.rank_col], how="inner")
     per_q = picked.groupBy(*by, "q_name", "_frac").agg(
         F.max(F.when(F.col("role") == "lo", F.col(value))).alias("_v_lo"),
         F.max(F.when(F.col("role") == "hi", F.col(value))).alias("_v_hi"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starledger.operators.ordered import group_table
+from starledger.session import work_root
 
 
 def stratum_counts(rows: DataFrame, entity: str, stratum: Column, success: Column, trial: Column) -> DataFrame:
@@ -93,9 +94,16 @@ def simpson_reversals(counts: DataFrame, min_shared: int = 2, salt_buckets: int
     counted from co-present pairs instead.
     """
     spark = counts.sparkSession
-    strata = counts.select("stratum").distinct()
-    n_strata = strata.count()
-    widest = counts.groupBy("stratum").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    # The aggregate is read several times below (sizes, strata, masks, pairs),
+    # so it is stored once in the checkpoint folder.
+    work_root(spark)
+    counts = counts.select("entity", "stratum", "successes", "trials").checkpoint()
+    per_stratum = counts.groupBy("stratum").agg(F.count(F.lit(1)).alias("_n"))
+    n_strata = per_stratum.count()
+    # Few strata: their names (at most MASK_STRATA) and sizes come to the driver to number the bits.
+    strata = per_stratum.collect() if n_strata <= MASK_STRATA else []
+    widest = max((r["_n"] for r in strata), default=0) if strata else \
+        per_stratum.agg(F.max("_n")).first()[0] or 0
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = salt_buckets or max(1, min(parts, -(-widest // PAIRS_PER_TASK)))
 
@@ -108,14 +116,13 @@ def simpson_reversals(counts: DataFrame, min_shared: int = 2, salt_buckets: int
     met = x.join(y, same).where(F.col("x") != F.col("y"))
     x_wins = _wide("sx") * _wide("ty") > _wide("sy") * _wide("tx")
     if n_strata <= MASK_STRATA:
-        # At most MASK_STRATA distinct strata reach the driver, to number the bits.
-        names = [r[0] for r in strata.collect()]
+        names = [r["stratum"] for r in strata]
         bits = spark.createDataFrame([(v, i) for i, v in enumerate(names)],
                                      T.StructType([T.StructField("_stratum", counts.schema["stratum"].dataType),
                                                    T.StructField("_bit", T.IntegerType())]))
         masks = counts.join(F.broadcast(bits), counts["stratum"].eqNullSafe(F.col("_stratum"))).groupBy("entity").agg(
             F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_mask"))
-        masks = group_table(masks)
+        masks = group_table(masks, bound=counts)
         wins = met.where(x_wins).groupBy("x", "y").agg(
             F.count(F.lit(1)).alias("_wins"),
             F.sum("sx").alias("_sx"), F.sum("tx").alias("_tx"), F.sum("sy").alias("_sy"), F.sum("ty").alias("_ty"))

@@ -32,7 +32,7 @@ def running_mean(df: DataFrame, by, order, x: str, keep=(), scale: float = 1.0,
     if target is None:
         sizes = ranked.sizes.select(*by, (F.lit(float(scale)) * F.col(f"total_{x}") / F.col("n")).alias("_target"))
         if by:
-            rows = ranked.rows.join(group_table(sizes), by)
+            rows = ranked.rows.join(group_table(sizes, bound=ranked.sizes), by)
         else:
             first = sizes.first()
             rows = ranked.rows.withColumn("_target", F.lit(first["_target"] if first else None).cast("double"))

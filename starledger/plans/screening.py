@@ -81,7 +81,7 @@ def score_quantile_map(spark: SparkSession, base_path: str) -> DataFrame:
     s = tables(spark, base_path).screening_results.where(F.col("risk_score").isNotNull()).select(
         "screening_id", "rule_set", "risk_score")
     ranked = rank_rows(s, ["rule_set"], ["risk_score", "screening_id"], label="score-map")
-    rows = ranked.rows.join(group_table(ranked.sizes), "rule_set")
+    rows = ranked.rows.join(group_table(ranked.sizes, bound=ranked.sizes), "rule_set")
     u = (F.col("rank") - F.lit(0.5)) / F.col("n")
     return rows.select("screening_id", "rule_set", u.alias("u")).select(
         "screening_id", "rule_set", "u", cauchy_quantile(F.col("u"), 0.0, 2.0).alias("cauchy"),
