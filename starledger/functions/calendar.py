@@ -12,6 +12,12 @@ MONTH_NAMES_DE = ["Januar", "Februar", "März", "April", "Mai", "Juni", "Juli",
                   "August", "September", "Oktober", "November", "Dezember"]
 # German day names, Monday to Sunday (ISO weekday 1 to 7).
 DAY_NAMES_DE = ["Montag", "Dienstag", "Mittwoch", "Donnerstag", "Freitag", "Samstag", "Sonntag"]
+# English month names, January to December, and day names, Monday to Sunday.
+MONTH_NAMES_EN = ["January", "February", "March", "April", "May", "June", "July",
+                  "August", "September", "October", "November", "December"]
+DAY_NAMES_EN = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+NAMES = {"de": (MONTH_NAMES_DE, DAY_NAMES_DE), "en": (MONTH_NAMES_EN, DAY_NAMES_EN)}
 
 BUSINESS_START = "2020-01-01"
 BUSINESS_END = "2026-12-31"
@@ -23,16 +29,20 @@ def date_key(d) -> Column:
     return (F.year(col) * 10000 + F.month(col) * 100 + F.dayofmonth(col)).cast("int")
 
 
-def calendar_dim(spark: SparkSession, start: str = BUSINESS_START, end: str = BUSINESS_END) -> DataFrame:
-    """Every day from ``start`` to ``end``, both included.
+def calendar_dim(spark: SparkSession, start: str = BUSINESS_START, end: str = BUSINESS_END,
+                 locale: str = "de") -> DataFrame:
+    """Every day from ``start`` to ``end``, both included, with month and day names in ``locale`` (de or en).
 
     ``day_of_week`` is the ISO weekday (Monday = 1); Saturday and Sunday are
     the weekend.  The table has one row per day of the span, so its size is
     fixed by the parameters and it is safe to broadcast.
     """
+    if locale not in NAMES:
+        raise ValueError(f"unknown locale {locale!r}; choose one of {', '.join(NAMES)}")
+    month_list, day_list = NAMES[locale]
     days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
-    months = F.array(*[F.lit(m) for m in MONTH_NAMES_DE])
-    day_names = F.array(*[F.lit(d) for d in DAY_NAMES_DE])
+    months = F.array(*[F.lit(m) for m in month_list])
+    day_names = F.array(*[F.lit(d) for d in day_list])
     full = F.date_add(F.lit(start).cast("date"), F.col("id").cast("int"))
     iso_dow = F.weekday(F.col("full_date")) + 1
     return (

@@ -220,6 +220,15 @@ def test_calendar_counts(spark):
     assert jan["day_of_week"] == 3 and jan["day_name"] == "Mittwoch" and jan["month_name"] == "Januar"
 
 
+def test_calendar_names_by_locale(spark):
+    de = calendar_dim(spark, "2024-03-04", "2024-03-04").collect()[0]
+    en = calendar_dim(spark, "2024-03-04", "2024-03-04", locale="en").collect()[0]
+    assert (de["month_name"], de["day_name"]) == ("März", "Montag")
+    assert (en["month_name"], en["day_name"], en["day_of_week"]) == ("March", "Monday", 1)
+    with pytest.raises(ValueError):
+        calendar_dim(spark, locale="fr")
+
+
 def test_age_counts_year_boundaries(spark):
     client = spark.createDataFrame([(1, "2000-12-31")], "client_sk long, date_of_birth string").withColumn(
         "date_of_birth", F.to_date("date_of_birth"))
