@@ -142,14 +142,16 @@ def rank_rows(df: DataFrame, by, order, sums=(), rank_col: str = "rank",
     sum (NULL read as 0).  Each boolean column in ``last_true`` gives
     ``last_<name>``: the rank of the latest earlier row of the group where it
     was true, 0 when there is none.  ``sizes`` holds ``n`` and
-    ``total_<name>`` per group.
+    ``total_<name>`` per group.  Without ``partitions`` the range partitioning
+    starts from ``spark.sql.shuffle.partitions`` and adaptive execution may
+    merge neighbouring ranges to fit the data; merged ranges stay contiguous,
+    so the ranks are unchanged.
     """
     spark = df.sparkSession
     ship_package(spark)
     by = list(by)
     sums = list(sums)
     flags = list(last_true)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in by] + _order_columns(order)
     is_int = [isinstance(df.schema[c].dataType, T.IntegralType) for c in sums]
 
@@ -159,7 +161,7 @@ def rank_rows(df: DataFrame, by, order, sums=(), rank_col: str = "rank",
     for c in flags:
         fields.append(T.StructField(f"_llast_{c}", T.LongType()))
     scanned = (
-        df.repartitionByRange(parts, *keys)
+        (df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys))
         .sortWithinPartitions(*keys)
         .withColumn(PART, F.spark_partition_id())
         .mapInPandas(_scan_partition(by, sums, is_int, flags), T.StructType(fields))

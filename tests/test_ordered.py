@@ -93,3 +93,27 @@ def test_competition_rank_matches_sql_rank(spark):
         assert len(got) == len(want)
         for r in want:
             assert got[r["id"]] == r["rk"], (descending, r)
+
+
+def test_rank_rows_when_adaptive_execution_merges_ranges(spark):
+    df = spark.createDataFrame(_skewed_rows(), "g string, v int, id long, x double").repartition(5)
+    settings = {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        ranked = rank_rows(df, ["g"], ["v", "id"], sums=["x"])
+        got = {r["id"]: (r["rank"], r["cum_x"]) for r in ranked.rows.collect()}
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    w = Window.partitionBy("g").orderBy("v", "id")
+    want = df.select("id", F.row_number().over(w).alias("rank"),
+                     F.sum("x").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cx")).collect()
+    assert len(got) == len(want)
+    for r in want:
+        assert got[r["id"]][0] == r["rank"] and abs(got[r["id"]][1] - r["cx"]) < 1e-9
