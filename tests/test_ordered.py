@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starledger.operators.ordered import competition_rank, percentiles, rank_rows
+from starledger.operators.ordered import competition_rank, group_table, percentiles, rank_rows
 
 
 def _skewed_rows(n=3000, seed=3):
@@ -117,3 +117,18 @@ def test_rank_rows_when_adaptive_execution_merges_ranges(spark):
     assert len(got) == len(want)
     for r in want:
         assert got[r["id"]][0] == r["rank"] and abs(got[r["id"]][1] - r["cx"]) < 1e-9
+
+
+def test_group_table_gives_the_same_join_on_both_sides_of_the_bound(spark):
+    data = _skewed_rows()
+    rows = spark.createDataFrame(data, "g string, v int, id long, x double")
+    per_group = rows.groupBy("g").agg(F.max("v").alias("top"))
+    tops = {}
+    for g, v, _, _ in data:
+        if g is not None:
+            tops[g] = max(tops.get(g, v), v)
+    want = sorted((i, tops[g]) for g, _, i, _ in data if g is not None)
+    # a broadcast under the bound, a plain join over it, and both with a given bound
+    for kwargs in ({}, {"max_rows": 0}, {"bound": 4}, {"bound": 4, "max_rows": 2}):
+        joined = rows.join(group_table(per_group, **kwargs), "g")
+        assert sorted((r["id"], r["top"]) for r in joined.collect()) == want, kwargs
