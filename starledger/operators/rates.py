@@ -84,9 +84,9 @@ def _wide(c: str) -> Column:
 def simpson_reversals(counts: DataFrame, min_shared: int = 2, salt_buckets: int | None = None) -> DataFrame:
     """Ordered pairs (x, y): x wins every shared stratum, yet loses on the pooled shared strata.
 
-    Only pairs where x strictly wins a stratum are formed, per stratum, and
-    the x side is salted over several tasks, so no task pairs a whole stratum
-    with itself.  Each entity's strata are a bit mask, so the number of strata
+    Entities meet per stratum, with the x side salted over several tasks, so
+    no task pairs a whole stratum with itself; only pairs where x strictly
+    wins the stratum leave the join.  Each entity's strata are a bit mask, so the number of strata
     a pair shares comes from the two masks and not from pairing every
     co-present entity.  A pair qualifies when it won as many strata as it
     shares.  The work is bounded by the aggregate (entities x strata), never
@@ -113,7 +113,6 @@ def simpson_reversals(counts: DataFrame, min_shared: int = 2, salt_buckets: int
                       F.col("trials").alias("ty"), F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_ysalt"))
     # A NULL stratum is a stratum of its own, as in a grouping.
     same = F.col("stratum").eqNullSafe(F.col("_ys")) & (F.col("_salt") == F.col("_ysalt"))
-    met = x.join(y, same).where(F.col("x") != F.col("y"))
     x_wins = _wide("sx") * _wide("ty") > _wide("sy") * _wide("tx")
     if n_strata <= MASK_STRATA:
         names = [r["stratum"] for r in strata]
@@ -123,7 +122,7 @@ def simpson_reversals(counts: DataFrame, min_shared: int = 2, salt_buckets: int
         masks = counts.join(F.broadcast(bits), counts["stratum"].eqNullSafe(F.col("_stratum"))).groupBy("entity").agg(
             F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_mask"))
         masks = group_table(masks, bound=counts)
-        wins = met.where(x_wins).groupBy("x", "y").agg(
+        wins = x.join(y, same & (F.col("x") != F.col("y")) & x_wins).groupBy("x", "y").agg(
             F.count(F.lit(1)).alias("_wins"),
             F.sum("sx").alias("_sx"), F.sum("tx").alias("_tx"), F.sum("sy").alias("_sy"), F.sum("ty").alias("_ty"))
         agg = (wins.join(masks.select(F.col("entity").alias("x"), F.col("_mask").alias("_mx")), "x")
@@ -131,6 +130,7 @@ def simpson_reversals(counts: DataFrame, min_shared: int = 2, salt_buckets: int
                .withColumn("n_shared_strata", F.bit_count(F.col("_mx").bitwiseAND(F.col("_my"))).cast("long"))
                .withColumn("_x_wins_all", F.col("_wins") == F.col("n_shared_strata")))
     else:
+        met = x.join(y, same).where(F.col("x") != F.col("y"))
         agg = met.groupBy("x", "y").agg(
             F.count(F.lit(1)).alias("n_shared_strata"), F.bool_and(x_wins).alias("_x_wins_all"),
             F.sum("sx").alias("_sx"), F.sum("tx").alias("_tx"), F.sum("sy").alias("_sy"), F.sum("ty").alias("_ty"))
