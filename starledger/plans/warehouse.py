@@ -219,7 +219,8 @@ def merge_status_updates(contracts: DataFrame, updates: DataFrame):
     base = contracts.distinct().select("contract_sk", canon_status("status").alias("_s")).groupBy("contract_sk").agg(
         F.count_distinct(F.coalesce(F.col("_s"), F.lit("\u0000"))).alias("_variants"), F.max("_s").alias("_s"))
     base = base.select("contract_sk", F.when(F.col("_variants") == 1, F.col("_s")).alias("base_status"))
-    distinct_updates = updates.distinct()
+    # Rows that share an update_id are copies of one change.
+    distinct_updates = updates.dropDuplicates(["update_id"])
     latest = distinct_updates.groupBy("contract_sk").agg(
         F.max(F.struct("changed_at", "update_id", canon_status("new_status").alias("status"))).alias("_l"),
         F.count(F.lit(1)).alias("n_updates"))
