@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -53,9 +54,35 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A folder name under the work root that no earlier run used."""
-    root = work_root(spark)
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new folder name under the work root, deleted with all it holds when the application ends."""
+    parent = f"{work_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path)
+    fs.deleteOnExit(path)
+    return f"{parent}/table"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df`` read back from a table in the shared work folder, so that no later step computes them again."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def durable_root(spark: SparkSession, job: str, base_path: str) -> str:
+    """The folder in which a job keeps what later sessions must find: published tables, sinks and stream progress.
+
+    It lies in the folder named by ``spark.starledger.output.dir``, else in the
+    configured ``spark.checkpoint.dir`` itself (Spark's own checkpoint folder
+    below it changes with every application).  The name depends on the job and
+    its input only, so the next session on the same input goes on from there.
+    """
+    root = spark.conf.get("spark.starledger.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = work_root(spark).rstrip("/").rpartition("/")[0]
+    tag = hashlib.sha1(base_path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{root.rstrip('/')}/{job}-{tag}"
 
 
 _shipped: set[str] = set()
