@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from starledger.session import ship_package
 
 PIECE_BYTES = 1 << 20
 WHITE = bytes([0x20, *range(0x09, 0x0E)])
@@ -107,3 +111,24 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = total * JOIN + words[k:k + count]
     return mix(total)
+
+
+def append_columns(df: DataFrame, text_col: str, fields: dict[str, str],
+                   compute: Callable[[pa.Array], list[pa.Array]], keep: list[str] | None = None) -> DataFrame:
+    """``df`` (or its columns in ``keep``) with new columns that ``compute`` makes from whole Arrow batches of texts.
+
+    ``fields`` maps each new name to its Spark type.  A new column takes the
+    place of an old one of the same name.
+    """
+    ship_package(df.sparkSession)
+    kept = [c for c in (df.columns if keep is None else keep) if c not in fields]
+    new = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in fields.items()))
+    schema = StructType([f for f in df.schema.fields if f.name in kept] + new.fields)
+    source = df.select(*[df[c] for c in kept], df[text_col].alias("_text"))
+
+    def run(batches):
+        for batch in batches:
+            made = compute(batch.column(len(kept)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names=schema.names)
+
+    return source.mapInArrow(run, schema)
