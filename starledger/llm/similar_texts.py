@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.components import components
@@ -94,6 +94,16 @@ def _signatures(frequent: Broadcast, size: int, similarity: int):
     return compute
 
 
+def shared_least(n: Column, m: Column, similarity: int) -> Column:
+    """How many of their first shingles two sets of these sizes share at least if they are similar enough; NULL if they can't be.
+
+    Sets with ``k`` shingles in common share ``j`` of the first ``size - k + j``.
+    """
+    common = F.ceil((n + m) * similarity / (100 + similarity))
+    larger, smaller = F.greatest(n, m), F.least(n, m)
+    return F.when(smaller * 100 >= larger * similarity, common - F.ceil(larger * similarity / 100) + 1)
+
+
 def same_first(a: np.ndarray, b: np.ndarray, order: np.uint64, similarity: int) -> bool:
     """Whether two sets share one of their first shingles under another order of all shingles."""
     x, y = np.sort(mix(a ^ order)), np.sort(mix(b ^ order))
@@ -140,8 +150,11 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY, size: int = SHIN
     firsts = firsts.repartition("shingle")
     shared = firsts.groupBy("shingle").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader != last")
     shared = stored(firsts.join(shared.select("shingle", "leader"), "shingle").distinct(), "shared-shingles")
-    led = stored(shared.where("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct(),
-                 "led-pairs")
+    sizes = shared.select(F.col("key").alias("b"), F.col("n").alias("m")).distinct()
+    # A leader stands for part of the shared shingles only; what this leaves out is compared later.
+    led = stored(shared.where("key != leader").groupBy(F.col("key").alias("a"), F.col("leader").alias("b")).agg(
+        F.count("*").alias("shared"), F.first("n").alias("n")).join(sizes, "b")
+        .where(F.col("shared") * 4 >= shared_least(F.col("n"), F.col("m"), similarity)).select("a", "b"), "led-pairs")
 
     able = shared.select("key").distinct()
     chosen = signed.join(able, "key").groupBy("key").agg(F.min(F.struct("id", "own")).alias("of"))
@@ -161,10 +174,11 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY, size: int = SHIN
                     "grouped-shingles")
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("shingle")
     placed = placed.join(mixed, "shingle")
-    fits = lambda x, y: F.col(f"{x}.n") * 100 >= F.col(f"{y}.n") * similarity
+    least = shared_least(F.col("x.n"), F.col("y.n"), similarity)
     rest = (placed.alias("x").join(placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.key") > F.col("y.key"))
-                                   & (F.col("x.group") != F.col("y.group")) & fits("x", "y") & fits("y", "x"))
-            .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().join(led, ["a", "b"], "left_anti"))
+                                   & (F.col("x.group") != F.col("y.group")) & least.isNotNull())
+            .groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b"), least.alias("least")).agg(F.count("*").alias("shared"))
+            .where("shared >= least").select("a", "b").join(led, ["a", "b"], "left_anti"))
     more = stored(verified(rest, sets, similarity), "more-links")
     groups = components(links.unionByName(more)).withColumnRenamed("node", "key")
     keyed = signed.select("id", "n", "key").join(groups, "key", "left").withColumn("group", F.coalesce("component", "key"))
