@@ -14,8 +14,11 @@ at once; else they are split into smaller groups, down to single strings.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +26,8 @@ from starledger.llm.textbatch import JOIN, PIECE_BYTES, append_columns, mix, tex
 from starledger.session import ship_package, stored
 
 LENGTH = 400
-#: Strings of neighbouring starts that stay together in the second step.
-GROUP = 32
+#: Most strings of neighbouring starts that stay together in each later step.
+GROUPS = (32, 8, 1)
 PLACE_BITS = 22
 ANCHOR = "array<struct<name:bigint,whole:bigint,first:int,last:int,anchor:int>>"
 FIELDS = ("name", "whole", "first", "last", "anchor")
@@ -170,24 +173,33 @@ def _smaller_groups(length: int, width: int):
     return run
 
 
+def covered(row: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Row, start and end of the maximal byte spans that strings from ``first`` to ``last`` cover."""
+    order = np.lexsort((first, row))
+    row, first, end = row[order], first[order].astype(np.int64), last[order].astype(np.int64) + length
+    reach = np.maximum.accumulate(end + (row << 40)) if len(row) else end
+    new = np.flatnonzero(np.concatenate([[True], first[1:] + (row[1:] << 40) > reach[:-1]])) if len(row) else row
+    stop = reach[np.append(new[1:], len(row)) - 1] if len(row) else reach
+    return row[new], first[new], stop - (row[new] << 40)
+
+
 def _remove(length: int):
     def compute(rows: pa.Array) -> list[pa.Array]:
-        kept, removed, spans = [], [], []
-        for text, runs in zip(rows.field("text"), rows.field("runs")):
-            raw, at, out, gone = text.as_buffer(), 0, [], []
-            for first, last in sorted((r["first"], r["last"]) for r in runs.as_py() or ()):
-                if gone and first <= gone[-1][1]:
-                    gone[-1][1] = max(gone[-1][1], last + length)
-                else:
-                    gone.append([first, last + length])
-            for start, end in gone:
-                out.append(raw[at:start])
-                at = end
-            kept.append(b"".join([*out, raw[at:]]))
-            removed.append(sum(e - s for s, e in gone))
-            spans.append([{"start": s, "end": e} for s, e in gone])
-        return [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
-                pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]
+        runs = pc.fill_null(rows.field("runs"), [])
+        flat = runs.flatten()
+        row = np.repeat(np.arange(len(runs)), pc.list_value_length(runs).to_numpy(zero_copy_only=False))
+        row, start, end = covered(row, *(flat.field(k).to_numpy() for k in range(2)), length)
+        place = np.searchsorted(row, np.arange(len(runs) + 1))
+        kept = []
+        for text, a, b in zip(rows.field("text"), place[:-1].tolist(), place[1:].tolist()):
+            if a == b:
+                kept.append(text.as_py())
+                continue
+            raw, edges = text.as_buffer().to_pybytes(), [0, *np.stack([start[a:b], end[a:b]], 1).ravel().tolist(), None]
+            kept.append(b"".join(raw[x:y] for x, y in zip(edges[::2], edges[1::2])))
+        spans = pa.StructArray.from_arrays([pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["start", "end"])
+        removed = np.bincount(row, end - start, len(runs)).astype(np.int64)
+        return [pa.array(kept, pa.binary()), pa.array(removed), pa.ListArray.from_arrays(place.astype(np.int32), spans)]
     return compute
 
 
@@ -213,14 +225,16 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, text_col: str = "
     contexts = stored(texts.join(around, "own").select("own", F.col("text").cast("binary"), "groups").mapInArrow(
         _cut_out(length), "own bigint, first int, last int, anchor int, bytes binary"), "string-contexts")
     form = "own bigint, context int, name bigint, whole bigint, first int, last int"
-    some, open_parts = settle(contexts.mapInArrow(_smaller_groups(length, GROUP), form), "string-groups")
-    wanted = open_parts.select("own", "context", "first", "last").distinct().groupBy("own", F.col("context").alias("first")).agg(
-        F.collect_list(F.struct(F.col("first").alias("first"), "last")).alias("wanted"))
-    single, _ = settle(contexts.join(wanted, ["own", "first"]).select(*contexts.columns, "wanted").mapInArrow(
-        _smaller_groups(length, 1), form), "strings")
-
-    runs = repeated.select("own", "first", "last").unionByName(some.select("own", "first", "last")).unionByName(
-        single.select("own", "first", "last")).distinct().groupBy("own").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    settled, source = [repeated.select("own", "first", "last")], contexts
+    for width in GROUPS:
+        done, left = settle(source.mapInArrow(_smaller_groups(length, width), form), f"string-groups-{width}")
+        settled.append(done.select("own", "first", "last"))
+        wanted = left.select("own", "context", "first", "last").distinct().groupBy(
+            "own", F.col("context").alias("first")).agg(F.collect_list(F.struct(F.col("first").alias("first"), "last")).alias("wanted"))
+        source = contexts.join(wanted, ["own", "first"]).select(*contexts.columns, "wanted")
+
+    runs = reduce(DataFrame.unionByName, settled).distinct().groupBy("own").agg(
+        F.collect_list(F.struct("first", "last")).alias("runs"))
     joined = docs.withColumn("_own", F.xxhash64(text)).join(runs.withColumnRenamed("own", "_of"), F.col("_own") == F.col("_of"), "left")
     source = joined.select(*docs.columns, F.struct(text.cast("binary").alias("text"), "runs").alias("_cut"))
     return append_columns(source, "_cut", {"kept": "binary", "n_removed": "bigint",
