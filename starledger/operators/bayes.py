@@ -99,17 +99,18 @@ def belief_trajectory(events: DataFrame, entity: str, order, id_col: str, negati
     """
     llr_neg = math.log(p_neg_given_h / p_neg_given_not)
     llr_pos = math.log((1 - p_neg_given_h) / (1 - p_neg_given_not))
-    logit0 = math.log(prior / (1 - prior))
+    certain = prior in (0, 1)  # no event changes such a belief
+    logit0 = 0.0 if certain else math.log(prior / (1 - prior))
     cols = [entity] + [c for c in dict.fromkeys(list(order) + [id_col]) if c != entity]
     steps = events.where(step_filter).select(
         *cols, F.when(negative, F.lit(llr_neg)).otherwise(F.lit(llr_pos)).alias("_llr"),
     )
     ranked = rank_rows(steps, [entity], order, sums=["_llr"], label="belief")
-    belief = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(logit0) + F.col("cum__llr"))))
+    belief = F.lit(float(prior)) if certain else F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(logit0) + F.col("cum__llr"))))
     later = ranked.rows.select(entity, F.col("rank").cast("int").alias("step"), id_col, belief.alias("belief"))
     id_type = events.schema[id_col].dataType.simpleString()
     starts = events.select(entity).distinct().select(
-        entity, F.lit(0).alias("step"), F.lit(None).cast(id_type).alias(id_col), F.lit(prior).alias("belief"))
+        entity, F.lit(0).alias("step"), F.lit(None).cast(id_type).alias(id_col), F.lit(float(prior)).alias("belief"))
     return starts.unionByName(later)
 
 

@@ -153,8 +153,9 @@ def bin_count_matrix(df: DataFrame, batch: str, x: str, bins: int, lo: float = 0
 def count_frequencies(counts: DataFrame, k: str) -> DataFrame:
     """Relative frequency of every integer from min(k) to max(k), gaps as 0."""
     freq = counts.groupBy(k).agg(F.count(F.lit(1)).alias("clients"))
-    span = counts.agg(F.min(k).alias("_lo"), F.max(k).alias("_hi"), F.count(F.lit(1)).alias("_total"))
-    spine = span.select(F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias(k), "_total")
+    low, high, total = counts.agg(F.min(k), F.max(k), F.count(F.lit(1))).first()
+    bounds = (0, 0) if low is None else (int(low), int(high) + 1)
+    spine = counts.sparkSession.range(*bounds).select(F.col("id").alias(k), F.lit(total).alias("_total"))
     return spine.join(freq, k, "left").select(
         F.col(k).cast("long").alias("k"), F.coalesce("clients", F.lit(0)).cast("long").alias("clients"),
         (F.coalesce("clients", F.lit(0)) / F.col("_total")).alias("frequency"),

@@ -86,13 +86,12 @@ def pareto_tail(ranked: Ranked, x: str, q: float = 0.8) -> DataFrame:
     by = ranked.by
     thr = interpolated_percentiles(ranked, x, {"threshold": q}).join(ranked.sizes.select(*by, "n"), by)
     tail = ranked.rows.join(group_table(thr, bound=ranked.sizes), by).where(F.col(x) > F.col("threshold"))
-    x_m = tail.groupBy(*by).agg(F.min(x).alias("x_m"))
-    fit = tail.join(x_m, by).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("m"), F.sum(F.ln(F.col(x) / F.col("x_m"))).alias("_logs"), F.first("x_m").alias("x_m"))
+    fit = tail.groupBy(*by).agg(F.count(F.lit(1)).alias("m"), F.min(x).alias("x_m"), F.max(x).alias("_top"),
+                                F.sum(F.ln(F.col(x))).alias("_logs"))
     out = thr.join(fit, by, "left")
     return out.select(
         *by, "threshold", F.coalesce("m", F.lit(0)).cast("long").alias("m"), "x_m",
-        F.when(F.col("_logs") > 0, F.col("m") / F.col("_logs")).alias("alpha"),
+        F.when(F.col("_top") > F.col("x_m"), F.col("m") / (F.col("_logs") - F.col("m") * F.ln("x_m"))).alias("alpha"),
         (F.coalesce("m", F.lit(0)) / F.col("n")).alias("tail_fraction"))
 
 

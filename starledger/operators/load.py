@@ -175,10 +175,10 @@ def weighted_assign(df: DataFrame, key: str, choices: dict[str, float], seed) ->
 
 def sample_by_rate(df: DataFrame, key: str, stratum: Column, rates: dict[str, float], seed) -> DataFrame:
     """Keep each distinct key with its stratum's rate (u < rate); strata without a rate keep nothing."""
-    keyed = df.select(key, stratum.alias("stratum")).dropDuplicates([key])
+    keyed = df.select(key, stratum.alias("stratum"))
     rate = None
     for name, r in rates.items():
         cond = F.col("stratum") == name
         rate = F.when(cond, F.lit(r)) if rate is None else rate.when(cond, F.lit(r))
     u = hashed_uniform(F.col(key), seed)
-    return keyed.select(key, "stratum", u.alias("u")).where(F.col("u") < rate.otherwise(F.lit(0.0)))
+    return keyed.select(key, "stratum", u.alias("u")).where(F.col("u") < rate.otherwise(F.lit(0.0))).dropDuplicates([key])

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,7 +130,28 @@ def _scan_partition(by: list[str], sums: list[str], is_int: list[bool], flags: l
             carry_rank = int(lrank[-1])
             yield pdf
 
-    return scan
+    wanted = list(dict.fromkeys([*by, *sums, *flags]))
+    kinds = {LRANK: pa.int64()}
+    kinds |= {f"_lcum_{c}": pa.int64() if whole else pa.float64() for c, whole in zip(sums, is_int)}
+    kinds |= {f"_llast_{c}": pa.int64() for c in flags}
+
+    def attach(batches):
+        """Add the new columns to each batch; the others never pass through pandas, which would round large integers."""
+        current = []
+
+        def frames():
+            for batch in batches:
+                if batch.num_rows:
+                    current[:] = [batch]
+                    frame = pa.Table.from_batches([batch]).select(wanted).to_pandas()
+                    yield frame if wanted else pd.DataFrame(index=range(batch.num_rows))
+
+        for frame in scan(frames()):
+            batch = current[0]
+            new = [pa.array(frame[c].to_numpy()).cast(kind) for c, kind in kinds.items()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *kinds])
+
+    return attach
 
 
 def rank_rows(df: DataFrame, by, order, sums=(), rank_col: str = "rank",
@@ -164,7 +186,7 @@ def rank_rows(df: DataFrame, by, order, sums=(), rank_col: str = "rank",
         (df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys))
         .sortWithinPartitions(*keys)
         .withColumn(PART, F.spark_partition_id())
-        .mapInPandas(_scan_partition(by, sums, is_int, flags), T.StructType(fields))
+        .mapInArrow(_scan_partition(by, sums, is_int, flags), T.StructType(fields))
     )
     path = new_work_dir(spark, label)
     scanned.write.parquet(path)

@@ -14,7 +14,7 @@ from starledger.operators.ordered import competition_rank
 from starledger.plans.assets import holdings
 from starledger.plans.common import tables
 from starledger.plans.conversion import adviser_counts
-from starledger.plans.ledger import clean_ledger
+from starledger.plans.ledger import LEDGER_COLUMNS, clean_ledger
 
 
 def client_book_summary(spark: SparkSession, base_path: str) -> DataFrame:
@@ -30,7 +30,7 @@ def client_book_summary(spark: SparkSession, base_path: str) -> DataFrame:
         F.max(F.struct("valuation_date", "assets_eur")).alias("_l")).select(
         "client_sk", F.col("_l.assets_eur").alias("latest_assets_eur"))
     owner = t.contracts.select("contract_sk", "client_sk").distinct()
-    returned = clean_ledger(t.premium_payments).where(
+    returned = clean_ledger(t.premium_payments, LEDGER_COLUMNS[:-1]).where(
         (F.col("kind") == "premium") & (F.col("outcome") == "returned")).groupBy("contract_sk").agg(
         F.count(F.lit(1)).alias("_r"))
     returned_per_client = returned.join(owner, "contract_sk").groupBy("client_sk").agg(

@@ -15,7 +15,8 @@ from starledger.operators import inequality as ineq
 from starledger.operators.ordered import rank_rows
 from starledger.operators.sequences import error_scaling, running_median
 from starledger.plans.common import tables
-from starledger.session import new_work_dir
+from starledger.session import durable_root
+from starledger.sources.versioned import publish
 
 CAT = ["product_category"]
 
@@ -48,9 +49,12 @@ def contract_value_ecdf(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def contract_value_tail_trim(spark: SparkSession, base_path: str) -> DataFrame:
-    """Report of the 99th-percentile trim; the kept rows are written as a trimmed table."""
+    """Report of the 99th-percentile trim; the kept rows are published as the table ``contract_value_trimmed``.
+
+    ``versioned.read_current`` finds it under ``durable_root(spark, "contract_value_trimmed", base_path)``.
+    """
     report, kept = dist.trim_tails(category_values(spark, base_path), CAT, "contract_value", 0.99)
-    kept.write.mode("overwrite").parquet(new_work_dir(spark, "contract_value_trimmed"))
+    publish(spark, durable_root(spark, "contract_value_trimmed", base_path), {"contract_value_trimmed": kept})
     return report
 
 

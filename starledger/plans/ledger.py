@@ -15,6 +15,7 @@ from starledger.operators import distributions as dist
 from starledger.operators import sequences
 from starledger.operators.ordered import group_table
 from starledger.plans.common import tables
+from starledger.session import stored
 
 KINDS = ("premium", "withdrawal", "fee", "refund")
 LEDGER_COLUMNS = ["payment_id", "contract_sk", "kind", "amount", "outcome", "due_date", "booked_at", "received_at",
@@ -30,17 +31,18 @@ def well_formed(payments: DataFrame):
     return F.col("outcome").isNotNull() & F.col("kind").isin(*KINDS)
 
 
-def clean_ledger(payments: DataFrame) -> DataFrame:
-    """One row per payment_id among well-formed rows: the copy received first."""
-    others = [c for c in LEDGER_COLUMNS if c not in ("payment_id", "received_at")]
+def clean_ledger(payments: DataFrame, columns: list[str] = LEDGER_COLUMNS) -> DataFrame:
+    """One row per payment_id among well-formed rows: the copy received first, with the wanted columns."""
+    others = [c for c in columns if c not in ("payment_id", "received_at")]
     first = F.min(F.struct("received_at", *others)).alias("_r")
     return (payments.where(well_formed(payments)).groupBy("payment_id").agg(first)
             .select("payment_id", *[F.col(f"_r.{c}").alias(c) for c in others + ["received_at"]])
-            .select(*LEDGER_COLUMNS))
+            .select(*columns))
 
 
 def _ledger(spark: SparkSession, base_path: str) -> DataFrame:
-    return clean_ledger(tables(spark, base_path).premium_payments)
+    """The clean ledger without its free text, which no measure reads."""
+    return clean_ledger(tables(spark, base_path).premium_payments, LEDGER_COLUMNS[:-1])
 
 
 def returned_debit_streaks(spark: SparkSession, base_path: str) -> DataFrame:
@@ -114,7 +116,7 @@ def _delays(spark: SparkSession, base_path: str) -> DataFrame:
     """Arrival delay in hours (exact to the microsecond) of every distinct payment row."""
     p = tables(spark, base_path).premium_payments.distinct()
     micros = F.expr("timestampdiff(MICROSECOND, booked_at, received_at)")
-    return p.select((micros.cast("double") / 3.6e9).alias("delay"))
+    return stored(p.select((micros.cast("double") / 3.6e9).alias("delay")), "payment-delays")
 
 
 def payment_delay_model_fit(spark: SparkSession, base_path: str, bins: int = 48) -> DataFrame:

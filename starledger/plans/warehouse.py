@@ -15,7 +15,7 @@ from starledger.functions.cleaning import canon_status, trim_space
 from starledger.operators import load, reports
 from starledger.plans.common import tables
 from starledger.plans.warehouse_spec import SOURCES
-from starledger.session import work_root
+from starledger.session import durable_root
 from starledger.sources import versioned
 from starledger.sources.csv import read_csv, write_csv
 from starledger.sources.tables import RAW_SCHEMAS, table_path
@@ -23,14 +23,10 @@ from starledger.sources.tables import RAW_SCHEMAS, table_path
 REPORTS_AS_OF = "2026-12-31"
 
 
-def default_root(spark: SparkSession, name: str) -> str:
-    return f"{work_root(spark).rstrip('/')}/{name}"
-
-
 def stored_status(c) -> F.Column:
     """Status trimmed, first letter upper-case and the rest lower-case."""
     s = trim_space(c)
-    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substr(s, F.lit(2))))
 
 
 def conform(raw: DataFrame, published: str) -> DataFrame:
@@ -78,7 +74,7 @@ def refresh_warehouse(spark: SparkSession, base_path: str, root: str | None = No
     quarantined rows are written with their broken rule, and only then does
     the new version become current.
     """
-    root = root or default_root(spark, "warehouse")
+    root = root or durable_root(spark, "warehouse", base_path)
     missing = [raw for raw, _ in SOURCES.values() if not versioned.exists(spark, table_path(base_path, raw))]
     if missing:
         raise FileNotFoundError(f"missing warehouse inputs: {', '.join(missing)}")
@@ -137,7 +133,7 @@ def _source_counts(spark: SparkSession, base_path: str) -> DataFrame:
 
 def warehouse_full_refresh(spark: SparkSession, base_path: str, root: str | None = None) -> DataFrame:
     """Rebuild the star and report rows read, published and held back per table."""
-    root = root or default_root(spark, "warehouse")
+    root = root or durable_root(spark, "warehouse", base_path)
     refresh_warehouse(spark, base_path, root)
     counts = _source_counts(spark, base_path).join(_published_counts(spark, root), "table_name")
     return counts.select("table_name", "source_rows", "loaded_rows",
@@ -146,7 +142,7 @@ def warehouse_full_refresh(spark: SparkSession, base_path: str, root: str | None
 
 def load_reconciliation(spark: SparkSession, base_path: str, root: str | None = None) -> DataFrame:
     """Input row counts beside the counts read back from the published star."""
-    root = root or default_root(spark, "warehouse")
+    root = root or durable_root(spark, "warehouse", base_path)
     refresh_warehouse(spark, base_path, root)
     t = tables(spark, base_path)
     sources = {name: getattr(t, raw) for name, (raw, _) in SOURCES.items()}
@@ -174,8 +170,8 @@ def star_reports(fact: DataFrame, adviser: DataFrame, product: DataFrame, client
 def warehouse_report_refresh(spark: SparkSession, base_path: str, root: str | None = None,
                              reports_root: str | None = None) -> DataFrame:
     """Run the ten reports over the freshly published star and publish them as one set."""
-    root = root or default_root(spark, "warehouse")
-    reports_root = reports_root or default_root(spark, "warehouse_reports")
+    root = root or durable_root(spark, "warehouse", base_path)
+    reports_root = reports_root or durable_root(spark, "warehouse_reports", base_path)
     refresh_warehouse(spark, base_path, root)
     r = lambda n: versioned.read_current(spark, root, n)
     outputs = star_reports(r("fact_contracts"), r("dim_adviser"), r("dim_product"), r("dim_client"), r("dim_date"))
@@ -194,7 +190,7 @@ EXPORT_TABLES = ["adviser_roster", "product_catalog", "client_profiles", "contra
 
 def star_csv_export(spark: SparkSession, base_path: str, root: str | None = None) -> DataFrame:
     """Export the four warehouse inputs as headed CSV and check a declared-schema read gives them back."""
-    root = root or default_root(spark, "csv_export")
+    root = root or durable_root(spark, "csv_export", base_path)
     t = tables(spark, base_path)
     parts = []
     for name in EXPORT_TABLES:
@@ -235,7 +231,7 @@ def merge_status_updates(contracts: DataFrame, updates: DataFrame):
 
 def contract_status_upsert(spark: SparkSession, base_path: str, root: str | None = None) -> DataFrame:
     """Merge the status feed into the contract table and publish it with the rejected updates."""
-    root = root or default_root(spark, "contract_status")
+    root = root or durable_root(spark, "contract_status", base_path)
     t = tables(spark, base_path)
     merged, rejected = merge_status_updates(t.contracts, t.contract_updates)
     writer = versioned.VersionWriter(spark, root)

@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 from starledger.functions.calendar import is_calendar_key
 from starledger.functions.cleaning import canon_status, money
 from starledger.plans.common import tables
+from starledger.session import durable_root
 from starledger.sources.tables import RAW_SCHEMAS
-from starledger.streaming.runner import BatchLog, run_available, stream_root, stream_source
+from starledger.streaming.runner import BatchLog, run_available, stream_source
 
 FACT_OUT = T.StructType([
     T.StructField("contract_sk", T.LongType()), T.StructField("contract_id", T.StringType()),
@@ -63,7 +64,7 @@ def accepted_rows(flagged: DataFrame) -> DataFrame:
 def contract_ingest_stream(spark: SparkSession, base_path: str, root: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct accepted contract rows after streaming in everything available."""
-    root = root or stream_root(spark, "contract_ingest_stream", base_path)
+    root = root or durable_root(spark, "contract_ingest_stream", base_path)
     log = BatchLog(spark, root)
     t = tables(spark, base_path)
 

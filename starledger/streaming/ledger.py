@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starledger.plans.ledger import KINDS, LEDGER_COLUMNS, clean_ledger, well_formed
+from starledger.session import durable_root
 from starledger.sources.tables import RAW_SCHEMAS
-from starledger.streaming.runner import BatchLog, run_available, stream_root, stream_source
+from starledger.streaming.runner import BatchLog, run_available, stream_source
 
 LEDGER_SCHEMA = RAW_SCHEMAS["premium_payments"]
 QUARANTINE_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("reason", T.StringType())])
@@ -27,7 +28,7 @@ def _reason() -> F.Column:
 
 def ingest_ledger(spark: SparkSession, base_path: str, root: str | None = None,
                   max_files_per_trigger: int | None = None) -> BatchLog:
-    root = root or stream_root(spark, "payment_ledger", base_path)
+    root = root or durable_root(spark, "payment_ledger", base_path)
     log = BatchLog(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -72,7 +73,7 @@ def payment_collections_stream(spark: SparkSession, base_path: str, root: str |
     an emitted day that arrive afterwards go to ``late_after_emit``.  The
     returned table is the final result over the whole feed.
     """
-    root = root or stream_root(spark, "payment_collections", base_path)
+    root = root or durable_root(spark, "payment_collections", base_path)
     log = BatchLog(spark, root)
     day_schema = T.StructType([T.StructField("booking_date", T.DateType()),
                                T.StructField("on_time_paid_count", T.LongType()),

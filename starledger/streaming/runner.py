@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starledger.session import work_root
 from starledger.sources.tables import RAW_SCHEMAS, table_path
 from starledger.sources.versioned import exists, is_dir
 
 
-def stream_root(spark: SparkSession, job: str, base_path: str) -> str:
-    """A stable folder per (job, input), so a restart on the same input resumes its checkpoint."""
-    tag = hashlib.sha1(base_path.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark).rstrip('/')}/{job}-{tag}"
-
-
 def stream_source(spark: SparkSession, base_path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over one raw table: a folder of Parquet files, or a single file."""
     path = table_path(base_path, name)

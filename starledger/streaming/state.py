@@ -20,8 +20,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from starledger.functions.cleaning import canon_status, outcome_is
 from starledger.plans.common import tables
 from starledger.plans.conversion import BELIEF_PRIOR, P_DECLINED_BUYER, P_DECLINED_OTHER
-from starledger.session import ship_package
-from starledger.streaming.runner import BatchLog, run_available, stream_root, stream_source
+from starledger.session import durable_root, ship_package
+from starledger.streaming.runner import BatchLog, run_available, stream_source
 
 
 def _ids(text) -> set[int]:
@@ -68,7 +68,7 @@ def contract_status_stream(spark: SparkSession, base_path: str, root: str | None
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Current status per contract as the change feed streams in; unknown contracts go to ``rejected``."""
     ship_package(spark)
-    root = root or stream_root(spark, "contract_status_stream", base_path)
+    root = root or durable_root(spark, "contract_status_stream", base_path)
     log = BatchLog(spark, root)
     contracts = tables(spark, base_path).contracts
     known = contracts.select("contract_sk").distinct()
@@ -141,7 +141,7 @@ def prospect_belief_stream(spark: SparkSession, base_path: str, root: str | None
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Each client's current buyer belief, maintained as consultations stream in."""
     ship_package(spark)
-    root = root or stream_root(spark, "prospect_belief_stream", base_path)
+    root = root or durable_root(spark, "prospect_belief_stream", base_path)
     log = BatchLog(spark, root)
     feed = stream_source(spark, base_path, "consultations", max_files_per_trigger)
     rows = feed.where(F.col("client_sk").isNotNull()).select(

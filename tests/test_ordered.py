@@ -3,7 +3,9 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starledger.operators.bayes import belief_trajectory
 from starledger.operators.ordered import competition_rank, group_table, percentiles, rank_rows
+from starledger.session import durable_root
 
 
 def _skewed_rows(n=3000, seed=3):
@@ -132,3 +134,23 @@ def test_group_table_gives_the_same_join_on_both_sides_of_the_bound(spark):
     for kwargs in ({}, {"max_rows": 0}, {"bound": 4}, {"bound": 4, "max_rows": 2}):
         joined = rows.join(group_table(per_group, **kwargs), "g")
         assert sorted((r["id"], r["top"]) for r in joined.collect()) == want, kwargs
+
+
+def test_large_integers_beside_nulls_stay_exact(spark):
+    rows = spark.createDataFrame([("a", 1, 9007199254740993), ("a", 2, None)], "g string, k int, carried bigint")
+    ranked = rank_rows(rows, ["g"], ["k"]).rows.orderBy("rank").collect()
+    assert [r.carried for r in ranked] == [9007199254740993, None]
+
+
+def test_belief_that_starts_certain_stays_so(spark):
+    events = spark.createDataFrame([("x", 1, True), ("x", 2, False)], "e string, i int, negative boolean")
+    for prior in (0, 1):
+        steps = belief_trajectory(events, "e", ["i"], "i", F.col("negative"), prior, 0.5, 0.1, F.lit(True)).collect()
+        assert [r.belief for r in steps] == [prior] * 3
+
+
+def test_durable_folder_depends_on_job_and_input_only(spark):
+    assert durable_root(spark, "job", "/data/a") == durable_root(spark, "job", "/data/a/")
+    assert durable_root(spark, "job", "/data/a") != durable_root(spark, "job", "/data/b")
+    # Spark's own checkpoint folder changes with every application, so nothing durable may lie in it.
+    assert not durable_root(spark, "job", "/data/a").startswith(spark.sparkContext.getCheckpointDir())
