@@ -146,7 +146,7 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY, size: int = SHIN
                                    _signatures(frequent, size, similarity), ["id", "own"]), "shingle-signatures")
 
     # Equal sets have equal first shingles, so one row of each set stands for all.
-    firsts = signed.where("n > 0").select("key", F.col("n").cast("int").alias("n"), F.explode("first").alias("shingle"))
+    firsts = signed.where("n > 0").select("key", F.col("n").cast("int").alias("n"), F.posexplode("first").alias("at", "shingle"))
     firsts = firsts.repartition("shingle")
     shared = firsts.groupBy("shingle").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader != last")
     shared = stored(firsts.join(shared.select("shingle", "leader"), "shingle").distinct(), "shared-shingles")
@@ -170,13 +170,16 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY, size: int = SHIN
 
     # What the leaders left apart is compared across their groups.
     groups = components(links).withColumnRenamed("node", "key")
-    placed = stored(shared.join(groups, "key", "left").select("shingle", "key", "n", F.coalesce("component", "key").alias("group")),
+    placed = stored(shared.join(groups, "key", "left").select("shingle", "key", "n", "at", F.coalesce("component", "key").alias("group")),
                     "grouped-shingles")
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("shingle")
     placed = placed.join(mixed, "shingle")
-    least = shared_least(F.col("x.n"), F.col("y.n"), similarity)
+    # Half of what they share at least lies so much nearer to the start that sets with many shingles of their own drop out.
+    least = F.ceil(shared_least(F.col("x.n"), F.col("y.n"), similarity) / 2)
+    common = F.ceil((F.col("x.n") + F.col("y.n")) * similarity / (100 + similarity))
+    early = lambda side: F.col(f"{side}.at") < F.col(f"{side}.n") - common + least
     rest = (placed.alias("x").join(placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.key") > F.col("y.key"))
-                                   & (F.col("x.group") != F.col("y.group")) & least.isNotNull())
+                                   & (F.col("x.group") != F.col("y.group")) & early("x") & early("y"))
             .groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b"), least.alias("least")).agg(F.count("*").alias("shared"))
             .where("shared >= least").select("a", "b").join(led, ["a", "b"], "left_anti"))
     more = stored(verified(rest, sets, similarity), "more-links")
