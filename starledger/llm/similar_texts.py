@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.components import components
@@ -173,13 +173,17 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY, size: int = SHIN
     placed = stored(shared.join(groups, "key", "left").select("shingle", "key", "n", "at", F.coalesce("component", "key").alias("group")),
                     "grouped-shingles")
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("shingle")
-    placed = placed.join(mixed, "shingle")
+    # A set shares at most what is left without those first shingles that no other group has.
+    alone = (F.col("n") - F.ceil(F.col("n") * similarity / 100) + 1) - F.count("*").over(Window.partitionBy("key"))
+    placed = placed.join(mixed, "shingle").withColumn("most", F.col("n") - alone).where(
+        F.col("most") * 100 >= F.col("n") * similarity)
     # Half of what they share at least lies so much nearer to the start that sets with many shingles of their own drop out.
     least = F.ceil(shared_least(F.col("x.n"), F.col("y.n"), similarity) / 2)
     common = F.ceil((F.col("x.n") + F.col("y.n")) * similarity / (100 + similarity))
     early = lambda side: F.col(f"{side}.at") < F.col(f"{side}.n") - common + least
     rest = (placed.alias("x").join(placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.key") > F.col("y.key"))
-                                   & (F.col("x.group") != F.col("y.group")) & early("x") & early("y"))
+                                   & (F.col("x.group") != F.col("y.group")) & (F.least("x.most", "y.most") >= common)
+                                   & early("x") & early("y"))
             .groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b"), least.alias("least")).agg(F.count("*").alias("shared"))
             .where("shared >= least").select("a", "b").join(led, ["a", "b"], "left_anti"))
     more = stored(verified(rest, sets, similarity), "more-links")
