@@ -177,15 +177,13 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY, size: int = SHIN
     alone = (F.col("n") - F.ceil(F.col("n") * similarity / 100) + 1) - F.count("*").over(Window.partitionBy("key"))
     placed = placed.join(mixed, "shingle").withColumn("most", F.col("n") - alone).where(
         F.col("most") * 100 >= F.col("n") * similarity)
-    # Half of what they share at least lies so much nearer to the start that sets with many shingles of their own drop out.
-    least = F.ceil(shared_least(F.col("x.n"), F.col("y.n"), similarity) / 2)
     common = F.ceil((F.col("x.n") + F.col("y.n")) * similarity / (100 + similarity))
-    early = lambda side: F.col(f"{side}.at") < F.col(f"{side}.n") - common + least
+    # The first shingle that two similar sets share has all the others behind it.
+    early = lambda side: F.col(f"{side}.at") <= F.col(f"{side}.n") - common
     rest = (placed.alias("x").join(placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.key") > F.col("y.key"))
                                    & (F.col("x.group") != F.col("y.group")) & (F.least("x.most", "y.most") >= common)
                                    & early("x") & early("y"))
-            .groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b"), least.alias("least")).agg(F.count("*").alias("shared"))
-            .where("shared >= least").select("a", "b").join(led, ["a", "b"], "left_anti"))
+            .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().join(led, ["a", "b"], "left_anti"))
     more = stored(verified(rest, sets, similarity), "more-links")
     groups = components(links.unionByName(more)).withColumnRenamed("node", "key")
     keyed = signed.select("id", "n", "key").join(groups, "key", "left").withColumn("group", F.coalesce("component", "key"))
