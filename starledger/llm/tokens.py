@@ -130,16 +130,17 @@ class PrefixCounter:
                     break
         return counts
 
+    def piece_count(self, piece: str) -> int:
+        """The number of tokens of a whole piece, kept for its next occurrence."""
+        count = self.pieces.get(piece)
+        if count is None:
+            if len(self.pieces) >= KEPT_COUNTS:
+                self.pieces.clear()
+            count = self.pieces[piece] = self.prefix_counts(piece.encode("utf-8"))[-1]
+        return count
+
     def _count(self, text: str) -> int:
-        total = 0
-        for piece in PIECE.findall(text):
-            count = self.pieces.get(piece)
-            if count is None:
-                if len(self.pieces) >= KEPT_COUNTS:
-                    self.pieces.clear()
-                count = self.pieces[piece] = self.prefix_counts(piece.encode("utf-8"))[-1]
-            total += count
-        return total
+        return sum(map(self.piece_count, PIECE.findall(text)))
 
     def count(self, text: str) -> int:
         """Tokens of a whole text; each special token written out in it counts as one."""
@@ -166,15 +167,22 @@ class PrefixCounter:
         used = at = 0
         parts = regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text) if self.special else [text]
         for part in parts:
-            for piece in [part] if part in self.special else PIECE.findall(part):
-                counts = [0] * len(piece.encode()) + [1] if part in self.special else self.prefix_counts(piece.encode())
-                if used + counts[-1] > limit:
-                    size, fits = 0, 0
+            if part in self.special:
+                if used == limit:
+                    return at
+                used, at = used + 1, at + len(part)
+                continue
+            for found in PIECE.finditer(part):
+                piece = found.group()
+                count = self.piece_count(piece)
+                if used + count > limit:
+                    counts = self.prefix_counts(piece.encode("utf-8"))
+                    size = fits = 0
                     for k, letter in enumerate(piece, 1):
-                        size += len(letter.encode())
-                        fits = k if used + counts[size] <= limit and part not in self.special else fits
+                        size += len(letter.encode("utf-8"))
+                        fits = k if used + counts[size] <= limit else fits
                     return at + fits
-                used, at = used + counts[-1], at + len(piece)
+                used, at = used + count, at + len(piece)
         return at
 
 
