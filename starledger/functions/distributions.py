@@ -3,13 +3,16 @@
 Cauchy (Breit-Wigner), exponential and uniform are closed form.  The normal
 CDF uses the Abramowitz and Stegun 7.1.26 approximation of erf (absolute error
 below 1.5e-7).  Beta with integer shapes uses its finite binomial-sum CDF, and
-its quantile is found by bisection inside ``aggregate`` (no Python per row).
+the normal and beta
+quantiles are found by bisection in NumPy, a batch of rows at a time.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -96,23 +99,32 @@ def normal_cdf(x, mean=0.0, std=1.0) -> Column:
 
 
 def _bisect(cdf, u, lo: float, hi: float, iterations: int) -> Column:
-    """The x in [lo, hi] with cdf(x) = u, by bisection inside ``aggregate``."""
-    uc = _c(u)
-    start = F.struct(F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"))
+    """The x in [lo, hi] with cdf(x) = u, by bisection over whole Arrow batches; NULL for a NULL u.
 
-    def step(acc, _i):
-        mid = (acc["lo"] + acc["hi"]) / F.lit(2.0)
-        below = cdf(mid) < uc
-        return F.struct(F.when(below, mid).otherwise(acc["lo"]).alias("lo"),
-                        F.when(below, acc["hi"]).otherwise(mid).alias("hi"))
+    ``cdf`` takes and returns a NumPy array.
+    """
+    @F.pandas_udf("double")
+    def search(values: pd.Series) -> pd.Series:
+        goal = values.to_numpy(dtype="float64")
+        low, high = np.full(len(goal), float(lo)), np.full(len(goal), float(hi))
+        for _ in range(iterations):
+            mid = (low + high) / 2.0
+            below = cdf(mid) < goal
+            low, high = np.where(below, mid, low), np.where(below, high, mid)
+        return pd.Series(np.where(np.isnan(goal), np.nan, (low + high) / 2.0))
 
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, step)
-    return (found["lo"] + found["hi"]) / F.lit(2.0)
+    return search(_c(u).cast("double"))
 
 
 def normal_quantile(u, mean: float = 0.0, std: float = 1.0, iterations: int = 60) -> Column:
     """The x with normal_cdf(x) = u, by bisection on mean +- 12 std (as exact as the erf approximation)."""
-    return _bisect(lambda m: normal_cdf(m, mean, std), u, mean - 12.0 * std, mean + 12.0 * std, iterations)
+    def cdf(x):
+        z = (x - mean) / (std * math.sqrt(2.0))
+        t = 1.0 / (1.0 + _AS_P * np.abs(z))
+        tail = np.polyval([*reversed(_AS_A), 0.0], t) * np.exp(-z * z)
+        return 0.5 * (1.0 + np.sign(z) * (1.0 - tail))
+
+    return _bisect(cdf, u, mean - 12.0 * std, mean + 12.0 * std, iterations)
 
 
 # --- Beta with integer shapes a, b ---
@@ -137,7 +149,12 @@ def beta_pdf(x, a: int = 2, b: int = 5) -> Column:
 
 def beta_quantile(u, a: int = 2, b: int = 5, iterations: int = 45) -> Column:
     """The x in [0, 1] with beta_cdf(x) = u, by bisection (2**-45 < 3e-14)."""
-    return _bisect(lambda m: beta_cdf(m, a, b), u, 0.0, 1.0, iterations)
+    n = a + b - 1
+
+    def cdf(x):
+        return sum(math.comb(n, j) * x**j * (1.0 - x)**(n - j) for j in range(a, n + 1))
+
+    return _bisect(cdf, u, 0.0, 1.0, iterations)
 
 
 # --- Discrete models ---
@@ -162,14 +179,6 @@ def poisson_pmf(k, lam: float) -> Column:
     return F.when(kc >= 0, F.exp(kc * F.lit(math.log(lam)) - F.lit(lam) - ln_factorial(kc))).otherwise(F.lit(0.0))
 
 
-FAMILIES = {
-    "cauchy": (cauchy_pdf, cauchy_cdf, cauchy_quantile),
-    "exponential": (exponential_pdf, exponential_cdf, exponential_quantile),
-    "uniform": (uniform_pdf, uniform_cdf, uniform_quantile),
-    "beta": (beta_pdf, beta_cdf, beta_quantile),
-}
-
-
 # --- Continuous families by name, for fitting and transforming columns ---
 
 # Parameter names per family, with defaults.

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.distributions import with_group_values
 from starledger.operators.ordered import Ranked, group_table, interpolated_percentiles, rank_rows
 
 
@@ -95,6 +96,23 @@ def pareto_tail(ranked: Ranked, x: str, q: float = 0.8) -> DataFrame:
         (F.coalesce("m", F.lit(0)) / F.col("n")).alias("tail_fraction"))
 
 
+def pareto_survival(df: DataFrame, fit: DataFrame, by, x: str) -> DataFrame:
+    """Add the fitted chance of a larger value to every row, from a table that ``pareto_tail`` returned.
+
+    ``survival`` is (x_m / x)^alpha within the tail and 1 below x_m;
+    ``population_survival`` is its share of all values, NULL below x_m.  Both
+    are NULL for a NULL value or a group without a fit.
+    """
+    by = list(by)
+    curve = with_group_values(df, fit.select(*by, *[F.col(c).alias(f"_{c}") for c in ("x_m", "alpha", "tail_fraction")]), by)
+    in_tail = F.pow(F.col("_x_m") / F.col(x), F.col("_alpha"))
+    return curve.select(
+        *df.columns,
+        F.when(F.col("_alpha").isNotNull() & (F.col(x) < F.col("_x_m")), F.lit(1.0))
+        .when(F.col(x) >= F.col("_x_m"), in_tail).alias("survival"),
+        F.when(F.col(x) >= F.col("_x_m"), F.col("_tail_fraction") * in_tail).alias("population_survival"))
+
+
 def inequality_timeline(df: DataFrame, period: str, x: str, periods=None, label: str = "timeline") -> DataFrame:
     """Per period (or only the chosen ``periods``): total, mean, median, mean/median, Gini and top-1% share.
 

@@ -157,6 +157,27 @@ def reconcile_counts(sources: dict[str, DataFrame], targets: dict[str, DataFrame
     return out.select("table_name", "source_rows", "target_rows", diff.alias("difference"), (diff == 0).alias("matches"))
 
 
+def derive_measures(facts: DataFrame, rules: list[tuple[str, float, bool]], category: str, value: str, duration: str,
+                    factor: str | None = None) -> DataFrame:
+    """``facts`` with ``standard_commission`` and ``premium_monthly``, half-up to cents.
+
+    A rule is (category, commission rate, whether a monthly premium is due).
+    The commission is value x rate, times the ``factor`` column where one is
+    named; the premium is value / duration, and NULL for categories paid at
+    once or a duration of 0.  Facts whose category has no rule are left out.
+    """
+    listed = facts.sparkSession.createDataFrame(rules, "_category string, _rate double, _monthly boolean")
+    joined = facts.join(F.broadcast(listed), F.col(category) == F.col("_category"))
+    worth = F.col(value).cast("decimal(18,2)")
+    commission = worth * F.col("_rate").cast("decimal(5,4)")
+    if factor is not None:
+        commission = commission * F.col(factor).cast("decimal(9,6)")
+    months = F.col(duration).cast("decimal(10,0)")
+    premium = F.when(F.col("_monthly") & (months != 0), F.round(F.try_divide(worth, months), 2))
+    return joined.select(*facts.columns, F.round(commission, 2).cast("decimal(18,2)").alias("standard_commission"),
+                         premium.cast("decimal(18,2)").alias("premium_monthly"))
+
+
 def weighted_assign(df: DataFrame, key: str, choices: dict[str, float], seed) -> DataFrame:
     """Each distinct key gets a label in proportion to its weight, from a hashed uniform number."""
     total = float(sum(choices.values()))

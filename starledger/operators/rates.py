@@ -7,11 +7,12 @@ are compared by cross-multiplying integer counts, never as rounded doubles.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starledger.operators.ordered import group_table
 from starledger.session import work_root
 
 
@@ -72,7 +73,6 @@ def rate_decomposition(counts: DataFrame) -> DataFrame:
     )
 
 
-MASK_STRATA = 62
 PAIRS_PER_TASK = 2048
 
 
@@ -81,62 +81,43 @@ def _wide(c: str) -> Column:
     return F.col(c).cast("decimal(20,0)")
 
 
-def simpson_reversals(counts: DataFrame, min_shared: int = 2, salt_buckets: int | None = None) -> DataFrame:
+def simpson_reversals(counts: DataFrame, min_shared: int = 2, salt_buckets: int | None = None, by=(),
+                      pairs: DataFrame | None = None) -> DataFrame:
     """Ordered pairs (x, y): x wins every shared stratum, yet loses on the pooled shared strata.
 
     Entities meet per stratum, with the x side salted over several tasks, so
-    no task pairs a whole stratum with itself; only pairs where x strictly
-    wins the stratum leave the join.  Each entity's strata are a bit mask, so the number of strata
-    a pair shares comes from the two masks and not from pairing every
-    co-present entity.  A pair qualifies when it won as many strata as it
-    shares.  The work is bounded by the aggregate (entities x strata), never
-    by raw rows; with more than ``MASK_STRATA`` strata the shared strata are
-    counted from co-present pairs instead.
+    no task pairs a whole stratum with itself.  The work is quadratic in the
+    entities of a stratum (of the aggregate, never of raw rows).  ``by`` names
+    columns of ``counts`` within whose values alone entities are compared;
+    ``pairs``, a table ``(x, y)``, names the ordered pairs to judge, and no
+    others are formed.  A NULL stratum or group is one of its own.
     """
-    spark = counts.sparkSession
-    # The aggregate is read several times below (sizes, strata, masks, pairs),
-    # so it is stored once in the checkpoint folder.
+    spark, by = counts.sparkSession, list(by)
+    # The aggregate is read several times below, so it is stored once in the checkpoint folder.
     work_root(spark)
-    counts = counts.select("entity", "stratum", "successes", "trials").checkpoint()
-    per_stratum = counts.groupBy("stratum").agg(F.count(F.lit(1)).alias("_n"))
-    n_strata = per_stratum.count()
-    # Few strata: their names (at most MASK_STRATA) and sizes come to the driver to number the bits.
-    strata = per_stratum.collect() if n_strata <= MASK_STRATA else []
-    widest = max((r["_n"] for r in strata), default=0) if strata else \
-        per_stratum.agg(F.max("_n")).first()[0] or 0
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = salt_buckets or max(1, min(parts, -(-widest // PAIRS_PER_TASK)))
-
-    x = counts.select(F.col("entity").alias("x"), "stratum", F.col("successes").alias("sx"),
-                      F.col("trials").alias("tx"), F.pmod(F.hash("entity"), F.lit(buckets)).alias("_salt"))
-    y = counts.select(F.col("entity").alias("y"), F.col("stratum").alias("_ys"), F.col("successes").alias("sy"),
-                      F.col("trials").alias("ty"), F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_ysalt"))
-    # A NULL stratum is a stratum of its own, as in a grouping.
-    same = F.col("stratum").eqNullSafe(F.col("_ys")) & (F.col("_salt") == F.col("_ysalt"))
-    x_wins = _wide("sx") * _wide("ty") > _wide("sy") * _wide("tx")
-    if n_strata <= MASK_STRATA:
-        names = [r["stratum"] for r in strata]
-        bits = spark.createDataFrame([(v, i) for i, v in enumerate(names)],
-                                     T.StructType([T.StructField("_stratum", counts.schema["stratum"].dataType),
-                                                   T.StructField("_bit", T.IntegerType())]))
-        masks = counts.join(F.broadcast(bits), counts["stratum"].eqNullSafe(F.col("_stratum"))).groupBy("entity").agg(
-            F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_mask"))
-        masks = group_table(masks, bound=counts)
-        wins = x.join(y, same & (F.col("x") != F.col("y")) & x_wins).groupBy("x", "y").agg(
-            F.count(F.lit(1)).alias("_wins"),
-            F.sum("sx").alias("_sx"), F.sum("tx").alias("_tx"), F.sum("sy").alias("_sy"), F.sum("ty").alias("_ty"))
-        agg = (wins.join(masks.select(F.col("entity").alias("x"), F.col("_mask").alias("_mx")), "x")
-               .join(masks.select(F.col("entity").alias("y"), F.col("_mask").alias("_my")), "y")
-               .withColumn("n_shared_strata", F.bit_count(F.col("_mx").bitwiseAND(F.col("_my"))).cast("long"))
-               .withColumn("_x_wins_all", F.col("_wins") == F.col("n_shared_strata")))
+    counts = counts.select(*by, "entity", "stratum", "successes", "trials").checkpoint()
+    keys = [*by, "stratum"]
+    x = counts.select(*keys, F.col("entity").alias("x"), F.col("successes").alias("sx"), F.col("trials").alias("tx"))
+    y = counts.select(*[F.col(k).alias(f"_y_{k}") for k in keys], F.col("entity").alias("y"),
+                      F.col("successes").alias("sy"), F.col("trials").alias("ty"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_y_{k}")) for k in keys])
+    if pairs is None:
+        widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = salt_buckets or max(1, min(parts, -(-widest // PAIRS_PER_TASK)))
+        x = x.withColumn("_salt", F.pmod(F.hash("x"), F.lit(buckets)))
+        y = y.withColumn("_y_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+        met = x.join(y, same & (F.col("_salt") == F.col("_y_salt")) & (F.col("x") != F.col("y")))
     else:
-        met = x.join(y, same).where(F.col("x") != F.col("y"))
-        agg = met.groupBy("x", "y").agg(
-            F.count(F.lit(1)).alias("n_shared_strata"), F.bool_and(x_wins).alias("_x_wins_all"),
-            F.sum("sx").alias("_sx"), F.sum("tx").alias("_tx"), F.sum("sy").alias("_sy"), F.sum("ty").alias("_ty"))
+        wanted = pairs.select("x", F.col("y").alias("_other")).where("x != _other").distinct()
+        met = x.join(wanted, "x").join(y, same & (F.col("_other") == F.col("y")))
+    x_wins = _wide("sx") * _wide("ty") > _wide("sy") * _wide("tx")
+    agg = met.groupBy(*by, "x", "y").agg(
+        F.count(F.lit(1)).alias("n_shared_strata"), F.bool_and(x_wins).alias("_x_wins_all"),
+        F.sum("sx").alias("_sx"), F.sum("tx").alias("_tx"), F.sum("sy").alias("_sy"), F.sum("ty").alias("_ty"))
     pooled_loses = _wide("_sx") * _wide("_ty") < _wide("_sy") * _wide("_tx")
     return agg.where((F.col("n_shared_strata") >= min_shared) & F.col("_x_wins_all") & pooled_loses).select(
-        F.col("x").alias("stratum_winner"), F.col("y").alias("pooled_winner"), "n_shared_strata",
+        *by, F.col("x").alias("stratum_winner"), F.col("y").alias("pooled_winner"), "n_shared_strata",
         (F.col("_sx") / F.col("_tx")).alias("stratum_winner_pooled_rate"),
         (F.col("_sy") / F.col("_ty")).alias("pooled_winner_pooled_rate"),
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starledger.functions.calendar import is_calendar_key
 from starledger.functions.cleaning import money, stratum
@@ -61,18 +60,11 @@ def client_surrogate_keys(spark: SparkSession, base_path: str) -> DataFrame:
 def derive_measures(spark: SparkSession, base_path: str) -> DataFrame:
     """Standard commission and monthly premium from each contract's category rule, half-up to cents."""
     t = tables(spark, base_path)
-    rules = spark.createDataFrame(CATEGORY_RULES, "product_category string, rate double, has_premium boolean") \
-        .withColumn("rate", F.col("rate").cast("decimal(4,2)"))
     base = t.contracts.select("contract_sk", "product_sk", money("contract_value").alias("contract_value"),
                               "duration_months").distinct()
-    joined = base.join(t.product_catalog.select("product_sk", "product_category"), "product_sk") \
-        .join(F.broadcast(rules), "product_category")
-    commission = F.round(F.col("contract_value") * F.col("rate"), 2).cast("decimal(18,2)")
-    months = F.col("duration_months").cast("decimal(10,0)")
-    premium = F.when(F.col("has_premium") & (F.col("duration_months") != 0),
-                     F.round(F.try_divide(F.col("contract_value"), months), 2)).cast("decimal(18,2)")
-    return joined.select("contract_sk", "product_category", commission.alias("standard_commission"),
-                         premium.alias("premium_monthly"))
+    priced = load.derive_measures(base.join(t.product_catalog.select("product_sk", "product_category"), "product_sk"),
+                                  CATEGORY_RULES, "product_category", "contract_value", "duration_months")
+    return priced.select("contract_sk", "product_category", "standard_commission", "premium_monthly")
 
 
 def weighted_assignment(spark: SparkSession, base_path: str) -> DataFrame:

@@ -230,12 +230,19 @@ def merge_status_updates(contracts: DataFrame, updates: DataFrame):
 
 
 def contract_status_upsert(spark: SparkSession, base_path: str, root: str | None = None) -> DataFrame:
-    """Merge the status feed into the contract table and publish it with the rejected updates."""
+    """Merge the status feed into the contract table and publish it with the rejected updates.
+
+    ``contracts`` is the contract table with every column and its current
+    status, ``contract_status`` the returned summary per contract.
+    """
     root = root or durable_root(spark, "contract_status", base_path)
     t = tables(spark, base_path)
     merged, rejected = merge_status_updates(t.contracts, t.contract_updates)
     writer = versioned.VersionWriter(spark, root)
     out = writer.write("contract_status", merged)
+    current = out.select(F.col("contract_sk").alias("_sk"), "final_status")
+    writer.write("contracts", t.contracts.distinct().join(current, F.col("contract_sk").eqNullSafe(F.col("_sk")))
+                 .withColumn("status", F.col("final_status")).select(*t.contracts.columns))
     writer.write("rejected_updates", rejected)
     writer.commit()
     return out

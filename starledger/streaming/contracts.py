@@ -10,7 +10,6 @@ from starledger.functions.calendar import is_calendar_key
 from starledger.functions.cleaning import canon_status, money
 from starledger.plans.common import tables
 from starledger.session import durable_root
-from starledger.sources.tables import RAW_SCHEMAS
 from starledger.streaming.runner import BatchLog, run_available, stream_source
 
 FACT_OUT = T.StructType([
@@ -21,6 +20,7 @@ FACT_OUT = T.StructType([
     T.StructField("premium_monthly", T.DecimalType(18, 2)), T.StructField("duration_months", T.ShortType()),
     T.StructField("status", T.StringType()),
 ])
+FACT_WITH_BATCH = T.StructType(FACT_OUT.fields + [T.StructField("batch_id", T.IntegerType())])
 REQUIRED = ["contract_sk", "contract_id", "adviser_sk", "client_sk", "product_sk", "signing_date_sk",
             "contract_value", "commission", "duration_months", "status"]
 
@@ -69,13 +69,16 @@ def contract_ingest_stream(spark: SparkSession, base_path: str, root: str | None
     t = tables(spark, base_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = validate(batch, t.adviser_roster, t.client_profiles, t.product_catalog)
+        flagged = validate(batch, t.adviser_roster, t.client_profiles, t.product_catalog).persist()
         log.write(flagged.where(F.col("failed_rule").isNotNull()), batch_id, "quarantine")
-        log.write(accepted_rows(flagged), batch_id, "fact")
+        # A replayed batch writes its own folder again, so only other batches count as earlier.
+        earlier = log.read("fact", FACT_WITH_BATCH).where(F.col("batch_id") < batch_id).drop("batch_id")
+        log.write(accepted_rows(flagged).subtract(earlier), batch_id, "fact")
+        flagged.unpersist()
 
     source = stream_source(spark, base_path, "contracts", max_files_per_trigger)
     run_available(source, f"{root}/_checkpoint", handle)
-    return log.read("fact", FACT_OUT).drop("batch_id").distinct()
+    return log.read("fact", FACT_WITH_BATCH).drop("batch_id")
 
 
 # Reference SQL (DuckDB): the accepted, conformed contract rows.

@@ -1,6 +1,7 @@
 """Operators on small hand-made inputs with answers worked out by hand."""
 
 import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from starledger.functions.calendar import calendar_dim
 from starledger.functions.distributions import (beta_cdf, beta_quantile, cauchy_cdf, cauchy_pdf, cauchy_quantile,
                                                  normal_cdf)
 from starledger.operators import bayes, distributions, inequality, rates, reports, sequences
-from starledger.operators.load import assign_keys, weighted_assign
+from starledger.operators.load import assign_keys, derive_measures, weighted_assign
 
 
 def approx(a, b, tol=1e-6):
@@ -64,8 +65,8 @@ def _brute_force_reversals(rows, min_shared=2):
     return out
 
 
-@pytest.mark.parametrize("mask_strata,salts", [(62, None), (62, 3), (0, 2)])
-def test_simpson_reversals_match_brute_force(spark, monkeypatch, mask_strata, salts):
+@pytest.mark.parametrize("salts", [None, 3])
+def test_simpson_reversals_match_brute_force(spark, salts):
     import random
     rng = random.Random(5)
     rows = []
@@ -75,11 +76,21 @@ def test_simpson_reversals_match_brute_force(spark, monkeypatch, mask_strata, sa
                 tr = rng.choice([1, 3, 10, 40, 200])
                 rows.append((f"e{e}", s, rng.randint(0, tr), tr))
     df = spark.createDataFrame(rows, "entity string, stratum string, successes long, trials long")
-    monkeypatch.setattr(rates, "MASK_STRATA", mask_strata)
     got = {(r["stratum_winner"], r["pooled_winner"], r["n_shared_strata"])
            for r in rates.simpson_reversals(df, salt_buckets=salts).collect()}
     want = _brute_force_reversals(rows)
     assert want and got == want
+    x, y, _ = min(want)
+    pairs = spark.createDataFrame([(x, y), (y, x), (x, x)], "x string, y string")
+    only = rates.simpson_reversals(df, pairs=pairs).collect()
+    assert [(r["stratum_winner"], r["pooled_winner"]) for r in only] == [(x, y)]
+
+
+def test_simpson_reversals_stay_within_groups(spark, batting):
+    leagues = batting.withColumn("league", F.lit("both")).unionByName(
+        batting.withColumn("league", F.when(F.col("entity") == "Jeter", "east").otherwise("west")))
+    out = rates.simpson_reversals(leagues, by=["league"]).collect()
+    assert [(r["league"], r["stratum_winner"], r["pooled_winner"]) for r in out] == [("both", "Justice", "Jeter")]
 
 
 def test_posterior_after_positives(spark):
@@ -122,6 +133,8 @@ def test_root_cause_posteriors(spark):
     assert approx(out["A"]["overall_rate"], 0.074)
     assert [round(out[s]["posterior"], 6) for s in "ABC"] == [0.337838, 0.283784, 0.378378]
     assert approx(sum(r["posterior"] for r in out.values()), 1.0)
+    summed = df.groupBy("source", "failed").agg(F.count(F.lit(1)).alias("parts"))
+    assert {r["source"]: r for r in bayes.root_cause(summed, "source", F.col("failed"), "parts").collect()} == out
 
 
 def test_confusion_matrix_matches_stated_rates(spark):
@@ -172,6 +185,24 @@ def test_pareto_tail_fit(spark):
     df = spark.createDataFrame([("g", float(v)) for v in (1, 10, 20, 40, 80)], "g string, x double")
     r = inequality.pareto_tail(inequality.rank_values(df, ["g"], "x"), "x", 0.2).collect()[0]
     assert r["m"] == 4 and r["x_m"] == 10 and approx(r["alpha"], 0.961797)
+    fit = spark.createDataFrame([("g", 10.0, 2.0, 0.5), ("flat", 10.0, None, 0.5)],
+                                "g string, x_m double, alpha double, tail_fraction double")
+    values = spark.createDataFrame([("g", 5.0), ("g", 10.0), ("g", 20.0), ("g", None), ("flat", 5.0)], "g string, x double")
+    got = {(r["g"], r["x"]): (r["survival"], r["population_survival"])
+           for r in inequality.pareto_survival(values, fit, ["g"], "x").collect()}
+    assert got == {("g", 5.0): (1.0, None), ("g", 10.0): (1.0, 0.5), ("g", 20.0): (0.25, 0.125),
+                   ("g", None): (None, None), ("flat", 5.0): (None, None)}
+
+
+def test_measures_follow_category_rules(spark):
+    facts = spark.createDataFrame([(1, "loan", 1000.0, 12, 1.5), (2, "fund", 99.99, 12, 1.0), (3, "loan", 10.0, 0, None),
+                                   (4, "other", 10.0, 1, 1.0)], "id int, kind string, worth double, months int, f double")
+    rules = [("loan", 0.015, True), ("fund", 0.5, False)]
+    plain = {r["id"]: (r["standard_commission"], r["premium_monthly"])
+             for r in derive_measures(facts, rules, "kind", "worth", "months").collect()}
+    assert plain == {1: (Decimal("15.00"), Decimal("83.33")), 2: (Decimal("50.00"), None), 3: (Decimal("0.15"), None)}
+    scaled = {r["id"]: r["standard_commission"] for r in derive_measures(facts, rules, "kind", "worth", "months", "f").collect()}
+    assert scaled == {1: Decimal("22.50"), 2: Decimal("50.00"), 3: None}
 
 
 def test_quintile_group_sizes(spark):

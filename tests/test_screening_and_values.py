@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from starledger.plans import contract_stats as c
@@ -27,3 +29,18 @@ CASES = [
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[x[1] for x in CASES])
 def test_matches_reference_sql(spark, table_dir, module, name, sql):
     assert_matches(getattr(module, name)(spark, table_dir), duck(table_dir), sql)
+
+
+def test_score_quantiles_solve_their_distribution_functions(spark, table_dir):
+    ranks = dict(duck(table_dir).execute("""
+        SELECT screening_id, (row_number() OVER (PARTITION BY rule_set ORDER BY risk_score, screening_id) - 0.5)
+                             / count(*) OVER (PARTITION BY rule_set)
+        FROM (SELECT DISTINCT screening_id, rule_set, risk_score FROM screening_results WHERE risk_score IS NOT NULL)
+        """).fetchall())
+    rows = s.score_quantile_map(spark, table_dir).collect()
+    assert {r["screening_id"] for r in rows} == set(ranks)
+    for r in rows:
+        x, u = r["beta"], float(ranks[r["screening_id"]])
+        assert r["u"] == pytest.approx(u, abs=1e-12)
+        assert 1 - (1 - x) ** 6 - 6 * x * (1 - x) ** 5 == pytest.approx(u, abs=1e-9)
+        assert 0.5 + math.atan(r["cauchy"]) / math.pi == pytest.approx(u, abs=1e-9)

@@ -3,9 +3,11 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from starledger.plans import ledger as ledger_plans
 from starledger.plans import warehouse
+from starledger.sources.versioned import read_current
 from starledger.streaming import contracts as contract_streams
 from starledger.streaming import ledger as ledger_streams
 from starledger.streaming import state
@@ -28,7 +30,14 @@ def test_stream_final_result_matches_reference_sql(spark, table_dir, job, sql):
 
 def test_status_upsert_matches_reference_sql(spark, table_dir):
     root = tempfile.mkdtemp(prefix="upsert-test-")
-    assert_matches(warehouse.contract_status_upsert(spark, table_dir, root=root), duck(table_dir), warehouse.CONTRACT_STATUS_SQL)
+    out = warehouse.contract_status_upsert(spark, table_dir, root=root)
+    assert_matches(out, duck(table_dir), warehouse.CONTRACT_STATUS_SQL)
+    raw = spark.read.parquet(os.path.join(table_dir, "contracts.parquet")).distinct()
+    stored = read_current(spark, root, "contracts")
+    assert stored.columns == raw.columns and stored.count() == raw.count()
+    assert stored.drop("status").exceptAll(raw.drop("status")).isEmpty()
+    status = stored.select("contract_sk", F.col("status").alias("final_status")).distinct()
+    assert status.exceptAll(out.select("contract_sk", "final_status")).isEmpty()
 
 
 def _split_copy(spark, src_dir, dst_dir, table, parts):
