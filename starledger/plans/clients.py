@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.cleaning import is_cancelled, money, outcome_is
+from starledger.functions.cleaning import is_cancelled, money
 from starledger.operators.ordered import competition_rank
 from starledger.plans.assets import holdings
 from starledger.plans.common import tables
