@@ -10,6 +10,8 @@ import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "starledger", extra: dict | None = None) -> SparkSession:
@@ -64,10 +66,20 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """The rows of ``df`` read back from a table in the shared work folder, so that no later step computes them again."""
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """The rows of ``df`` read back from a table in the shared work folder, so that no later step computes them again.
+
+    The shuffle files of the write are dropped when it ends, as nothing reads
+    them any more; long jobs would otherwise pile them up on the executors.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def durable_root(spark: SparkSession, job: str, base_path: str) -> str:
