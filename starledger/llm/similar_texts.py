@@ -173,16 +173,14 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY, size: int = SHIN
     placed = stored(shared.join(groups, "key", "left").select("shingle", "key", "n", "at", F.coalesce("component", "key").alias("group")),
                     "grouped-shingles")
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("shingle")
-    # A set shares at most what is left without those first shingles that no other group has.
-    alone = (F.col("n") - F.ceil(F.col("n") * similarity / 100) + 1) - F.count("*").over(Window.partitionBy("key"))
-    placed = placed.join(mixed, "shingle").withColumn("most", F.col("n") - alone).where(
-        F.col("most") * 100 >= F.col("n") * similarity)
+    # Two similar sets share some of their first shingles, so each has at least as many that other groups have too.
+    placed = placed.join(mixed, "shingle").withColumn("met", F.count("*").over(Window.partitionBy("key")))
+    enough = F.least("x.met", "y.met") >= shared_least(F.col("x.n"), F.col("y.n"), similarity)
     common = F.ceil((F.col("x.n") + F.col("y.n")) * similarity / (100 + similarity))
     # The first shingle that two similar sets share has all the others behind it.
     early = lambda side: F.col(f"{side}.at") <= F.col(f"{side}.n") - common
     rest = (placed.alias("x").join(placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.key") > F.col("y.key"))
-                                   & (F.col("x.group") != F.col("y.group")) & (F.least("x.most", "y.most") >= common)
-                                   & early("x") & early("y"))
+                                   & (F.col("x.group") != F.col("y.group")) & enough & early("x") & early("y"))
             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().join(led, ["a", "b"], "left_anti"))
     more = stored(verified(rest, sets, similarity), "more-links")
     groups = components(links.unionByName(more)).withColumnRenamed("node", "key")

@@ -72,6 +72,28 @@ def test_similar_texts_match_brute_force(docs, texts):
     assert got == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+def test_texts_of_common_passages_link_like_brute_force(spark):
+    # Single words as shingles.  Long carriers make the passages frequent, the openings a little less, so that these come first.
+    words = lambda name, n: {f"{name}w{k}" for k in range(n)}
+    sets = []
+    for f in range(6):
+        opening, body = words(f"open{f}", 6), words(f"body{f}", 74)
+        sets += [opening | body, opening | body | words(f"own{f}", 20)]
+        sets += [opening | words(f"other{k}", 74) for k in range(8)]
+    openings = set().union(*(words(f"open{f}", 6) for f in range(6)))
+    passages = set().union(*sets) - openings - set().union(*(words(f"own{f}", 20) for f in range(6)))
+    sets += [passages | words(f"carrier{k}", 1500) | (openings if k < 32 else set()) for k in range(48)]
+    group = list(range(len(sets)))
+    for _ in range(3):
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 75 * len(a | b):
+                    group[i] = group[j] = min(group[i], group[j])
+    rows = [(i, " ".join(sorted(s))) for i, s in enumerate(sets)]
+    linked = link_similar(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1), size=1)
+    assert {r.doc_id: r.component_id for r in linked.collect()} == dict(enumerate(group))
+
+
 def test_later_line_runs_are_cut(spark):
     run = prose(5, 30) + "\n" + prose(6, 30)
     rows = [(1, "one\n" + run + "\ntail"), (2, run), (3, prose(5, 30)), (4, None), (5, ""), (6, run + "\n" + run)]
