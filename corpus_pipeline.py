@@ -30,9 +30,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    first = link_similar(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of each near-duplicate group: that with the smallest id, or one without an id if none has any.
+
+    Ids may be NULL or repeated, so the whole row tells documents apart.  Rows
+    that are equal in all columns are one document.
+    """
+    whole = F.xxhash64(*docs.columns, *[F.isnull(c) for c in docs.columns])
+    rows = docs.withColumn("_row", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", whole.alias("whole")))
+    linked = link_similar(rows.select("_row", "text"), id_col="_row").where("_row = component_id")
+    first = stored(linked.groupBy("_row").agg(F.count("*").alias("copies")), "kept-rows")
+    once = rows.join(first.where("copies = 1"), "_row", "left_semi")
+    # Only repeated rows are brought together with their texts.
+    repeated = rows.join(first.where("copies > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.unionByName(repeated).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
