@@ -52,14 +52,12 @@ def prefix_length(n: int, similarity: int) -> int:
 
 
 def frequent_shingles(docs: DataFrame, text_col: str, size: int) -> DataFrame:
-    """``shingle, copies`` of the shingles with many copies: counts of all that repeat within an Arrow batch."""
+    """``shingle, copies`` of the shingles with many copies, counted over all documents."""
     def count(batches):
         for batch in batches:
             found, copies = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), size)]),
                                       return_counts=True)
-            some = copies > 1
-            yield pa.RecordBatch.from_arrays([pa.array(found[some].view(np.int64)), pa.array(copies[some])],
-                                             names=["shingle", "copies"])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(copies)], names=["shingle", "copies"])
 
     counts = docs.select(text_col).mapInArrow(count, "shingle bigint, copies bigint")
     return counts.groupBy("shingle").agg(F.sum("copies").alias("copies")).where(F.col("copies") >= FREQUENT)
@@ -137,7 +135,8 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY, size: int = SHIN
     """
     spark = docs.sparkSession
     ship_package(spark)
-    table = frequent_shingles(docs, text_col, size).orderBy(F.desc("copies"), "shingle").limit(FREQUENT_SHINGLES).toArrow()
+    often = stored(frequent_shingles(docs, text_col, size), "frequent-shingles")
+    table = often.orderBy(F.desc("copies"), "shingle").limit(FREQUENT_SHINGLES).toArrow()
     known = table["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(known)
     frequent = spark.sparkContext.broadcast((known[order], table["copies"].to_numpy()[order]))  # FREQUENT_SHINGLES at most

@@ -13,7 +13,7 @@ from starledger.llm.lines import drop_repeated_lines
 from starledger.llm.mixing import mix_sources
 from starledger.llm.repeated_bytes import drop_repeated_bytes
 from starledger.llm.secrets import find_secrets
-from starledger.llm.similar_texts import link_similar
+from starledger.llm.similar_texts import frequent_shingles, link_similar
 from starledger.llm.tokens import VOCABULARY, PrefixCounter, token_counts
 from starledger.llm.toxicity import train
 
@@ -94,6 +94,13 @@ def test_texts_of_common_passages_link_like_brute_force(spark):
     assert {r.doc_id: r.component_id for r in linked.collect()} == dict(enumerate(group))
 
 
+@pytest.mark.parametrize("parts", [1, 40])
+def test_frequent_shingles_do_not_depend_on_partitions(spark, parts):
+    rows = [(f"one two three four five {prose(k, 9)}",) for k in range(40)]
+    spread = spark.createDataFrame(spark.sparkContext.parallelize(rows, parts), "text string")
+    assert [r.copies for r in frequent_shingles(spread, "text", 5).collect()] == [40]
+
+
 def test_later_line_runs_are_cut(spark):
     run = prose(5, 30) + "\n" + prose(6, 30)
     rows = [(1, "one\n" + run + "\ntail"), (2, run), (3, prose(5, 30)), (4, None), (5, ""), (6, run + "\n" + run)]
