@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 import zipfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +66,10 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{parent}/table"
 
 
+#: Where each table that ``stored`` has made lies.
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """The rows of ``df`` read back from a table in the shared work folder, so that no later step computes them again.
 
@@ -79,7 +84,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _stored_at[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files behind a table that ``stored`` has just made in this process, once nothing reads it any more."""
+    folder = _stored_at.pop(table, None)
+    if folder:
+        spark = table.sparkSession
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def durable_root(spark: SparkSession, job: str, base_path: str) -> str:
