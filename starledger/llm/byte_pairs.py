@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.textbatch import append_columns, text_pieces
+from starledger.llm.textbatch import append_columns, row_pieces, text_pieces
 from starledger.llm.tokens import PIECE
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -32,7 +32,9 @@ LEAF_BYTES = 64
 #: Above every rank.
 NEVER = (1 << 31) - 1
 #: Bytes of text whose distinct words are held at a time.
-STRETCH_BYTES = 8 << 20
+STRETCH_BYTES = 3 << 20
+#: Tokens that are decoded at a time.
+STRETCH_TOKENS = 1 << 20
 #: Bytes that surely begin a visible character; others may begin one of Unicode's blanks.
 VISIBLE = np.zeros(256, bool)
 VISIBLE[[*range(0x21, 0x7F), *(b for b in range(0xC3, 0xF5) if b not in (0xE1, 0xE2, 0xE3))]] = True
@@ -185,7 +187,7 @@ def encode_rows(encoder: TreeEncoder, data: np.ndarray, offsets: np.ndarray) ->
     place = words.indices.to_numpy()
     counts = (ends - begins)[place]
     bounds = np.append(0, np.cumsum(counts))[np.searchsorted(starts, offsets)]
-    return copy_runs(ids, begins[place], counts).astype(np.int32), bounds[1:] - bounds[:-1]
+    return copy_runs(ids.astype(np.int32), begins[place], counts), bounds[1:] - bounds[:-1]
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -226,16 +228,18 @@ def decode_tokens(encoded: DataFrame, vocabulary_path: str, ids_col: str = "toke
             for token, rank in ranks.items():
                 by_id[rank] = token
             held.append(pa.array(by_id, pa.large_binary()))
-        sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
-        ids = pc.fill_null(rows.flatten(), -1).to_numpy()
         unknown = len(held[0]) - 1
-        found = held[0].take(pa.array(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        # Joining neighbours up to whole rows only drops the borders between tokens.
-        _, borders, content = found.buffers()
-        ends = np.frombuffer(borders, np.int64)[:len(ids) + 1] if len(ids) else np.zeros(1, np.int64)
-        rows_end = ends[np.append(0, np.cumsum(sizes))]
-        return [pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [
-            None, pa.py_buffer(rows_end), content or pa.py_buffer(b"")]).cast(pa.binary())]
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy()))
+        values, parts = rows.flatten(), []
+        for first, last in row_pieces(ends, STRETCH_TOKENS):
+            ids = pc.fill_null(values.slice(ends[first], ends[last] - ends[first]), -1).to_numpy()
+            found = held[0].take(pa.array(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+            # Joining neighbours up to whole rows only drops the borders between tokens.
+            _, borders, content = found.buffers()
+            borders = np.frombuffer(borders, np.int64)[:len(ids) + 1] if len(ids) else np.zeros(1, np.int64)
+            parts.append(pa.LargeBinaryArray.from_buffers(pa.large_binary(), last - first, [
+                None, pa.py_buffer(borders[ends[first:last + 1] - ends[first]]), content or pa.py_buffer(b"")]).cast(pa.binary()))
+        return [pa.concat_arrays(parts) if parts else pa.array([], pa.binary())]
 
     return append_columns(encoded, ids_col, {"decoded": "binary"}, compute, keep)
 
