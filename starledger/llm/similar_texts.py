@@ -21,7 +21,7 @@ from starledger.llm.lines import IN_WORD
 from starledger.llm.textbatch import (JOIN, append_columns, lower_ascii, mix, shingle_hashes, text_pieces, word_bounds,
                                       word_hashes)
 from starledger.operators.ordered import group_table
-from starledger.session import ship_package, stored
+from starledger.session import discard, ship_package, stored
 
 SHINGLE_WORDS = 5
 #: Least similarity in hundredths.
@@ -60,7 +60,8 @@ def frequent_shingles(docs: DataFrame, text_col: str, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(copies)], names=["shingle", "copies"])
 
     counts = docs.select(text_col).mapInArrow(count, "shingle bigint, copies bigint")
-    return counts.groupBy("shingle").agg(F.sum("copies").alias("copies")).where(F.col("copies") >= FREQUENT)
+    # Most shingles are rare, so counting them again before the shuffle would only cost memory.
+    return counts.repartition("shingle").groupBy("shingle").agg(F.sum("copies").alias("copies")).where(F.col("copies") >= FREQUENT)
 
 
 def _signatures(frequent: Broadcast, size: int, similarity: int):
@@ -108,8 +109,11 @@ def same_first(a: np.ndarray, b: np.ndarray, order: np.uint64, similarity: int)
     return len(np.intersect1d(x[:prefix_length(len(x), similarity)], y[:prefix_length(len(y), similarity)], True)) > 0
 
 
-def verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar enough."""
+def verified(pairs: DataFrame, signed: DataFrame, texts: DataFrame, similarity: int, size: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sets are similar enough.  Only sets that occur in a pair are made."""
+    def pack(column: pa.Array) -> list[pa.Array]:
+        return [pa.array([s.tobytes() for s in shingle_sets(column, size)], pa.binary())]
+
     def run(batches):
         for batch in batches:
             keep = []
@@ -121,8 +125,17 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
                 keep.append(100 * both >= similarity * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    chosen = signed.join(paired, "key").groupBy("key").agg(F.min(F.struct("id", "own")).alias("of"))
+    chosen = group_table(chosen.select("key", F.col("of.id").alias("chosen_id"), F.col("of.own").alias("chosen_own")))
+    picked = texts.join(chosen, F.col("id").eqNullSafe(F.col("chosen_id")) & (F.col("own") == F.col("chosen_own")))
+    sets = stored(append_columns(picked.select("key", "text"), "text", {"shingles": "binary"}, pack, ["key"])
+                  .dropDuplicates(["key"]), "shingle-sets")
     left, right = (sets.select(F.col("key").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_set", "b_set").mapInArrow(run, "a bigint, b bigint")
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "a_set", "b_set")
+    links = stored(joined.mapInArrow(run, "a bigint, b bigint"), "similar-pairs")
+    discard(sets)
+    return links
 
 
 def link_similar(docs: DataFrame, similarity: int = SIMILARITY, size: int = SHINGLE_WORDS, id_col: str = "doc_id",
@@ -141,31 +154,23 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY, size: int = SHIN
     order = np.argsort(known)
     frequent = spark.sparkContext.broadcast((known[order], table["copies"].to_numpy()[order]))  # FREQUENT_SHINGLES at most
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("own"), F.col(text_col).alias("text"))
-    signed = stored(append_columns(texts, "text", {"n": "bigint", "key": "bigint", "first": "array<bigint>"},
-                                   _signatures(frequent, size, similarity), ["id", "own"]), "shingle-signatures")
+    with_firsts = stored(append_columns(texts, "text", {"n": "bigint", "key": "bigint", "first": "array<bigint>"},
+                                        _signatures(frequent, size, similarity), ["id", "own"]), "shingle-signatures")
 
     # Equal sets have equal first shingles, so one row of each set stands for all.
-    firsts = signed.where("n > 0").select("key", F.col("n").cast("int").alias("n"), F.posexplode("first").alias("at", "shingle"))
+    firsts = with_firsts.where("n > 0").select("key", F.col("n").cast("int").alias("n"), F.posexplode("first").alias("at", "shingle"))
     firsts = firsts.repartition("shingle")
     shared = firsts.groupBy("shingle").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader != last")
     shared = stored(firsts.join(shared.select("shingle", "leader"), "shingle").distinct(), "shared-shingles")
+    signed = stored(with_firsts.drop("first"), "shingle-signatures")
+    discard(with_firsts)
     sizes = shared.select(F.col("key").alias("b"), F.col("n").alias("m")).distinct()
     # A leader stands for part of the shared shingles only; what this leaves out is compared later.
     led = stored(shared.where("key != leader").groupBy(F.col("key").alias("a"), F.col("leader").alias("b")).agg(
         F.count("*").alias("shared"), F.first("n").alias("n")).join(sizes, "b")
         .where(F.col("shared") * 4 >= shared_least(F.col("n"), F.col("m"), similarity)).select("a", "b"), "led-pairs")
 
-    able = shared.select("key").distinct()
-    chosen = signed.join(able, "key").groupBy("key").agg(F.min(F.struct("id", "own")).alias("of"))
-    chosen = group_table(chosen.select("key", F.col("of.id").alias("chosen_id"), F.col("of.own").alias("chosen_own")))
-    picked = texts.join(chosen, F.col("id").eqNullSafe(F.col("chosen_id")) & (F.col("own") == F.col("chosen_own")))
-
-    def pack(column: pa.Array) -> list[pa.Array]:
-        return [pa.array([s.tobytes() for s in shingle_sets(column, size)], pa.binary())]
-
-    sets = stored(append_columns(picked.select("key", "text"), "text", {"shingles": "binary"}, pack, ["key"])
-                  .dropDuplicates(["key"]), "shingle-sets")
-    links = stored(verified(led, sets, similarity), "led-links")
+    links = verified(led, signed, texts, similarity, size)
 
     # What the leaders left apart is compared across their groups.
     groups = components(links).withColumnRenamed("node", "key")
@@ -181,7 +186,7 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY, size: int = SHIN
     rest = (placed.alias("x").join(placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.key") > F.col("y.key"))
                                    & (F.col("x.group") != F.col("y.group")) & enough & early("x") & early("y"))
             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().join(led, ["a", "b"], "left_anti"))
-    more = stored(verified(rest, sets, similarity), "more-links")
+    more = verified(stored(rest, "other-pairs"), signed, texts, similarity, size)
     groups = components(links.unionByName(more)).withColumnRenamed("node", "key")
     keyed = signed.select("id", "n", "key").join(groups, "key", "left").withColumn("group", F.coalesce("component", "key"))
     least = keyed.where("n > 0").groupBy(F.col("group").alias("of")).agg(F.min("id").alias("least"))
