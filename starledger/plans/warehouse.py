@@ -112,10 +112,14 @@ PUBLISHED = ["dim_adviser", "dim_product", "dim_client", "dim_date", "fact_contr
 
 
 def _published_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in each current table, and rows held back from it because they break a rule."""
     out = None
     for name in PUBLISHED:
-        part = versioned.read_current(spark, root, name).agg(F.count(F.lit(1)).alias("loaded_rows")).select(
-            F.lit(name).alias("table_name"), "loaded_rows")
+        table = versioned.read_current(spark, root, name).select(F.lit(0).alias("_held"))
+        if name in SOURCES:
+            table = table.unionByName(versioned.read_current(spark, root, f"quarantine_{name}").select(F.lit(1).alias("_held")))
+        part = table.agg(F.count_if(F.col("_held") == 0).alias("loaded_rows"), F.count_if(F.col("_held") == 1).alias("quarantined_rows"))
+        part = part.select(F.lit(name).alias("table_name"), "loaded_rows", "quarantined_rows")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -132,12 +136,11 @@ def _source_counts(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def warehouse_full_refresh(spark: SparkSession, base_path: str, root: str | None = None) -> DataFrame:
-    """Rebuild the star and report rows read, published and held back per table."""
+    """Rebuild the star and report rows read, published and held back per table; the rest were repeats."""
     root = root or durable_root(spark, "warehouse", base_path)
     refresh_warehouse(spark, base_path, root)
     counts = _source_counts(spark, base_path).join(_published_counts(spark, root), "table_name")
-    return counts.select("table_name", "source_rows", "loaded_rows",
-                         (F.col("source_rows") - F.col("loaded_rows")).alias("quarantined_rows"))
+    return counts.select("table_name", "source_rows", "loaded_rows", "quarantined_rows")
 
 
 def load_reconciliation(spark: SparkSession, base_path: str, root: str | None = None) -> DataFrame:
@@ -308,6 +311,7 @@ cli_ok AS (
     AND last_name IS NOT NULL AND date_of_birth IS NOT NULL AND city IS NOT NULL AND country IS NOT NULL
     AND acquisition_channel IS NOT NULL AND length(client_id) <= 20 AND length(first_name) <= 50
     AND length(last_name) <= 50 AND length(city) <= 80 AND length(country) <= 50 AND length(acquisition_channel) <= 30
+    AND coalesce(length(gender), 0) <= 10
     AND NOT {_clash('cli', 'client_sk')} AND NOT {_clash('cli', 'client_id')}
 ), cal AS (
   SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_sk
@@ -328,11 +332,12 @@ cli_ok AS (
     AND adviser_sk IN (SELECT adviser_sk FROM adv_ok) AND client_sk IN (SELECT client_sk FROM cli_ok)
     AND product_sk IN (SELECT product_sk FROM prd_ok) AND signing_date_sk IN (SELECT date_sk FROM cal)
 ), counts AS (
-  SELECT 'dim_adviser' AS table_name, (SELECT count(*) FROM adviser_roster) AS source_rows, (SELECT count(*) FROM adv_ok) AS loaded_rows
-  UNION ALL SELECT 'dim_product', (SELECT count(*) FROM product_catalog), (SELECT count(*) FROM prd_ok)
-  UNION ALL SELECT 'dim_client', (SELECT count(*) FROM client_profiles), (SELECT count(*) FROM cli_ok)
-  UNION ALL SELECT 'dim_date', (SELECT count(*) FROM cal), (SELECT count(*) FROM cal)
-  UNION ALL SELECT 'fact_contracts', (SELECT count(*) FROM contracts), (SELECT count(*) FROM fct_ok)
+  SELECT 'dim_adviser' AS table_name, (SELECT count(*) FROM adviser_roster) AS source_rows,
+         (SELECT count(*) FROM adv) AS different_rows, (SELECT count(*) FROM adv_ok) AS loaded_rows
+  UNION ALL SELECT 'dim_product', (SELECT count(*) FROM product_catalog), (SELECT count(*) FROM prd), (SELECT count(*) FROM prd_ok)
+  UNION ALL SELECT 'dim_client', (SELECT count(*) FROM client_profiles), (SELECT count(*) FROM cli), (SELECT count(*) FROM cli_ok)
+  UNION ALL SELECT 'dim_date', (SELECT count(*) FROM cal), (SELECT count(*) FROM cal), (SELECT count(*) FROM cal)
+  UNION ALL SELECT 'fact_contracts', (SELECT count(*) FROM contracts), (SELECT count(*) FROM fct), (SELECT count(*) FROM fct_ok)
 )
-SELECT table_name, source_rows, loaded_rows, source_rows - loaded_rows AS quarantined_rows FROM counts
+SELECT table_name, source_rows, loaded_rows, different_rows - loaded_rows AS quarantined_rows FROM counts
 """

@@ -13,7 +13,7 @@ DIM_ADVISER = TableSpec("dim_adviser", [
 
 DIM_CLIENT = TableSpec("dim_client", [
     C("client_sk", "bigint"), C("client_id", "string", max_length=20), C("first_name", "string", max_length=50),
-    C("last_name", "string", max_length=50), C("date_of_birth", "date"), C("gender", "string", nullable=True),
+    C("last_name", "string", max_length=50), C("date_of_birth", "date"), C("gender", "string", nullable=True, max_length=10),
     C("city", "string", max_length=80), C("country", "string", max_length=50, default="Germany"),
     C("acquisition_channel", "string", max_length=30),
 ], primary_key="client_sk", unique=["client_id"])

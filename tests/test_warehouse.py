@@ -20,6 +20,24 @@ def test_full_refresh_counts_match_reference_sql(spark, table_dir):
     assert_matches(got, duck(table_dir), warehouse.WAREHOUSE_FULL_REFRESH_SQL)
 
 
+def test_repeats_are_not_quarantined_and_long_genders_are(spark, odd_dir):
+    """The client table is replaced by small made-up rows: one repeated, one with an overlong gender, one clean."""
+    base = tempfile.mkdtemp(prefix="wh-in-")
+    for name in os.listdir(odd_dir):
+        if name != "client_profiles.parquet":
+            os.symlink(os.path.join(odd_dir, name), os.path.join(base, name))
+    clients = spark.read.parquet(f"{odd_dir}/client_profiles.parquet")
+    row = clients.where("date_of_birth IS NOT NULL AND country IS NOT NULL").limit(1)
+    named = lambda k, gender: row.withColumn("client_sk", F.lit(k).cast("long")).withColumn(
+        "client_id", F.lit(f"CL-{k}")).withColumn("gender", F.lit(gender))
+    made = named(1, "Female").unionByName(named(1, "Female")).unionByName(named(2, "x" * 11)).unionByName(named(3, None))
+    made.write.parquet(f"{base}/client_profiles.parquet")
+    counts = {r.table_name: r for r in warehouse.warehouse_full_refresh(spark, base, root=tempfile.mkdtemp(prefix="wh-")).collect()}
+    assert tuple(counts["dim_client"])[1:] == (4, 2, 1)
+    rules = loading.contract_constraint_check(spark, base).where("rule = 'max_length' AND column_name = 'gender'").collect()
+    assert [(r.table_name, r.violations) for r in rules] == [("client_profiles", 1)]
+
+
 def test_rerun_publishes_identical_tables_and_keeps_old_version(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="wh-")
     first = warehouse.refresh_warehouse(spark, odd_dir, root)
