@@ -159,24 +159,41 @@ def beta_quantile(u, a: int = 2, b: int = 5, iterations: int = 45) -> Column:
 
 # --- Discrete models ---
 
-def ln_factorial(k) -> Column:
-    """ln(k!) as a sum of logarithms; exact enough for counts up to millions."""
-    kc = _c(k).cast("int")
-    logs = F.aggregate(F.sequence(F.lit(1), F.greatest(kc, F.lit(1))), F.lit(0.0),
-                       lambda acc, i: acc + F.ln(i.cast("double")))
-    return F.when(kc <= 1, F.lit(0.0)).otherwise(logs)
+def _stirling_series(k):
+    square = k * k
+    return (1 / 12 - (1 / 360 - (1 / 1260 - 1 / 1680 / square) / square) / square) / k
+
+
+def stirling_rest(k) -> Column:
+    """What Stirling's k ln k - k + ln(2 pi k) / 2 lacks to ln(k!), for k >= 1: known values, then the series."""
+    known = [math.lgamma(j + 1) - (j * math.log(j) - j + math.log(2 * math.pi * j) / 2) for j in range(1, 16)]
+    kd = _c(k).cast("double")
+    series = _stirling_series(kd)
+    return F.when(kd < 16, F.element_at(F.array(*map(F.lit, known)), F.greatest(F.least(kd, F.lit(15.0)), F.lit(1.0)).cast("int"))
+                  ).otherwise(series)
+
+
+def _distance(k: Column, mean) -> Column:
+    """k ln(mean / k) + k, less its value ``mean`` for k = mean; exact also where k and the mean are large and close."""
+    return k * F.log1p((F.lit(mean) - k) / k)
 
 
 def binomial_pmf(k, n: int, p: float) -> Column:
-    kc = _c(k)
-    log_c = F.lit(math.lgamma(n + 1)) - ln_factorial(kc) - ln_factorial(F.lit(n) - kc)
-    logp = log_c + kc * F.lit(math.log(p)) + (F.lit(n) - kc) * F.lit(math.log1p(-p))
-    return F.when((kc >= 0) & (kc <= n), F.exp(logp)).otherwise(F.lit(0.0))
+    """The chance of k successes in n trials, for counts of any size."""
+    kd = _c(k).cast("double")
+    rest = F.lit(float(n)) - kd
+    whole = _stirling_series(n) if n > 15 else math.lgamma(n + 1) - (n * math.log(n) - n + math.log(2 * math.pi * n) / 2) if n else 0.0
+    between = F.exp(F.lit(whole) - stirling_rest(kd) - stirling_rest(rest) + F.log(F.lit(n / (2 * math.pi)) / kd / rest) / 2
+                    + _distance(kd, n * p) + _distance(rest, n * (1 - p)))
+    return (F.when((kd < 0) | (kd > n), F.lit(0.0)).when(kd == 0, F.lit(math.exp(n * math.log1p(-p))))
+            .when(kd == n, F.lit(math.exp(n * math.log(p)))).otherwise(between))
 
 
 def poisson_pmf(k, lam: float) -> Column:
-    kc = _c(k)
-    return F.when(kc >= 0, F.exp(kc * F.lit(math.log(lam)) - F.lit(lam) - ln_factorial(kc))).otherwise(F.lit(0.0))
+    """The chance of k events where ``lam`` are expected, for counts of any size."""
+    kd = _c(k).cast("double")
+    some = F.exp(_distance(kd, lam) - (F.lit(float(lam)) - kd) - F.log(F.lit(2 * math.pi) * kd) / 2 - stirling_rest(kd))
+    return F.when(kd < 0, F.lit(0.0)).when(kd == 0, F.lit(math.exp(-lam))).otherwise(some)
 
 
 # --- Continuous families by name, for fitting and transforming columns ---

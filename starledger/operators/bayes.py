@@ -95,6 +95,45 @@ def root_cause(df: DataFrame, source: str, failed: Column, weight: str | None =
     )
 
 
+def root_causes(df: DataFrame, sources: list[str], failed: Column, weight: str) -> DataFrame:
+    """``dimension, source, total, failed`` and their shares: several columns each split all cases by possible cause.
+
+    The rows are first reduced to one per combination of the sources; grouping
+    sets then sum that small table by each column alone.  A NULL source reads
+    ``unknown``.  ``weight`` says how much a row counts.
+    """
+    cells = df.groupBy(*[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in sources]).agg(
+        F.sum(weight).alias("_total"), F.sum(F.when(failed, F.col(weight)).otherwise(0)).alias("_failed"))
+    sums = cells.groupingSets([[F.col(c)] for c in sources], *[F.col(c) for c in sources]).agg(
+        F.sum("_total").alias("total"), F.sum("_failed").alias("failed"))
+    dimension = F.coalesce(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in sources])
+    long = sums.select(dimension.alias("dimension"), F.coalesce(*sources).alias("source"), "total", "failed")
+    every = Window.partitionBy("dimension")
+    whole, lost = (F.sum(c).over(every).cast("double") for c in ("total", "failed"))
+    return long.select("dimension", "source", "total", "failed", F.try_divide(F.col("total").cast("double"), whole).alias("share"),
+                       F.try_divide(F.col("failed").cast("double"), F.col("total").cast("double")).alias("failure_rate"),
+                       F.try_divide(F.col("failed").cast("double"), lost).alias("posterior"))
+
+
+def log_likelihood_ratio(outcome: Column, chances: dict[str, tuple[float, float]], default: tuple[float, float]) -> Column:
+    """How much an outcome speaks for H: the log of its chance under H over its chance otherwise.
+
+    ``chances`` lists both for the outcomes that have their own; all others,
+    NULL included, have those of ``default``.
+    """
+    out = F
+    for value, (given_h, given_not) in chances.items():
+        out = out.when(outcome == value, F.lit(math.log(given_h / given_not)))
+    rest = F.lit(math.log(default[0] / default[1]))
+    return out.otherwise(rest) if chances else rest
+
+
+def updated_belief(prior: Column, evidence: Column) -> Column:
+    """The belief after all evidence, a sum of log-likelihood ratios.  No evidence changes a prior of 0 or 1."""
+    odds = F.log(prior / (F.lit(1.0) - prior)) + evidence
+    return F.when((prior <= 0) | (prior >= 1), prior).otherwise(F.lit(1.0) / (F.lit(1.0) + F.exp(-odds)))
+
+
 def belief_trajectory(events: DataFrame, entity: str, order, id_col: str, negative: Column, prior: float,
                       p_neg_given_h: float, p_neg_given_not: float, step_filter: Column) -> DataFrame:
     """Belief in H after each event per entity, as a running sum of log-likelihood ratios.

@@ -7,9 +7,10 @@ group to one task.  A zero total gives NULL shares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.asof import asof_join
 from starledger.operators.distributions import with_group_values
 from starledger.operators.ordered import Ranked, group_table, interpolated_percentiles, rank_rows
 
@@ -65,18 +66,31 @@ def top_share_rank(ranked: Ranked, x: str, frac: float = 0.01) -> DataFrame:
                       F.when(F.col("_total") != 0, F.col("_top") / F.col("_total")).alias("top_share"))
 
 
+def equal_group(rank, n, k: int) -> Column:
+    """Which of k equal-count groups a rank from 1 to n falls in; the first n mod k groups are one row larger."""
+    base, extra = F.floor(n / k), n % k
+    big_rows = extra * (base + 1)
+    return F.when(rank <= big_rows, F.floor((rank - 1) / (base + 1)) + 1).otherwise(
+        extra + F.floor((rank - 1 - big_rows) / F.greatest(base, F.lit(1))) + 1).cast("int")
+
+
+def count_up_to(ranked: Ranked, x: str, points: DataFrame, at: str, name: str = "up_to") -> DataFrame:
+    """``points`` with the number of the group's values at or below ``at``.
+
+    The points are merged into the ranked values, so neither many points nor a
+    large group fills a task.
+    """
+    merged = asof_join(points, ranked.rows, ranked.by, at, x, ["rank"], order=["rank"], name="_found", label="value-ranks")
+    return merged.select(*points.columns, F.coalesce("_found.rank", F.lit(0)).alias(name))
+
+
 def quantile_shares(ranked: Ranked, x: str, k: int = 5) -> DataFrame:
     """Share of the total per equal-count group, the first n mod k groups one row larger."""
     by = ranked.by
     sizes = ranked.sizes.select(*by, "n", F.col(f"total_{x}").alias("_total"))
     rows = ranked.rows.join(group_table(sizes, bound=ranked.sizes), by)
-    base = F.floor(F.col("n") / k)
-    extra = F.col("n") % k
-    big_rows = extra * (base + 1)
-    i = F.col("rank")
-    group = F.when(i <= big_rows, F.floor((i - 1) / (base + 1)) + 1).otherwise(
-        extra + F.floor((i - 1 - big_rows) / F.greatest(base, F.lit(1))) + 1)
-    agg = rows.groupBy(*by, group.cast("int").alias("quintile"), "_total").agg(
+    group = equal_group(F.col("rank"), F.col("n"), k)
+    agg = rows.groupBy(*by, group.alias("quintile"), "_total").agg(
         F.count(F.lit(1)).alias("clients"), F.sum(x).alias("_sum"))
     return agg.select(*by, "quintile", "clients",
                       F.when(F.col("_total") != 0, F.col("_sum") / F.col("_total")).alias("share"))

@@ -76,6 +76,20 @@ def rate_decomposition(counts: DataFrame) -> DataFrame:
 PAIRS_PER_TASK = 2048
 
 
+def standardised_rates(counts: DataFrame, by) -> DataFrame:
+    """Per entity: its pooled rate, and its rate had it had the stratum mix of its whole ``by`` group.
+
+    A stratum weighs as many as the trials that the group has in it; strata in
+    which the entity has none are left out.
+    """
+    by = list(by)
+    mix = counts.groupBy(*by, "stratum").agg(F.sum("trials").alias("_weight"))
+    weighed = counts.join(F.broadcast(mix) if not by else mix, [*by, "stratum"])
+    return weighed.groupBy(*by, "entity").agg(
+        F.sum("trials").cast("long").alias("trials"), (F.sum("successes") / F.sum("trials")).alias("pooled_rate"),
+        (F.sum(F.col("_weight") * F.col("successes") / F.col("trials")) / F.sum("_weight")).alias("adjusted_rate"))
+
+
 def _wide(c: str) -> Column:
     """Counts as decimals, so that products of large counts cannot overflow."""
     return F.col(c).cast("decimal(20,0)")

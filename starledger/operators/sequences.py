@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starledger.operators.asof import asof_join
+from starledger.operators.distributions import with_group_values
 from starledger.operators.ordered import group_table, percentiles, rank_rows
+from starledger.session import stored
 
 
 def running_mean(df: DataFrame, by, order, x: str, keep=(), scale: float = 1.0,
@@ -115,6 +118,48 @@ def running_median(rows: DataFrame, position: str, x: str, checkpoints, buckets:
                          (F.col("_lo") + F.lit(0.5) * (F.col("_hi") - F.col("_lo"))).alias("median"))
 
 
+ROWS_PER_BUCKET = 64
+
+
+def running_medians(rows: DataFrame, by, position: str, x: str, checkpoints: DataFrame, buckets: int = 4096) -> DataFrame:
+    """``by, k, median``: per group, the exact median of x over the rows at positions 1..k for each of its checkpoints.
+
+    ``position`` numbers each group's rows from 1 without gaps;
+    ``checkpoints(by, k)`` may differ by group; NULL groups are left out.  This is ``running_median``
+    with a count grid for each group, sized by the group: one bucket for every
+    64 values, at most ``buckets``.  So all grids together stay in proportion
+    to the rows, and many small groups cost no more than one large one.
+    """
+    by = list(by)
+    ks = checkpoints.select(*by, F.col("k").cast("long").alias("k")).where("k >= 1").distinct()
+    ends = ks.groupBy(*by).agg(F.max("k").alias("_n"))
+    per_group = ends.withColumn("_buckets", F.least(F.lit(buckets), F.ceil(F.col("_n") / ROWS_PER_BUCKET))).withColumn(
+        "_width", F.ceil(F.col("_n") / F.col("_buckets")))
+    base = with_group_values(rows.select(*by, F.col(position).cast("long").alias("_pos"), F.col(x).cast("double").alias("_x")),
+                             per_group, by).where(F.col("_pos") <= F.col("_n"))
+    valued = rank_rows(base, by, ["_x", "_pos"], rank_col="_v", label="median-values").rows
+    # Each row first counts at the next checkpoint, found by merging both in falling order.
+    placed = asof_join(valued.withColumn("_b", F.floor((F.col("_v") - 1) / F.col("_width"))).withColumn("_back", -F.col("_pos")),
+                       ks.withColumn("_back_k", -F.col("k")), by, "_back", "_back_k", ["k"], name="_next", label="median-segments")
+    placed = stored(placed.select(*by, "_pos", "_x", "_v", "_b", F.col("_next.k").alias("k")), "median-buckets")
+    counts = placed.groupBy(*by, "k", "_b").agg(F.count("*").alias("_cnt"))
+    cells = with_group_values(ks, per_group, by).select(*by, "k", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_b"))
+    grid = cells.join(counts, [*by, "k", "_b"], "left").fillna(0, ["_cnt"])
+    first = Window.unboundedPreceding, 0
+    grid = grid.withColumn("_in", F.sum("_cnt").over(Window.partitionBy(*by, "_b").orderBy("k").rowsBetween(*first)))
+    grid = grid.withColumn("_upto", F.sum("_in").over(Window.partitionBy(*by, "k").orderBy("_b").rowsBetween(*first)))
+    below = F.col("_upto") - F.col("_in")
+    within = lambda m: F.when((below < m) & (m <= F.col("_upto")), m - below)
+    targets = grid.select(*by, F.col("k").alias("_k"), "_b", within(F.expr("(k + 1) div 2")).alias("_t_lo"),
+                          within(F.expr("k div 2 + 1")).alias("_t_hi")).where("_t_lo IS NOT NULL OR _t_hi IS NOT NULL")
+    near = placed.join(group_table(targets), [*by, "_b"]).where(F.col("_pos") <= F.col("_k"))
+    ranked = rank_rows(near.select(*by, "_k", "_b", "_v", "_x", "_t_lo", "_t_hi"), [*by, "_k", "_b"], ["_v"], rank_col="_t",
+                       label="median-picks").rows
+    pick = lambda side: F.max(F.when(F.col("_t") == F.col(side), F.col("_x")))
+    picked = ranked.groupBy(*by, F.col("_k").alias("k")).agg(pick("_t_lo").alias("_lo"), pick("_t_hi").alias("_hi"))
+    return picked.select(*by, "k", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) / 2).alias("median"))
+
+
 def error_scaling(rows: DataFrame, position: str, x: str, sizes) -> DataFrame:
     """Population std of the means of disjoint, complete batches, for each batch size m.
 

@@ -8,11 +8,12 @@ the Gini coefficient come from one distributed ranking per date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.operators import distributions as dist
 from starledger.operators import inequality as ineq
+from starledger.operators.ordered import group_table, rank_rows
 from starledger.plans.common import tables
 
 BY = ["valuation_date"]
@@ -66,6 +67,48 @@ def assets_pareto_tail(spark: SparkSession, base_path: str) -> DataFrame:
     return ineq.pareto_tail(ineq.rank_values(_holdings(spark, base_path), BY, X), X, 0.8)
 
 
+CURVE_POINTS = 200
+
+
+def assets_tail_fit_curve(spark: SparkSession, base_path: str) -> DataFrame:
+    """The share of holdings above each of 200 values beside what the fitted Pareto tail implies."""
+    ranked = ineq.rank_values(_holdings(spark, base_path), BY, X)
+    fit = ineq.pareto_tail(ranked, X, 0.8).join(ranked.rows.groupBy(*BY).agg(F.max(X).alias("top")), BY).join(
+        ranked.sizes.select(*BY, "n"), BY)
+    spread = fit.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(CURVE_POINTS))))
+    x = F.when(F.col("point") == CURVE_POINTS, F.col("top")).otherwise(
+        F.col("threshold") + (F.col("point") - 1) * (F.col("top") - F.col("threshold")) / (CURVE_POINTS - 1))
+    points = spread.select(*BY, "point", x.alias("x"), "n", "tail_fraction")
+    curve = ineq.pareto_survival(ineq.count_up_to(ranked, X, points, "x"), fit, BY, "x")
+    return curve.select("valuation_date", "point", "x", ((F.col("n") - F.col("up_to")) / F.col("n")).alias("observed_share"),
+                        F.col("survival").alias("fitted_survival"),
+                        (F.col("tail_fraction") * F.col("survival")).alias("fitted_share"))
+
+
+def wealth_mobility(spark: SparkSession, base_path: str) -> DataFrame:
+    """How many clients moved from each wealth fifth to each other one within a year.
+
+    Only clients with a holding on both dates count; each date ranks these
+    clients anew, so both have equally many in a fifth.
+    """
+    h = _holdings(spark, base_path)
+    later = h.select("client_sk", F.col("valuation_date").alias("to_date"), F.col(X).alias("later"))
+    both = h.withColumn("to_date", F.add_months("valuation_date", 12)).join(later, ["client_sk", "to_date"])
+    by = ["valuation_date", "to_date"]
+    first = rank_rows(both, by, [X, "client_sk"], rank_col="from_rank", label="mobility-from")
+    second = rank_rows(first.rows, by, ["later", "client_sk"], rank_col="to_rank", label="mobility-to")
+    sized = second.rows.join(group_table(first.sizes, bound=first.sizes), by)
+    moves = sized.groupBy(*by, ineq.equal_group(F.col("from_rank"), F.col("n"), 5).alias("from_quintile"),
+                          ineq.equal_group(F.col("to_rank"), F.col("n"), 5).alias("to_quintile")).agg(F.count("*").alias("_moved"))
+    fifths = F.sequence(F.lit(1), F.lit(5))
+    grid = first.sizes.select(*by, F.explode(fifths).alias("from_quintile")).withColumn("to_quintile", F.explode(fifths))
+    clients = F.coalesce("_moved", F.lit(0)).cast("long")
+    origin = F.sum(clients).over(Window.partitionBy("valuation_date", "from_quintile"))
+    return grid.join(moves, [*by, "from_quintile", "to_quintile"], "left").select(
+        F.col("valuation_date").alias("from_date"), "to_date", "from_quintile", "to_quintile", clients.alias("clients"),
+        F.try_divide(clients, origin).alias("share"))
+
+
 def wealth_inequality_timeline(spark: SparkSession, base_path: str) -> DataFrame:
     """Total, mean, median, mean/median, Gini and top-1% share per valuation date, from one ranking."""
     return ineq.inequality_timeline(_holdings(spark, base_path), "valuation_date", X)
@@ -167,3 +210,38 @@ SELECT valuation_date, n, total, mean, median, CASE WHEN median = 0 THEN NULL EL
        CASE WHEN total = 0 THEN NULL ELSE gini END AS gini, CASE WHEN total = 0 THEN NULL ELSE top_sum / total END AS top1_share
 FROM g JOIN m USING (valuation_date) JOIN top USING (valuation_date)
 """
+
+ASSETS_TAIL_FIT_CURVE_SQL = _HOLDINGS + """
+, t AS (SELECT valuation_date, quantile_cont(x, 0.8) AS threshold, max(x) AS top, count(*) AS n FROM h GROUP BY 1),
+f AS (
+  SELECT valuation_date, any_value(threshold) AS threshold, any_value(top) AS top, any_value(n) AS n,
+         min(x) FILTER (WHERE x > threshold) AS x_m, count(*) FILTER (WHERE x > threshold) AS m,
+         sum(ln(x)) FILTER (WHERE x > threshold AND x > 0) AS logs
+  FROM h JOIN t USING (valuation_date) GROUP BY 1
+), p AS (
+  SELECT *, CASE WHEN top > x_m THEN m / (logs - m * ln(x_m)) END AS alpha, k::INTEGER AS point,
+         CASE WHEN k = 200 THEN top ELSE threshold + (k - 1) * (top - threshold) / 199 END AS x
+  FROM f, range(1, 201) g(k)
+), c AS (
+  SELECT p.valuation_date, point, count(*) FILTER (WHERE h.x > p.x) AS above FROM p JOIN h USING (valuation_date) GROUP BY 1, 2
+)
+SELECT valuation_date, point, x, above / n AS observed_share,
+       CASE WHEN alpha IS NOT NULL THEN CASE WHEN x < x_m THEN 1.0 ELSE pow(x_m / x, alpha) END END AS fitted_survival,
+       m / n * CASE WHEN alpha IS NOT NULL THEN CASE WHEN x < x_m THEN 1.0 ELSE pow(x_m / x, alpha) END END AS fitted_share
+FROM p JOIN c USING (valuation_date, point)
+"""
+
+WEALTH_MOBILITY_SQL = _HOLDINGS.replace("SELECT valuation_date, assets_eur AS x FROM", "SELECT valuation_date, client_sk, assets_eur AS x FROM") + """
+, b AS (
+  SELECT a.valuation_date AS from_date, z.valuation_date AS to_date,
+         ntile(5) OVER (PARTITION BY a.valuation_date ORDER BY a.x, a.client_sk) AS from_quintile,
+         ntile(5) OVER (PARTITION BY a.valuation_date ORDER BY z.x, a.client_sk) AS to_quintile
+  FROM h a JOIN h z ON z.client_sk = a.client_sk AND z.valuation_date = a.valuation_date + INTERVAL 1 YEAR
+), g AS (
+  SELECT DISTINCT from_date, to_date, i::INTEGER AS from_quintile, j::INTEGER AS to_quintile FROM b, range(1, 6) x(i), range(1, 6) y(j)
+), m AS (
+  SELECT from_date, to_date, from_quintile, to_quintile, count(b.one) AS clients
+  FROM g LEFT JOIN (SELECT *, 1 AS one FROM b) b USING (from_date, to_date, from_quintile, to_quintile) GROUP BY ALL
+)
+SELECT *, clients / nullif(sum(clients) OVER (PARTITION BY from_date, from_quintile), 0) AS share FROM m
+"""

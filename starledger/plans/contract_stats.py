@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import is_calendar_key
-from starledger.functions.cleaning import is_cancelled, nan_to_null
+from starledger.functions.cleaning import is_cancelled, money, nan_to_null
 from starledger.operators import bayes
 from starledger.operators import distributions as dist
 from starledger.operators import inequality as ineq
 from starledger.operators.ordered import rank_rows
-from starledger.operators.sequences import error_scaling, running_median
+from starledger.operators.sequences import error_scaling, running_median, running_medians
 from starledger.plans.common import tables
 from starledger.session import durable_root
 from starledger.sources.versioned import publish
@@ -89,6 +89,31 @@ def contract_value_running_median(spark: SparkSession, base_path: str, checkpoin
     return running_median(ranked.rows, "rank", "contract_value", ks)
 
 
+def typical_value_stability(spark: SparkSession, base_path: str, checkpoints: int = 200) -> DataFrame:
+    """Per product category, mean and median value of the first k contracts, beside those of all its contracts.
+
+    Whichever settles early can be quoted as typical.  The checkpoints are
+    log-spaced within each category.
+    """
+    t = tables(spark, base_path)
+    category = ["product_category"]
+    values = (t.contracts.select("contract_sk", "product_sk", "signing_date_sk", nan_to_null("contract_value").alias("value"))
+              .where("value IS NOT NULL").join(t.product_catalog.select("product_sk", *category), "product_sk")
+              .select("contract_sk", *category, "signing_date_sk", "value").distinct())
+    ranked = rank_rows(values, category, ["signing_date_sk", "contract_sk", "value"], sums=["value"], label="category-order")
+    steps = F.transform(F.sequence(F.lit(0), F.lit(checkpoints - 2)),
+                        lambda j: F.floor(F.pow(F.col("n").cast("double"), j / (checkpoints - 1))))
+    ks = ranked.sizes.select(*category, F.explode(F.array_distinct(F.array_append(steps, F.col("n")))).alias("k"))
+    medians = running_medians(ranked.rows, category, "rank", "value", ks)
+    means = ranked.rows.select(*category, F.col("rank").alias("k"), (F.col("cum_value") / F.col("rank")).alias("running_mean"))
+    both = medians.join(means, [*category, "k"]).withColumnRenamed("median", "running_median")
+    final = both.groupBy(*category).agg(F.max_by("running_mean", "k").alias("_mean"), F.max_by("running_median", "k").alias("_median"))
+    share = lambda a, b: F.when(F.col(b) != 0, F.col(a) / F.col(b))
+    return dist.with_group_values(both, final, category).select(
+        *category, "k", "running_mean", "running_median", share("running_mean", "_mean").alias("mean_ratio"),
+        share("running_median", "_median").alias("median_ratio"))
+
+
 def contract_value_error_scaling(spark: SparkSession, base_path: str,
                                  sizes=(100, 500, 1000, 5000, 10000, 50000)) -> DataFrame:
     """Std of complete-batch means for each batch size beside 1/sqrt(m) and its rescaled curve."""
@@ -101,6 +126,26 @@ def cancellation_root_cause(spark: SparkSession, base_path: str) -> DataFrame:
     return bayes.root_cause(fact, "provider", is_cancelled(F.col("status")))
 
 
+def lost_value_attribution(spark: SparkSession, base_path: str) -> DataFrame:
+    """Split cancelled contract value by provider, product risk, adviser region and experience, and client channel.
+
+    Contracts without a positive value have none to lose.
+    """
+    t = tables(spark, base_path)
+    fact = t.contracts.distinct().select("product_sk", "adviser_sk", "client_sk", money("contract_value").alias("value"),
+                                         is_cancelled("status").alias("cancelled")).where("value > 0")
+    # One row per combination of masters meets them, not one per contract.
+    fact = fact.groupBy("product_sk", "adviser_sk", "client_sk", "cancelled").agg(F.sum("value").alias("value"))
+    known = (fact.join(t.product_catalog.select("product_sk", "provider", "risk_level"), "product_sk", "left")
+             .join(t.adviser_roster.select("adviser_sk", "region", "experience_level"), "adviser_sk", "left")
+             .join(t.client_profiles.select("client_sk", "acquisition_channel").dropDuplicates(["client_sk"]), "client_sk", "left"))
+    causes = bayes.root_causes(known, ["provider", "risk_level", "region", "experience_level", "acquisition_channel"],
+                               F.col("cancelled"), "value")
+    return causes.select("dimension", "source", F.col("total").cast("decimal(28,2)").alias("total_value"),
+                         F.col("failed").cast("decimal(28,2)").alias("cancelled_value"), "share",
+                         F.col("failure_rate").alias("loss_rate"), "posterior")
+
+
 def commission_concentration(spark: SparkSession, base_path: str) -> DataFrame:
     """Per signing year: Gini of commission across advisers and the top-decile share."""
     fact = tables(spark, base_path).contracts.distinct().where(is_calendar_key("signing_date_sk"))
@@ -229,3 +274,45 @@ SELECT year::INTEGER AS year, count(*) AS advisers, sum(c) AS total_commission,
             ELSE sum(c) FILTER (WHERE i > n - greatest(1, floor(0.1 * n))) / sum(c) END AS top_decile_share
 FROM r GROUP BY 1
 """
+
+LOST_VALUE_ATTRIBUTION_SQL = """
+WITH f AS (
+  SELECT product_sk, adviser_sk, client_sk, TRY_CAST(contract_value AS DECIMAL(18,2)) AS v,
+         coalesce(lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'cancelled', false) AS bad
+  FROM (SELECT DISTINCT * FROM contracts) WHERE TRY_CAST(contract_value AS DECIMAL(18,2)) > 0
+), j AS (
+  SELECT v, bad, provider, risk_level, region, experience_level, acquisition_channel
+  FROM f LEFT JOIN product_catalog USING (product_sk) LEFT JOIN adviser_roster USING (adviser_sk)
+         LEFT JOIN (SELECT DISTINCT client_sk, acquisition_channel FROM client_profiles) USING (client_sk)
+), l AS (
+  SELECT 'provider' AS dimension, provider AS source, v, bad FROM j UNION ALL SELECT 'risk_level', risk_level, v, bad FROM j
+  UNION ALL SELECT 'region', region, v, bad FROM j UNION ALL SELECT 'experience_level', experience_level, v, bad FROM j
+  UNION ALL SELECT 'acquisition_channel', acquisition_channel, v, bad FROM j
+), s AS (
+  SELECT dimension, coalesce(source, 'unknown') AS source, sum(v) AS total_value, coalesce(sum(v) FILTER (WHERE bad), 0) AS cancelled_value
+  FROM l GROUP BY 1, 2
+)
+SELECT *, total_value::DOUBLE / sum(total_value::DOUBLE) OVER (PARTITION BY dimension) AS share,
+       cancelled_value::DOUBLE / total_value::DOUBLE AS loss_rate,
+       cancelled_value::DOUBLE / nullif(sum(cancelled_value::DOUBLE) OVER (PARTITION BY dimension), 0) AS posterior
+FROM s
+"""
+
+TYPICAL_VALUE_STABILITY_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY product_category ORDER BY signing_date_sk, contract_sk, value) AS i,
+         count(*) OVER (PARTITION BY product_category) AS n
+  FROM (SELECT DISTINCT contract_sk, product_category, signing_date_sk, contract_value AS value
+        FROM contracts JOIN product_catalog USING (product_sk)
+        WHERE contract_value IS NOT NULL AND CAST(contract_value AS VARCHAR) NOT ILIKE '%nan%')
+), k AS (
+  SELECT DISTINCT product_category, CASE WHEN j = 199 THEN n ELSE floor(pow(n, j / 199))::BIGINT END AS k
+  FROM (SELECT DISTINCT product_category, n FROM v), range(0, 200) t(j)
+), r AS (
+  SELECT product_category, k, avg(value) AS running_mean, median(value) AS running_median
+  FROM k JOIN v USING (product_category) WHERE i <= k GROUP BY 1, 2
+)
+SELECT *, running_mean / nullif(last_value(running_mean) OVER w, 0) AS mean_ratio,
+       running_median / nullif(last_value(running_median) OVER w, 0) AS median_ratio
+FROM r WINDOW w AS (PARTITION BY product_category ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""

@@ -7,7 +7,9 @@ lower case without surrounding white space.  Repeated rows count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.cleaning import outcome_is, stratum, trim_space
@@ -82,6 +84,48 @@ def channel_reach_curve(spark: SparkSession, base_path: str) -> DataFrame:
         "channel", F.col("n").cast("int").alias("n"), "prior", "rate", "reach", "attempts_needed")
 
 
+def prospect_scoring(spark: SparkSession, base_path: str) -> DataFrame:
+    """Score every client without a contract: how likely they buy, and how many contacts that takes.
+
+    The prior is the share of the client's city and channel with a signed
+    consultation; the client's own outcomes update it.
+    """
+    t = tables(spark, base_path)
+    segment = ["city", "acquisition_channel"]
+    clients = t.client_profiles.select("client_sk", *segment).dropDuplicates(["client_sk"])
+    held = consultations(spark, base_path).where(F.col("client_sk").isNotNull() & F.col("outcome").isNotNull())
+    evidence = bayes.log_likelihood_ratio(stratum("outcome"), {"declined": (P_DECLINED_BUYER, P_DECLINED_OTHER)},
+                                          default=(1 - P_DECLINED_BUYER, 1 - P_DECLINED_OTHER))
+    record = held.groupBy("client_sk").agg(F.count("*").alias("n_outcomes"), F.sum(evidence).alias("_evidence"),
+                                           F.max(outcome_is("outcome", "signed")).alias("_signed"))
+    known = clients.join(record, "client_sk", "left")
+    priors = known.groupBy(*segment).agg((F.count_if("_signed") / F.count("*")).alias("prior"))
+    prospects = known.join(t.contracts.select("client_sk").distinct(), "client_sk", "left_anti")
+    belief = bayes.updated_belief(F.col("prior"), F.coalesce("_evidence", F.lit(0.0)))
+    scored = dist.with_group_values(prospects, priors, segment).select(
+        "client_sk", "prior", F.coalesce("n_outcomes", F.lit(0)).cast("long").alias("n_outcomes"), belief.alias("belief"))
+    rate = F.lit(P_FIT) * F.col("belief") + F.lit(P_OTHER) * (F.lit(1.0) - F.col("belief"))
+    return scored.withColumn("rate", rate).withColumn(
+        "attempts_needed", F.ceil(F.lit(math.log(1 - 0.8)) / F.log(F.lit(1.0) - F.col("rate"))).cast("int"))
+
+
+def regional_adviser_league(spark: SparkSession, base_path: str) -> DataFrame:
+    """Rank advisers within their region by conversion, as measured and as if all had the region's channel mix.
+
+    ``masked_wins`` counts colleagues who convert worse in every shared channel
+    and yet better overall.
+    """
+    roster = tables(spark, base_path).adviser_roster.select(F.col("adviser_sk").alias("entity"), "region")
+    counts = adviser_counts(spark, base_path).join(roster, "entity")
+    masked = rates.simpson_reversals(counts, min_shared=2, by=["region"]).groupBy(
+        F.col("stratum_winner").alias("entity")).agg(F.count("*").alias("masked_wins"))
+    place = lambda rate: F.rank().over(Window.partitionBy("region").orderBy(F.round(rate, 9).desc()))
+    return rates.standardised_rates(counts, ["region"]).join(masked, "entity", "left").select(
+        "region", F.col("entity").alias("adviser_sk"), "trials", "pooled_rate", "adjusted_rate",
+        place("pooled_rate").alias("pooled_rank"), place("adjusted_rate").alias("adjusted_rank"),
+        F.coalesce("masked_wins", F.lit(0)).cast("long").alias("masked_wins"))
+
+
 def consultation_count_frequencies(spark: SparkSession, base_path: str) -> DataFrame:
     c = tables(spark, base_path).consultations.where(F.col("client_sk").isNotNull())
     per_client = c.groupBy("client_sk").agg(F.count_distinct("consultation_id").alias("c"))
@@ -232,3 +276,43 @@ SELECT channel, k, consultation_id, running_rate, abs(running_rate - target) AS
        target - 1 / sqrt(k) AS band_low, target + 1 / sqrt(k) AS band_high
 FROM r
 """
+
+PROSPECT_SCORING_SQL = """
+WITH c AS (
+  SELECT client_sk, count(*) AS n,
+         sum(CASE WHEN o = 'declined' THEN ln(0.55 / 0.92) ELSE ln(0.45 / 0.08) END) AS llr, bool_or(o = 'signed') AS signed
+  FROM (SELECT client_sk, lower(regexp_replace(outcome, '^\\s+|\\s+$', '', 'g')) AS o
+        FROM (SELECT DISTINCT * FROM consultations) WHERE client_sk IS NOT NULL AND outcome IS NOT NULL)
+  GROUP BY 1
+), k AS (
+  SELECT client_sk, city, acquisition_channel, coalesce(n, 0) AS n_outcomes, coalesce(llr, 0) AS llr,
+         avg(CASE WHEN signed THEN 1.0 ELSE 0.0 END) OVER (PARTITION BY city, acquisition_channel) AS prior
+  FROM (SELECT DISTINCT client_sk, city, acquisition_channel FROM client_profiles) LEFT JOIN c USING (client_sk)
+), b AS (
+  SELECT *, CASE WHEN prior IN (0, 1) THEN prior ELSE 1 / (1 + exp(-ln(prior / (1 - prior)) - llr)) END AS belief
+  FROM k WHERE client_sk NOT IN (SELECT client_sk FROM contracts)
+)
+SELECT client_sk, prior, n_outcomes, belief, 0.45 * belief + 0.08 * (1 - belief) AS rate,
+       ceil(ln(0.2) / ln(1 - (0.45 * belief + 0.08 * (1 - belief))))::INTEGER AS attempts_needed
+FROM b
+"""
+
+REGIONAL_ADVISER_LEAGUE_SQL = _COUNTS + """
+, g AS (SELECT k.*, r.region FROM k JOIN adviser_roster r USING (adviser_sk)),
+w AS (SELECT region, stratum, sum(trials) AS weight FROM g GROUP BY 1, 2),
+a AS (
+  SELECT region, adviser_sk, sum(trials) AS trials, sum(successes) / sum(trials) AS pooled_rate,
+         sum(weight * successes / trials) / sum(weight) AS adjusted_rate
+  FROM g JOIN w USING (region, stratum) GROUP BY 1, 2
+), s AS (
+  SELECT x.adviser_sk, y.adviser_sk AS other
+  FROM g x JOIN g y ON x.stratum = y.stratum AND x.region = y.region AND x.adviser_sk <> y.adviser_sk
+  GROUP BY 1, 2
+  HAVING count(*) >= 2 AND bool_and(x.successes * y.trials > y.successes * x.trials)
+     AND sum(x.successes) * sum(y.trials) < sum(y.successes) * sum(x.trials)
+)
+SELECT a.*, rank() OVER (PARTITION BY region ORDER BY round(pooled_rate, 9) DESC) AS pooled_rank,
+       rank() OVER (PARTITION BY region ORDER BY round(adjusted_rate, 9) DESC) AS adjusted_rank,
+       (SELECT count(*) FROM s WHERE s.adviser_sk = a.adviser_sk) AS masked_wins
+FROM a
+"""

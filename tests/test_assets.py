@@ -13,6 +13,8 @@ CASES = [
     ("assets_quintile_shares", a.ASSETS_QUINTILE_SHARES_SQL),
     ("assets_pareto_tail", a.ASSETS_PARETO_TAIL_SQL),
     ("wealth_inequality_timeline", a.WEALTH_INEQUALITY_TIMELINE_SQL),
+    ("assets_tail_fit_curve", a.ASSETS_TAIL_FIT_CURVE_SQL),
+    ("wealth_mobility", a.WEALTH_MOBILITY_SQL),
 ]
 
 

@@ -13,6 +13,8 @@ CASES = [
     ("consultation_count_frequencies", c.CONSULTATION_COUNT_FREQUENCIES_SQL),
     ("consultation_running_tally", c.CONSULTATION_RUNNING_TALLY_SQL),
     ("conversion_running_mean", c.CONVERSION_RUNNING_MEAN_SQL),
+    ("prospect_scoring", c.PROSPECT_SCORING_SQL),
+    ("regional_adviser_league", c.REGIONAL_ADVISER_LEAGUE_SQL),
 ]
 
 

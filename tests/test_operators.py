@@ -1,14 +1,16 @@
 """Operators on small hand-made inputs with answers worked out by hand."""
 
 import math
+import random
+import statistics
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import calendar_dim
-from starledger.functions.distributions import (beta_cdf, beta_quantile, cauchy_cdf, cauchy_pdf, cauchy_quantile,
-                                                 normal_cdf)
+from starledger.functions.distributions import (beta_cdf, beta_quantile, binomial_pmf, cauchy_cdf, cauchy_pdf,
+                                                 cauchy_quantile, normal_cdf, poisson_pmf)
 from starledger.operators import bayes, distributions, inequality, rates, reports, sequences
 from starledger.operators.load import assign_keys, derive_measures, weighted_assign
 
@@ -431,3 +433,43 @@ def test_hashed_uniform_matches_python_md5(spark):
     for r in got:
         want = int(hashlib.md5(f"7:{r['id']}".encode()).hexdigest()[:13], 16) / 2 ** 52
         assert r["u"] == want
+
+
+def test_running_medians_of_skewed_groups_match_plain_medians(spark):
+    draw = random.Random(3)
+    values = {"hot": [draw.choice([1.0, 2.0, draw.random() * 9]) for _ in range(3000)], "one": [5.0],
+              None: [draw.random() for _ in range(70)]}
+    rows = [(g, i, v) for g, vs in values.items() for i, v in enumerate(vs, 1)]
+    marks = [(g, k) for g, vs in values.items() for k in {1, 2, 7, len(vs) // 2, len(vs)} if 1 <= k <= len(vs)]
+    out = sequences.running_medians(spark.createDataFrame(rows, "g string, pos long, x double"), ["g"], "pos", "x",
+                                    spark.createDataFrame(marks, "g string, k long"), buckets=16)
+    got = {(r.g, r.k): r["median"] for r in out.collect()}
+    assert set(got) == {m for m in marks if m[0] is not None}
+    assert all(approx(v, statistics.median(values[g][:k]), 1e-12) for (g, k), v in got.items())
+
+
+def test_count_models_of_large_and_small_counts(spark):
+    ks = spark.createDataFrame([(k,) for k in (-1, 0, 1, 15, 16, 17, 18, 10_000_000)], "k long")
+    got = {r.k: r for r in ks.select("k", binomial_pmf("k", 17, 0.3).alias("b"), poisson_pmf("k", 12.5).alias("p"),
+                                     binomial_pmf("k", 20_000_000, 0.5).alias("large")).collect()}
+    for k in (0, 1, 15, 16, 17):
+        assert math.isclose(got[k].b, math.comb(17, k) * 0.3 ** k * 0.7 ** (17 - k), rel_tol=1e-12)
+        assert math.isclose(got[k].p, math.exp(-12.5) * 12.5 ** k / math.factorial(k), rel_tol=1e-12)
+    assert got[-1].b == got[18].b == got[-1].p == 0
+    # The middle of a symmetric binomial by Stirling's series.
+    assert math.isclose(got[10_000_000].large, (1 - 1 / 8e7) / math.sqrt(math.pi * 1e7), rel_tol=1e-9)
+
+
+def test_causes_of_several_dimensions_each_sum_to_one(spark):
+    rows = [("a", "x", True, 3), ("a", None, False, 5), ("b", "x", True, 1), ("b", "y", None, 1)]
+    out = bayes.root_causes(spark.createDataFrame(rows, "p string, q string, bad boolean, w int"), ["p", "q"], F.col("bad"), "w")
+    got = {(r.dimension, r.source): (r.total, r.failed, r.share, r.posterior) for r in out.collect()}
+    assert got == {("p", "a"): (8, 3, 0.8, 0.75), ("p", "b"): (2, 1, 0.2, 0.25), ("q", "x"): (4, 4, 0.4, 1.0),
+                   ("q", "y"): (1, 0, 0.1, 0.0), ("q", "unknown"): (5, 0, 0.5, 0.0)}
+
+
+def test_beliefs_from_listed_outcomes(spark):
+    ratio = bayes.log_likelihood_ratio(F.col("o"), {"no": (0.2, 0.8), "maybe": (0.5, 0.5)}, default=(0.9, 0.3))
+    df = spark.createDataFrame([("no", 0.5), ("maybe", 0.5), (None, 0.5), ("no", 0.0), ("no", 1.0)], "o string, prior double")
+    got = [r[0] for r in df.select(bayes.updated_belief(F.col("prior"), ratio)).collect()]
+    assert all(map(approx, got, [0.2, 0.5, 0.75, 0.0, 1.0]))

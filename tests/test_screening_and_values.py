@@ -23,6 +23,8 @@ CASES = [
     (c, "contract_value_error_scaling", c.CONTRACT_VALUE_ERROR_SCALING_SQL),
     (c, "cancellation_root_cause", c.CANCELLATION_ROOT_CAUSE_SQL),
     (c, "commission_concentration", c.COMMISSION_CONCENTRATION_SQL),
+    (c, "lost_value_attribution", c.LOST_VALUE_ATTRIBUTION_SQL),
+    (c, "typical_value_stability", c.TYPICAL_VALUE_STABILITY_SQL),
 ]
 
 
