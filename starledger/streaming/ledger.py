@@ -1,13 +1,16 @@
 """Streaming ingest of the premium ledger and daily collection totals.
 
-Each micro-batch appends its well-formed rows and its malformed rows (with
-the reason) to per-batch folders.  The clean ledger is the earliest-received
-copy of each payment over everything ingested, so the result is the same for
-any arrival order, batch size or number of restarts.
+Both keep the clean ledger, one row per payment, as a table by month of booking
+(see ``streaming.periods``).  A micro-batch merges its rows into the months
+they belong to and reads no others.  Of a payment's copies the one received
+first counts, so the result is the same for any arrival order, batch size or
+number of restarts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,9 +18,12 @@ from pyspark.sql import types as T
 from starledger.plans.ledger import KINDS, LEDGER_COLUMNS, clean_ledger, well_formed
 from starledger.session import durable_root
 from starledger.sources.tables import RAW_SCHEMAS
+from starledger.streaming.periods import PeriodTable
 from starledger.streaming.runner import BatchLog, run_available, stream_source
 
 LEDGER_SCHEMA = RAW_SCHEMAS["premium_payments"]
+#: Days from the start of a booking day until later payments for it are late.
+ALLOWANCE_DAYS = 8
 QUARANTINE_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
@@ -26,31 +32,36 @@ def _reason() -> F.Column:
             .when(~F.col("kind").isin(*KINDS) | F.col("kind").isNull(), "unknown kind"))
 
 
+def ledger_table(spark: SparkSession, root: str) -> PeriodTable:
+    return PeriodTable(spark, f"{root}/ledger", LEDGER_SCHEMA, "booked_at", clean_ledger)
+
+
 def ingest_ledger(spark: SparkSession, base_path: str, root: str | None = None,
-                  max_files_per_trigger: int | None = None) -> BatchLog:
+                  max_files_per_trigger: int | None = None) -> PeriodTable:
     root = root or durable_root(spark, "payment_ledger", base_path)
-    log = BatchLog(spark, root)
+    log, ledger = BatchLog(spark, root), ledger_table(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(batch.where(~well_formed(batch) | F.col("kind").isNull()).withColumn("reason", _reason()),
                   batch_id, "quarantine")
-        log.write(batch.where(well_formed(batch)), batch_id, "ingested")
+        manifest, _ = ledger.merge(batch.where(well_formed(batch)), batch_id)
+        ledger.commit(manifest, batch_id)
 
     source = stream_source(spark, base_path, "premium_payments", max_files_per_trigger)
     run_available(source, f"{root}/_checkpoint", handle)
-    return log
+    return ledger
 
 
 def payment_ledger_ingest(spark: SparkSession, base_path: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The clean ledger after streaming in everything available."""
-    log = ingest_ledger(spark, base_path, root, max_files_per_trigger)
-    return clean_ledger(log.read("ingested", LEDGER_SCHEMA)).select(*LEDGER_COLUMNS)
+    ledger = ingest_ledger(spark, base_path, root, max_files_per_trigger)
+    return ledger.read(ledger.manifest()["periods"]).select(*LEDGER_COLUMNS)
 
 
 def _classified(ledger: DataFrame) -> DataFrame:
     booking = F.to_date("booked_at")
-    deadline = F.date_add(booking, 8).cast("timestamp_ntz")
+    deadline = F.date_add(booking, ALLOWANCE_DAYS).cast("timestamp_ntz")
     return ledger.select("payment_id", booking.alias("booking_date"), "amount", "outcome",
                          (F.col("received_at") < deadline).alias("on_time"))
 
@@ -64,40 +75,62 @@ def daily_totals(ledger: DataFrame) -> DataFrame:
         F.count_if(~F.col("on_time")).alias("late_count"))
 
 
+DAY_SCHEMA = T.StructType([
+    T.StructField("booking_date", T.DateType()), T.StructField("on_time_paid_count", T.LongType()),
+    T.StructField("on_time_paid_amount", T.DoubleType()), T.StructField("late_count", T.LongType()),
+    T.StructField("batch_id", T.IntegerType())])
+
+
+def emitted_days(log: BatchLog) -> DataFrame:
+    """The current row of every day whose allowance has passed."""
+    rows = log.read("emitted_days", DAY_SCHEMA)
+    last = F.max_by(F.struct(*DAY_SCHEMA.names[1:4]), "batch_id").alias("_last")
+    return rows.groupBy("booking_date").agg(last).select("booking_date", "_last.*")
+
+
 def payment_collections_stream(spark: SparkSession, base_path: str, root: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily on-time collections and late counts by booking day.
 
-    A day is emitted (appended to ``emitted_days``) in the first micro-batch
-    whose latest arrival is past the day's seven-day allowance; payments for
-    an emitted day that arrive afterwards go to ``late_after_emit``.  The
-    returned table is the final result over the whole feed.
+    The newest arrival so far is the stream's clock.  Once it passes a day's
+    allowance, the day's totals are emitted.  Payments that arrive later are
+    late by their own arrival time: the day is emitted again with a higher late
+    count and unchanged totals.  The returned table adds the days that are
+    still open.
     """
     root = root or durable_root(spark, "payment_collections", base_path)
-    log = BatchLog(spark, root)
-    day_schema = T.StructType([T.StructField("booking_date", T.DateType()),
-                               T.StructField("on_time_paid_count", T.LongType()),
-                               T.StructField("on_time_paid_amount", T.DoubleType()),
-                               T.StructField("late_count", T.LongType()),
-                               T.StructField("batch_id", T.IntegerType())])
+    log, ledger = BatchLog(spark, root), ledger_table(spark, root)
+    closing = F.date_add("booking_date", ALLOWANCE_DAYS).cast("timestamp_ntz")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         clean = batch.where(well_formed(batch))
-        log.write(clean, batch_id, "ingested")
-        ledger = clean_ledger(log.read("ingested", LEDGER_SCHEMA))
-        emitted = log.read("emitted_days", day_schema).where(F.col("batch_id") < batch_id).select("booking_date")
-        late = _classified(clean).join(emitted, "booking_date", "left_semi")
-        log.write(late, batch_id, "late_after_emit")
-        closed = daily_totals(ledger).join(emitted, "booking_date", "left_anti")
-        # The event-time horizon is one number per micro-batch.
-        newest = ledger.agg(F.max("received_at")).first()[0]
-        if newest is not None:
-            closed = closed.where(F.date_add(F.col("booking_date"), 8).cast("timestamp_ntz") <= F.lit(newest))
-            log.write(closed, batch_id, "emitted_days")
+        manifest, touched = ledger.merge(clean, batch_id)
+        before = dt.datetime.fromisoformat(manifest["notes"].get("clock", "0001-01-01"))
+        newest = clean.agg(F.max("received_at")).first()[0]
+        clock = max(before, newest or before)
+        # Days close while the clock passes them, which may be in months without new payments.
+        passed = {p for p in manifest["periods"] if before <= _month_closed(p) and _month_start(p) <= clock}
+        days = daily_totals(ledger.read({p: b for p, b in manifest["periods"].items() if p in touched | passed}))
+        log.write(days.where(closing <= F.lit(clock)), batch_id, "emitted_days")
+        manifest["notes"]["clock"] = clock.isoformat()
+        ledger.commit(manifest, batch_id)
 
     source = stream_source(spark, base_path, "premium_payments", max_files_per_trigger)
     run_available(source, f"{root}/_checkpoint", handle)
-    return daily_totals(clean_ledger(log.read("ingested", LEDGER_SCHEMA)))
+    manifest = ledger.manifest()
+    clock = dt.datetime.fromisoformat(manifest["notes"].get("clock", "0001-01-01"))
+    recent = ledger.read({p: b for p, b in manifest["periods"].items() if _month_closed(p) > clock})
+    return emitted_days(log).unionByName(daily_totals(recent).where(closing > F.lit(clock)))
+
+
+def _month_start(period: str) -> dt.datetime:
+    """When the month's first day may close."""
+    return dt.datetime.fromisoformat(period)
+
+
+def _month_closed(period: str) -> dt.datetime:
+    """A time by which all days of the month have closed."""
+    return dt.datetime.fromisoformat(period) + dt.timedelta(days=31 + ALLOWANCE_DAYS)
 
 
 # Reference SQL (DuckDB): daily collections over the clean ledger.

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -56,10 +57,11 @@ def _split_copy(spark, src_dir, dst_dir, table, parts):
 
 @pytest.mark.parametrize("job,table,sql", [
     (ledger_streams.payment_ledger_ingest, "premium_payments", ledger_plans.CLEAN_LEDGER_SQL),
+    (ledger_streams.payment_collections_stream, "premium_payments", ledger_streams.PAYMENT_COLLECTIONS_SQL),
     (state.contract_status_stream, "contract_updates", warehouse.CONTRACT_STATUS_SQL),
     (state.prospect_belief_stream, "consultations", state.PROSPECT_BELIEF_SQL),
     (contract_streams.contract_ingest_stream, "contracts", contract_streams.CONTRACT_INGEST_SQL),
-], ids=["ledger", "status", "belief", "contracts"])
+], ids=["ledger", "collections", "status", "belief", "contracts"])
 def test_stream_survives_restart_and_small_batches(spark, odd_dir, job, table, sql):
     base = tempfile.mkdtemp(prefix="stream-input-")
     staged, files, target = _split_copy(spark, odd_dir, base, table, 4)
@@ -74,3 +76,24 @@ def test_stream_survives_restart_and_small_batches(spark, odd_dir, job, table, s
     again = job(spark, base, root=root, max_files_per_trigger=1)
     assert_matches(out, duck(odd_dir), sql)
     assert_matches(again, duck(odd_dir), sql)
+
+
+PAYMENT = "payment_id long, contract_sk long, kind string, amount double, outcome string, due_date date, booked_at timestamp_ntz, " \
+          "received_at timestamp_ntz, remittance string"
+
+
+def test_late_payments_raise_the_late_count_of_an_emitted_day(spark):
+    """Made-up payments in three deliveries: on time, past the day's allowance, and a copy of the first."""
+    base, root = tempfile.mkdtemp(prefix="late-in-"), tempfile.mkdtemp(prefix="late-")
+    def deliver(*rows):
+        values = [(i, 1, "premium", 10.0, "paid", None, dt.datetime(2024, 1, 3), dt.datetime(2024, *received), None) for i, received in rows]
+        spark.createDataFrame(values, PAYMENT).coalesce(1).write.mode("append").parquet(f"{base}/premium_payments.parquet")
+        result = ledger_streams.payment_collections_stream(spark, base, root=root).collect()
+        stored = ledger_streams.emitted_days(ledger_streams.BatchLog(spark, root)).collect()
+        return [tuple(r)[1:] for r in result], [tuple(r)[1:] for r in stored]
+
+    assert deliver((1, (1, 4)), (2, (1, 10))) == ([(2, 20.0, 0)], [])
+    assert deliver((3, (1, 11))) == ([(2, 20.0, 1)],) * 2
+    assert deliver((1, (2, 20)), (4, (2, 21))) == ([(2, 20.0, 2)],) * 2
+    ledger = ledger_streams.ledger_table(spark, root)
+    assert ledger.read(ledger.manifest()["periods"]).count() == 4
