@@ -21,6 +21,8 @@ ASSIGNED_LENGTH = 6
 KINDS = ("assign", "access", "hex", "owned")
 #: More owners than this make a token a copied example.
 OWNERS = 1
+#: Matches whose places are worked out together.
+BLOCK = 64
 
 
 def spans(text: Column, pattern: str) -> Column:
@@ -32,7 +34,7 @@ def spans(text: Column, pattern: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     empty = F.array().cast("array<struct<found:string,start:int,end:int>>")
     pieces = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), empty.alias("out"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<found:string,start:int,end:int>>>").alias("out"))
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.char_length(pair["before"])
@@ -40,9 +42,19 @@ def spans(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(state["out"], F.array(F.struct(
             pair["found"].alias("found"), begin.alias("start"), end.alias("end")))).alias("out"))
 
+    def step_block(state: Column, block: Column) -> Column:
+        inner = F.aggregate(block, F.struct(state["at"].alias("at"), empty.alias("out")), step)
+        return F.struct(inner["at"].alias("at"), F.concat(state["out"], F.array(inner["out"])).alias("out"))
+
     pairs = F.arrays_zip(F.slice(pieces, 1, F.size(found)).alias("before"), found.alias("found"))
-    return F.when(F.regexp_count(text, F.lit(pattern)) > 0,
-                  F.aggregate(pairs, start, step, lambda s: s["out"])).otherwise(empty)
+    def places(pairs: Column) -> Column:
+        # Appending copies a list, so long lists grow by blocks.
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK).cast("int")),
+                             lambda b: F.slice(pairs, b * BLOCK + 1, F.lit(BLOCK)))
+        return F.aggregate(blocks, start, step_block, lambda s: F.flatten(s["out"]))
+
+    # The list of one element names the pairs, which would else be found anew for every block.
+    return F.when(F.regexp_count(text, F.lit(pattern)) > 0, F.transform(F.array(pairs), places)[0]).otherwise(empty)
 
 
 def _listed(found: Column) -> Column:
