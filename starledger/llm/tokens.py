@@ -27,7 +27,8 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 CUT = re.compile(r" (?=\S)")
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
-KEPT_COUNTS = 1_000_000
+#: Counts that a worker keeps, and the longest piece in characters whose count is kept.
+KEPT_COUNTS, KEPT_LENGTH = 500_000, 48
 
 
 @cache
@@ -136,7 +137,9 @@ class PrefixCounter:
         if count is None:
             if len(self.pieces) >= KEPT_COUNTS:
                 self.pieces.clear()
-            count = self.pieces[piece] = self.prefix_counts(piece.encode("utf-8"))[-1]
+            count = self.prefix_counts(piece.encode("utf-8"))[-1]
+            if len(piece) <= KEPT_LENGTH:
+                self.pieces[piece] = count
         return count
 
     def _count(self, text: str) -> int:
@@ -158,7 +161,9 @@ class PrefixCounter:
             total = self._count(first)
             for x in rest:
                 if (count := known.get(x)) is None:
-                    count = known[x] = self._count(" " + x)
+                    count = self._count(" " + x)
+                    if len(x) <= KEPT_LENGTH:
+                        known[x] = count
                 total += count
             return total
 
@@ -205,7 +210,7 @@ def token_counts(docs: DataFrame, vocabulary_path: str, limit: int = TOKEN_LIMIT
         counter = _counters.get(hash(shared.value))
         if counter is None:
             counter = _counters[hash(shared.value)] = PrefixCounter(shared.value)
-            gc.disable()  # the tables hold no cycles, and scanning them again and again doubles the time
+            gc.freeze()  # the tables hold no cycles, and scanning them again and again doubles the time
         sizes = utf8(texts)[1]
         strings = [t.as_py() or "" for t in texts]
         counts = [counter.count(t) for t in strings]
