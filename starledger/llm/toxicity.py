@@ -25,7 +25,7 @@ DIMENSIONS = 4
 #: Bound of the training sample: documents, and bytes of each; longer labelled texts are not drawn.
 SAMPLE_ROWS = 4000
 SAMPLE_BYTES = 1 << 15
-EPOCHS = 40
+EPOCHS = 80
 RATE = 0.1
 DECAY = 1e-4
 LEAST_DOCUMENTS = 5
