@@ -73,23 +73,23 @@ def metric_stability(per_replicate: DataFrame, by, metric: str, expected: float)
     )
 
 
-def root_cause(df: DataFrame, source: str, failed: Column, weight: str | None = None) -> DataFrame:
-    """Per source: share, failure rate, overall rate and posterior share of failures.
+def root_cause(df: DataFrame, source: str, failed: Column, weight: str | None = None, by=()) -> DataFrame:
+    """Within each ``by`` group, per source: share, failure rate, overall rate and posterior share of failures.
 
     ``weight`` names a column that says how many cases a row stands for, so
     that a summarised table can be used; a row without it stands for none.
     """
     cases = F.lit(1) if weight is None else F.coalesce(F.col(weight), F.lit(0))
-    per = df.groupBy(source).agg(F.sum(cases).alias("contracts"),
+    per = df.groupBy(*by, source).agg(F.sum(cases).alias("contracts"),
                                  F.sum(F.when(failed, cases).otherwise(0)).alias("cancelled"))
-    everything = Window.partitionBy()
+    everything = Window.partitionBy(*by)
     j = per.select("*", F.sum("contracts").over(everything).alias("_all"),
                    F.sum("cancelled").over(everything).alias("_bad"))
     share = F.try_divide("contracts", "_all")
     rate = F.try_divide("cancelled", "contracts")
     overall = F.try_divide("_bad", "_all")
     return j.select(
-        source, "contracts", "cancelled",
+        *by, source, "contracts", "cancelled",
         share.alias("share"), rate.alias("failure_rate"), overall.alias("overall_rate"),
         F.when(F.col("_bad") > 0, F.try_divide("cancelled", "_bad")).alias("posterior"),
     )

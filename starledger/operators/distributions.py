@@ -134,24 +134,43 @@ def quantile_map(df: DataFrame, u: str, family: str, params: dict | None = None,
     return df.withColumn(out or family, quantile(F.col(u)))
 
 
-def bin_count_matrix(df: DataFrame, batch: str, x: str, bins: int, lo: float = 0.0, hi: float = 1.0) -> DataFrame:
-    """Zero-filled counts per (batch, bin) with batch totals and each bin's mean count."""
+def bin_count_matrix(df: DataFrame, batch: str, x: str, bins: int, lo: float = 0.0, hi: float = 1.0,
+                     by=()) -> DataFrame:
+    """Zero-filled counts per (batch, bin) with batch totals and each bin's mean count, all within the ``by`` group.
+
+    NULL groups are left out.
+    """
+    keys = [*by, batch]
     step = (hi - lo) / bins
-    binned = df.select(batch, equal_width_bin(F.col(x), F.lit(lo), F.lit(step), bins).alias("bin")).where(
+    binned = df.select(*keys, equal_width_bin(F.col(x), F.lit(lo), F.lit(step), bins).alias("bin")).where(
         F.col("bin").isNotNull())
-    counts = binned.groupBy(batch, "bin").agg(F.count(F.lit(1)).alias("count"))
-    totals = counts.groupBy(batch).agg(F.sum("count").alias("batch_total"))
-    spine = totals.select(batch, "batch_total", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    full = spine.join(counts, [batch, "bin"], "left").select(
-        batch, F.col("bin").cast("int").alias("bin"), F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+    counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
+    totals = counts.groupBy(*keys).agg(F.sum("count").alias("batch_total"))
+    spine = totals.select(*keys, "batch_total", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    full = spine.join(counts, [*keys, "bin"], "left").select(
+        *keys, F.col("bin").cast("int").alias("bin"), F.coalesce("count", F.lit(0)).cast("long").alias("count"),
         F.col("batch_total").cast("long").alias("batch_total"))
-    # Each bin's mean over all batches is a five-row aggregate, joined back by bin.
-    means = full.groupBy("bin").agg(F.avg("count").alias("bin_mean"))
-    return full.join(F.broadcast(means), "bin").select(batch, "bin", "count", "batch_total", "bin_mean")
+    # Each bin's mean over all batches is a small aggregate, joined back by bin.
+    means = full.groupBy(*by, "bin").agg(F.avg("count").alias("bin_mean"))
+    return full.join(group_table(means) if by else F.broadcast(means), [*by, "bin"]).select(*keys, "bin", "count", "batch_total", "bin_mean")
+
 
+SPINE_BLOCK = 4096
 
-def count_frequencies(counts: DataFrame, k: str) -> DataFrame:
-    """Relative frequency of every integer from min(k) to max(k), gaps as 0."""
+
+def count_frequencies(counts: DataFrame, k: str, by=()) -> DataFrame:
+    """Relative frequency of every integer from min(k) to max(k), gaps as 0, per ``by`` group; NULL groups are left out."""
+    by = list(by)
+    if by:
+        span = counts.groupBy(*by).agg(F.min(k).alias("_low"), F.max(k).alias("_high"), F.count(F.lit(1)).alias("_total")).where(
+            "_low IS NOT NULL")
+        # A wide range is laid out in blocks, so no row holds all its numbers.
+        blocks = span.withColumn("_from", F.explode(F.sequence("_low", "_high", F.lit(SPINE_BLOCK).cast(counts.schema[k].dataType))))
+        spine = blocks.select(*by, "_total", F.explode(F.sequence("_from", F.least(F.col("_from") + SPINE_BLOCK - 1, "_high"))).alias(k))
+        freq = counts.groupBy(*by, k).agg(F.count(F.lit(1)).alias("clients"))
+        clients = F.coalesce("clients", F.lit(0))
+        return spine.join(freq, [*by, k], "left").select(*by, F.col(k).cast("long").alias("k"), clients.cast("long").alias("clients"),
+                                                         (clients / F.col("_total")).alias("frequency"))
     freq = counts.groupBy(k).agg(F.count(F.lit(1)).alias("clients"))
     low, high, total = counts.agg(F.min(k), F.max(k), F.count(F.lit(1))).first()
     bounds = (0, 0) if low is None else (int(low), int(high) + 1)
@@ -162,12 +181,12 @@ def count_frequencies(counts: DataFrame, k: str) -> DataFrame:
     )
 
 
-def count_model_fit(values: DataFrame, k: str, n: int, p: float) -> DataFrame:
+def count_model_fit(values: DataFrame, k: str, n: int, p: float, by=()) -> DataFrame:
     """Observed shares of integer counts beside Binomial(n, p), Poisson(np) and Normal(np, np(1-p))."""
     mean, var = n * p, n * p * (1 - p)
-    freq = count_frequencies(values, k)
+    freq = count_frequencies(values, k, by)
     # The population variance of the counts follows from the frequency table itself.
-    whole = Window.partitionBy()
+    whole = Window.partitionBy(*by)
     weight = F.col("clients").cast("double")
     n_all = F.sum(weight).over(whole)
     mean_k = F.sum(weight * F.col("k")).over(whole) / n_all
@@ -175,7 +194,7 @@ def count_model_fit(values: DataFrame, k: str, n: int, p: float) -> DataFrame:
     freq = freq.withColumn("observed_var", second - mean_k * mean_k)
     kk = F.col("k")
     return freq.select(
-        "k",
+        *by, "k",
         F.col("frequency").alias("observed"),
         binomial_pmf(kk, n, p).alias("binomial"),
         poisson_pmf(kk, mean).alias("poisson"),
@@ -189,21 +208,21 @@ def count_model_fit(values: DataFrame, k: str, n: int, p: float) -> DataFrame:
     )
 
 
-def correlation_matrix(wide: DataFrame, cols: list[str], names: list[int]) -> DataFrame:
-    """Pearson r for every pair of columns (population form), in long form; NULL for a constant column."""
+def correlation_matrix(wide: DataFrame, cols: list[str], names: list[int], by=()) -> DataFrame:
+    """Per ``by`` group, Pearson r for every pair of columns (population form), in long form; NULL for a constant column."""
     aggs = []
     for i in range(len(cols)):
         aggs.append(F.stddev_pop(cols[i]).alias(f"_sd{i}"))
         for j in range(i + 1, len(cols)):
             aggs.append(F.covar_pop(cols[i], cols[j]).alias(f"_cv{i}_{j}"))
-    stats = wide.agg(*aggs)
+    stats = wide.groupBy(*by).agg(*aggs)
     pairs = []
     for i in range(len(cols)):
         for j in range(i + 1, len(cols)):
             den = F.col(f"_sd{i}") * F.col(f"_sd{j}")
             r = F.when(den > 0, F.col(f"_cv{i}_{j}") / den)
             pairs.append(F.struct(F.lit(names[i]).alias("bin_a"), F.lit(names[j]).alias("bin_b"), r.alias("r")))
-    return stats.select(F.explode(F.array(*pairs)).alias("p")).select("p.bin_a", "p.bin_b", "p.r")
+    return stats.select(*by, F.explode(F.array(*pairs)).alias("p")).select(*by, "p.bin_a", "p.bin_b", "p.r")
 
 
 def linear_fit(df: DataFrame, by, x: str, y: str) -> DataFrame:

@@ -28,11 +28,11 @@ def stratum_counts(rows: DataFrame, entity: str, stratum: Column, success: Colum
     )
 
 
-def compare_strata(counts: DataFrame, a, b) -> DataFrame:
-    """Two entities side by side per stratum; ``a`` wins only on a strictly higher rate."""
+def compare_strata(counts: DataFrame, a, b, by=()) -> DataFrame:
+    """Two entities side by side per ``by`` group and stratum; ``a`` wins only on a strictly higher rate."""
     two = counts.where(F.col("entity").isin(a, b))
     side = lambda who, col: F.coalesce(F.sum(F.when(F.col("entity") == who, F.col(col))), F.lit(0)).cast("long")
-    wide = two.groupBy("stratum").agg(
+    wide = two.groupBy(*by, "stratum").agg(
         side(a, "successes").alias("a_successes"), side(a, "trials").alias("a_trials"),
         side(b, "successes").alias("b_successes"), side(b, "trials").alias("b_trials"),
     )
@@ -40,7 +40,7 @@ def compare_strata(counts: DataFrame, a, b) -> DataFrame:
         F.col("a_successes") * F.col("b_trials") > F.col("b_successes") * F.col("a_trials")
     )
     return wide.select(
-        "stratum", "a_successes", "a_trials",
+        *by, "stratum", "a_successes", "a_trials",
         F.try_divide(F.col("a_successes").cast("double"), F.col("a_trials").cast("double")).alias("a_rate"),
         "b_successes", "b_trials",
         F.try_divide(F.col("b_successes").cast("double"), F.col("b_trials").cast("double")).alias("b_rate"),
@@ -48,9 +48,9 @@ def compare_strata(counts: DataFrame, a, b) -> DataFrame:
     )
 
 
-def pooled_rates(counts: DataFrame) -> DataFrame:
-    """Per entity: pooled rate and the unweighted mean of its stratum rates."""
-    return counts.groupBy("entity").agg(
+def pooled_rates(counts: DataFrame, by=()) -> DataFrame:
+    """Per ``by`` group and entity: pooled rate and the unweighted mean of its stratum rates."""
+    return counts.groupBy(*by, "entity").agg(
         F.sum("successes").cast("long").alias("successes"),
         F.sum("trials").cast("long").alias("trials"),
         (F.sum("successes") / F.sum("trials")).alias("pooled_rate"),
@@ -59,13 +59,13 @@ def pooled_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-def rate_decomposition(counts: DataFrame) -> DataFrame:
-    """Each stratum's trial share, cumulative share (by stratum name) and contribution."""
-    whole = Window.partitionBy("entity")
-    running = Window.partitionBy("entity").orderBy("stratum").rowsBetween(Window.unboundedPreceding, 0)
+def rate_decomposition(counts: DataFrame, by=()) -> DataFrame:
+    """Within each ``by`` group and entity, each stratum's trial share, cumulative share (by stratum name) and contribution."""
+    whole = Window.partitionBy(*by, "entity")
+    running = Window.partitionBy(*by, "entity").orderBy("stratum").rowsBetween(Window.unboundedPreceding, 0)
     share = F.col("trials") / F.sum("trials").over(whole)
     return counts.select(
-        "entity", "stratum", "trials", "successes",
+        *by, "entity", "stratum", "trials", "successes",
         share.alias("trial_share"),
         (F.sum("trials").over(running) / F.sum("trials").over(whole)).alias("cumulative_share"),
         (F.col("successes") / F.col("trials")).alias("stratum_rate"),

@@ -160,25 +160,25 @@ def running_medians(rows: DataFrame, by, position: str, x: str, checkpoints: Dat
     return picked.select(*by, "k", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) / 2).alias("median"))
 
 
-def error_scaling(rows: DataFrame, position: str, x: str, sizes) -> DataFrame:
+def error_scaling(rows: DataFrame, position: str, x: str, sizes, by=()) -> DataFrame:
     """Population std of the means of disjoint, complete batches, for each batch size m.
 
-    ``position`` numbers the rows 1..n; batch j of size m holds positions
+    ``position`` numbers the rows of each ``by`` group 1..n; batch j of size m holds positions
     j*m + 1 .. (j+1)*m, and an incomplete last batch is left out.  Beside
     each std: 1/sqrt(m), and that curve rescaled to pass through the first
     size's std.  Batch means are a partial aggregate, so no batch is ever
     collected.
     """
     sizes = [int(m) for m in sizes]
-    exploded = rows.select(position, x, F.explode(F.array(*[F.lit(m) for m in sizes])).alias("size"))
+    exploded = rows.select(*by, position, x, F.explode(F.array(*[F.lit(m) for m in sizes])).alias("size"))
     batched = exploded.withColumn("batch", F.expr(f"({position} - 1) div size"))
-    means = batched.groupBy("size", "batch").agg(F.avg(x).alias("_mean"), F.count(F.lit(1)).alias("_cnt"))
-    per = means.where(F.col("_cnt") == F.col("size")).groupBy("size").agg(
+    means = batched.groupBy(*by, "size", "batch").agg(F.avg(x).alias("_mean"), F.count(F.lit(1)).alias("_cnt"))
+    per = means.where(F.col("_cnt") == F.col("size")).groupBy(*by, "size").agg(
         F.count(F.lit(1)).alias("n_batches"), F.stddev_pop("_mean").alias("std_of_means"))
-    # One row per batch size: a window over the whole of this small table.
-    ref = F.max(F.when(F.col("size") == sizes[0], F.col("std_of_means"))).over(Window.partitionBy())
+    # One row per group and batch size.
+    ref = F.max(F.when(F.col("size") == sizes[0], F.col("std_of_means"))).over(Window.partitionBy(*by))
     return per.select(
-        F.col("size").cast("int").alias("size"), "n_batches", "std_of_means",
+        *by, F.col("size").cast("int").alias("size"), "n_batches", "std_of_means",
         (F.lit(1.0) / F.sqrt(F.col("size").cast("double"))).alias("inv_sqrt"),
         (ref * F.sqrt(F.lit(float(sizes[0])) / F.col("size"))).alias("scaled_reference"))
 

@@ -6,6 +6,7 @@ import statistics
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import calendar_dim
@@ -473,3 +474,28 @@ def test_beliefs_from_listed_outcomes(spark):
     df = spark.createDataFrame([("no", 0.5), ("maybe", 0.5), (None, 0.5), ("no", 0.0), ("no", 1.0)], "o string, prior double")
     got = [r[0] for r in df.select(bayes.updated_belief(F.col("prior"), ratio)).collect()]
     assert all(map(approx, got, [0.2, 0.5, 0.75, 0.0, 1.0]))
+
+
+def test_grouped_operators_equal_ungrouped_ones_on_each_group(spark, batting):
+    draw = random.Random(11)
+    rows = [(draw.choice("ab"), i // 10, i, draw.random(), draw.randint(0, 6)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, batch long, i long, x double, k long")
+    placed = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("i")))
+    two = batting.withColumn("g", F.lit("a")).unionByName(batting.withColumn("g", F.lit("b")).withColumn("trials", F.col("trials") + 9))
+    cases = [
+        (df, lambda d, **by: distributions.bin_count_matrix(d, "batch", "x", 4, **by)),
+        (df, lambda d, **by: distributions.count_frequencies(d, "k", **by)),
+        (df, lambda d, **by: distributions.count_model_fit(d, "k", 6, 0.5, **by)),
+        (df, lambda d, **by: distributions.correlation_matrix(d, ["x", "k", "i"], [0, 1, 2], **by)),
+        (placed, lambda d, **by: sequences.error_scaling(d, "pos", "x", [2, 5], **by)),
+        (df, lambda d, **by: bayes.root_cause(d, "k", F.col("x") < 0.3, **by)),
+        (two, lambda d, **by: rates.compare_strata(d, "Justice", "Jeter", **by)),
+        (two, lambda d, **by: rates.pooled_rates(d, **by)),
+        (two, lambda d, **by: rates.rate_decomposition(d, **by)),
+    ]
+    flat = lambda rows: sorted([tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows], key=str)
+    for data, run in cases:
+        both = run(data, by=["g"])
+        for group in "ab":
+            one = run(data.where(F.col("g") == group))
+            assert flat(both.where(F.col("g") == group).drop("g").collect()) == flat(one.collect())
