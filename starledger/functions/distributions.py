@@ -175,7 +175,7 @@ def stirling_rest(k) -> Column:
 
 def _distance(k: Column, mean) -> Column:
     """k ln(mean / k) + k, less its value ``mean`` for k = mean; exact also where k and the mean are large and close."""
-    return k * F.log1p((F.lit(mean) - k) / k)
+    return k * F.log1p((_c(mean) - k) / k)
 
 
 def binomial_pmf(k, n: int, p: float) -> Column:
@@ -189,6 +189,19 @@ def binomial_pmf(k, n: int, p: float) -> Column:
             .when(kd == n, F.lit(math.exp(n * math.log(p)))).otherwise(between))
 
 
+def poisson_log_tail(k, mean) -> Column:
+    """ln P(X >= k) for a Poisson count, for k above the mean, finite also where the chance is too small for a double.
+
+    The chance of k itself times the sum of all later ones relative to it.
+    """
+    kd, m = _c(k).cast("double"), _c(mean).cast("double")
+    own = _distance(kd, m) - (m - kd) - F.log(F.lit(2 * math.pi) * kd) / 2 - stirling_rest(kd)
+    terms = F.sequence(F.lit(1), F.ceil(F.lit(12.0) * F.sqrt(kd) + 60).cast("int"))
+    later = F.aggregate(terms, F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum")), lambda s, j: F.struct(
+        (s["term"] * m / (kd + j)).alias("term"), (s["sum"] + s["term"] * m / (kd + j)).alias("sum")), lambda s: s["sum"])
+    return own + F.log(later)
+
+
 def poisson_pmf(k, lam: float) -> Column:
     """The chance of k events where ``lam`` are expected, for counts of any size."""
     kd = _c(k).cast("double")

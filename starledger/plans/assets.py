@@ -109,6 +109,31 @@ def wealth_mobility(spark: SparkSession, base_path: str) -> DataFrame:
         F.try_divide(clients, origin).alias("share"))
 
 
+def assets_change_by_channel(spark: SparkSession, base_path: str) -> DataFrame:
+    """What moved client assets between neighbouring dates, per acquisition channel: clients who came or left, gains, losses.
+
+    Each holding closes its own date and opens the next one, so both meet in
+    one aggregate per client instead of a join of the table with itself.
+    """
+    h = _holdings(spark, base_path)
+    dates = h.select("valuation_date").distinct()  # one row per quarter
+    steps = dates.select("valuation_date", F.lead("valuation_date").over(Window.orderBy("valuation_date")).alias("_next"))
+    sides = h.join(F.broadcast(steps), "valuation_date").select("client_sk", F.explode(F.array(
+        F.struct(F.col("valuation_date").alias("at"), F.lit(None).cast("double").alias("opening"), F.col(X).alias("closing")),
+        F.struct(F.col("_next").alias("at"), F.col(X).alias("opening"), F.lit(None).cast("double").alias("closing")))).alias("s"))
+    first = steps.agg(F.min("valuation_date").alias("_first"))
+    per_client = sides.where("s.at IS NOT NULL").groupBy(F.col("s.at").alias("valuation_date"), "client_sk").agg(
+        F.max("s.opening").alias("opening"), F.max("s.closing").alias("closing")).join(F.broadcast(first), F.col("valuation_date") > F.col("_first"))
+    channels = tables(spark, base_path).client_profiles.select("client_sk", "acquisition_channel").dropDuplicates(["client_sk"])
+    known = per_client.join(channels, "client_sk", "left").withColumn("channel", F.coalesce("acquisition_channel", F.lit("unknown")))
+    change = F.col("closing") - F.col("opening")
+    total = lambda value, name: F.coalesce(F.sum(value), F.lit(0.0)).alias(name)
+    return known.groupBy("valuation_date", "channel").agg(
+        total(F.col("opening"), "opening"), total(F.when(F.col("opening").isNull(), F.col("closing")), "joined_assets"),
+        total(F.when(F.col("closing").isNull(), F.col("opening")), "left_assets"), total(F.when(change > 0, change), "gains"),
+        total(F.when(change < 0, -change), "losses"), total(F.col("closing"), "closing"))
+
+
 def wealth_inequality_timeline(spark: SparkSession, base_path: str) -> DataFrame:
     """Total, mean, median, mean/median, Gini and top-1% share per valuation date, from one ranking."""
     return ineq.inequality_timeline(_holdings(spark, base_path), "valuation_date", X)
@@ -231,7 +256,9 @@ SELECT valuation_date, point, x, above / n AS observed_share,
 FROM p JOIN c USING (valuation_date, point)
 """
 
-WEALTH_MOBILITY_SQL = _HOLDINGS.replace("SELECT valuation_date, assets_eur AS x FROM", "SELECT valuation_date, client_sk, assets_eur AS x FROM") + """
+_CLIENT_HOLDINGS = _HOLDINGS.replace("SELECT valuation_date, assets_eur AS x FROM", "SELECT valuation_date, client_sk, assets_eur AS x FROM")
+
+WEALTH_MOBILITY_SQL = _CLIENT_HOLDINGS + """
 , b AS (
   SELECT a.valuation_date AS from_date, z.valuation_date AS to_date,
          ntile(5) OVER (PARTITION BY a.valuation_date ORDER BY a.x, a.client_sk) AS from_quintile,
@@ -245,3 +272,19 @@ WEALTH_MOBILITY_SQL = _HOLDINGS.replace("SELECT valuation_date, assets_eur AS x
 )
 SELECT *, clients / nullif(sum(clients) OVER (PARTITION BY from_date, from_quintile), 0) AS share FROM m
 """
+
+ASSETS_CHANGE_BY_CHANNEL_SQL = _CLIENT_HOLDINGS + """
+, steps AS (SELECT valuation_date, lag(valuation_date) OVER (ORDER BY valuation_date) AS before FROM (SELECT DISTINCT valuation_date FROM h)),
+o AS (SELECT d.valuation_date, client_sk, x AS opening FROM h JOIN steps d ON h.valuation_date = d.before),
+c AS (SELECT valuation_date, client_sk, x AS closing FROM h JOIN steps USING (valuation_date) WHERE before IS NOT NULL),
+b AS (
+  SELECT valuation_date, opening, closing, coalesce(acquisition_channel, 'unknown') AS channel
+  FROM o FULL JOIN c USING (valuation_date, client_sk)
+       LEFT JOIN (SELECT DISTINCT client_sk, acquisition_channel FROM client_profiles) USING (client_sk)
+)
+SELECT valuation_date, channel, coalesce(sum(opening), 0) AS opening, coalesce(sum(closing) FILTER (WHERE opening IS NULL), 0) AS joined_assets,
+       coalesce(sum(opening) FILTER (WHERE closing IS NULL), 0) AS left_assets,
+       coalesce(sum(closing - opening) FILTER (WHERE closing > opening), 0) AS gains,
+       coalesce(sum(opening - closing) FILTER (WHERE closing < opening), 0) AS losses, coalesce(sum(closing), 0) AS closing
+FROM b GROUP BY 1, 2
+"""

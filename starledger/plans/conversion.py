@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.cleaning import outcome_is, stratum, trim_space
+from starledger.functions.distributions import poisson_log_tail
 from starledger.operators import bayes, rates, sequences
 from starledger.operators import distributions as dist
 from starledger.plans.common import tables
@@ -126,6 +127,29 @@ def regional_adviser_league(spark: SparkSession, base_path: str) -> DataFrame:
         F.coalesce("masked_wins", F.lit(0)).cast("long").alias("masked_wins"))
 
 
+SURGE_FROM, SURGE_DAYS = "2020-01-01", 2557
+
+
+def consultation_surge_days(spark: SparkSession, base_path: str) -> DataFrame:
+    """Days on which a region held more consultations than a Poisson model with its mean explains.
+
+    A day counts if chance alone would bring fewer than one such day in the
+    whole span.  Days without consultations lower the mean.
+    """
+    roster = tables(spark, base_path).adviser_roster.select("adviser_sk", "region")
+    day = F.col("held_at").cast("date")
+    held = consultations(spark, base_path).groupBy("adviser_sk", day.alias("day")).agg(F.count("*").alias("n"))
+    within = F.date_diff("day", F.lit(SURGE_FROM).cast("date")).between(0, SURGE_DAYS - 1)
+    counts = held.where(within).join(roster, "adviser_sk").groupBy("region", "day").agg(F.sum("n").alias("consultations"))
+    model = counts.groupBy("region").agg((F.sum("consultations") / SURGE_DAYS).alias("expected"),
+                                         (F.sum(F.col("consultations") * F.col("consultations")) / SURGE_DAYS).alias("_square"))
+    high = dist.with_group_values(counts, model, ["region"]).where("consultations > expected")
+    tail = high.withColumn("_tail", poisson_log_tail(F.col("consultations"), F.col("expected")))
+    return tail.where(F.col("_tail") < -math.log(SURGE_DAYS)).select(
+        "region", "day", "consultations", "expected", (-F.col("_tail") / math.log(10)).alias("surprise"),
+        ((F.col("_square") - F.col("expected") * F.col("expected")) / F.col("expected")).alias("dispersion"))
+
+
 def consultation_count_frequencies(spark: SparkSession, base_path: str) -> DataFrame:
     c = tables(spark, base_path).consultations.where(F.col("client_sk").isNotNull())
     per_client = c.groupBy("client_sk").agg(F.count_distinct("consultation_id").alias("c"))
@@ -316,3 +340,19 @@ SELECT a.*, rank() OVER (PARTITION BY region ORDER BY round(pooled_rate, 9) DESC
        (SELECT count(*) FROM s WHERE s.adviser_sk = a.adviser_sk) AS masked_wins
 FROM a
 """
+
+CONSULTATION_SURGE_DAYS_SQL = """
+WITH c AS (
+  SELECT region, CAST(held_at AS DATE) AS day, count(*) AS n
+  FROM (SELECT DISTINCT * FROM consultations) JOIN adviser_roster USING (adviser_sk)
+  WHERE CAST(held_at AS DATE) BETWEEN DATE '2020-01-01' AND DATE '2026-12-31' GROUP BY 1, 2
+), m AS (SELECT region, sum(n) / 2557 AS expected, sum(n * n) / 2557 AS square FROM c GROUP BY 1),
+t AS (
+  SELECT region, day, n, expected, square,
+         n * ln(expected) - expected - lgamma(n + 1) + ln(list_sum(list_transform(range(0, 400), lambda j:
+           exp(j * ln(expected) - lgamma(n + 1 + j) + lgamma(n + 1))))) AS tail
+  FROM c JOIN m USING (region) WHERE n > expected
+)
+SELECT region, day, n AS consultations, expected, -tail / ln(10) AS surprise, (square - expected * expected) / expected AS dispersion
+FROM t WHERE 2557 * exp(tail) < 1
+"""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.cleaning import canon_status, outcome_is, stratum
 from starledger.operators.asof import asof_join, latest_earlier
 from starledger.plans.common import tables
 from starledger.plans.conversion import consultations
+from starledger.plans.warehouse import base_statuses
 
 
 def status_periods(updates: DataFrame) -> DataFrame:
@@ -35,6 +36,45 @@ def contract_status_history(spark: SparkSession, base_path: str) -> DataFrame:
     return status_periods(updates.join(t.contracts.select("contract_sk").distinct(), "contract_sk", "left_semi"))
 
 
+LAST_DAY = "2026-12-31"
+
+
+def contract_persistency(spark: SparkSession, base_path: str) -> DataFrame:
+    """Per product category, the share of contracts not cancelled at each age in months.
+
+    Contracts still running, and completed ones, count until they drop out of
+    sight.  Those that ended without a dated change are left out.
+    """
+    t = tables(spark, base_path)
+    signed = t.contracts.select("contract_sk", "product_sk", "signing_date_sk").join(
+        t.product_catalog.select("product_sk", "product_category"), "product_sk").withColumn("_signed", signing_day()).where(
+        F.col("_signed").between("2020-01-01", LAST_DAY)).select("contract_sk", "product_category", "_signed").distinct()
+    ends = contract_status_history(spark, base_path).where(
+        F.col("status").isin("Cancelled", "Completed") & (F.col("valid_from").cast("date") <= LAST_DAY)).groupBy("contract_sk").agg(
+        F.min(F.struct("valid_from", "status")).alias("_end"))
+    known = signed.join(ends, "contract_sk", "left").join(base_statuses(t.contracts), "contract_sk", "left")
+    known = known.where(F.col("_end").isNotNull() | ~F.coalesce(F.col("base_status"), F.lit("")).isin("Cancelled", "Completed"))
+    months = lambda day: F.year(day) * 12 + F.month(day)
+    until = F.coalesce(F.col("_end.valid_from").cast("date"), F.lit(LAST_DAY).cast("date"))
+    ages = known.select("product_category", F.greatest(months(until) - months("_signed"), F.lit(0)).alias("age_months"),
+                        F.coalesce(F.col("_end.status") == "Cancelled", F.lit(False)).alias("_cancelled"))
+    counts = ages.groupBy("product_category", "age_months").agg(F.count("*").alias("_ended"), F.count_if("_cancelled").alias("cancelled"))
+    # From here on there is one row per category and month.
+    grid = counts.groupBy("product_category").agg(F.max("age_months").alias("_last")).select(
+        "product_category", F.explode(F.sequence(F.lit(0), "_last")).alias("age_months"))
+    full = grid.join(counts, ["product_category", "age_months"], "left").fillna(0, ["_ended", "cancelled"])
+    by_age = Window.partitionBy("product_category").orderBy("age_months")
+    later = by_age.rowsBetween(0, Window.unboundedFollowing)
+    full = full.withColumn("at_risk", F.sum("_ended").over(later))
+    kept = F.product(1 - F.col("cancelled") / F.col("at_risk")).over(by_age.rowsBetween(Window.unboundedPreceding, 0))
+    return full.select("product_category", "age_months", "at_risk", "cancelled", kept.alias("persistency"))
+
+
+def signing_day() -> Column:
+    """The day that ``signing_date_sk`` (YYYYMMDD) names, NULL if there is none."""
+    return F.try_to_date(F.col("signing_date_sk").cast("string"), "yyyyMMdd")
+
+
 def signing_attribution(spark: SparkSession, base_path: str) -> DataFrame:
     """Credit each signed contract to its client's last consultation up to the signing day.
 
@@ -42,8 +82,7 @@ def signing_attribution(spark: SparkSession, base_path: str) -> DataFrame:
     earlier consultation keep their row, with NULL in its columns.
     """
     signed = tables(spark, base_path).contracts.select("contract_sk", "client_sk", "adviser_sk", "signing_date_sk").distinct()
-    day = F.try_to_date(F.col("signing_date_sk").cast("string"), "yyyyMMdd")
-    signed = signed.withColumn("_day", day).where(F.col("_day").between("2020-01-01", "2026-12-31")).withColumn(
+    signed = signed.withColumn("_day", signing_day()).where(F.col("_day").between("2020-01-01", "2026-12-31")).withColumn(
         "_until", F.date_add("_day", 1).cast("timestamp_ntz"))
     held = consultations(spark, base_path).where(~outcome_is("outcome", "no_show")).select(
         "client_sk", "held_at", "consultation_id", stratum("channel").alias("channel"), F.col("adviser_sk").alias("_adviser"))
@@ -92,3 +131,29 @@ SELECT contract_sk, client_sk, adviser_sk, signing_date_sk, consultation_id,
        holder = adviser_sk AS same_adviser
 FROM j WHERE place = 1
 """
+
+CONTRACT_PERSISTENCY_SQL = f"""
+WITH hist AS ({CONTRACT_STATUS_HISTORY_SQL}),
+e AS (
+  SELECT contract_sk, min(valid_from) AS ended, arg_min(status, valid_from) AS how
+  FROM hist WHERE status IN ('Cancelled', 'Completed') AND CAST(valid_from AS DATE) <= DATE '2026-12-31' GROUP BY 1
+), b AS (
+  SELECT contract_sk, CASE WHEN count(DISTINCT coalesce(s, '?')) = 1 THEN any_value(s) END AS base FROM (
+    SELECT contract_sk, CASE WHEN lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) IN ('active', 'completed', 'cancelled')
+                             THEN lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) END AS s FROM contracts) GROUP BY 1
+), s AS (
+  SELECT DISTINCT contract_sk, product_category, CAST(try_strptime(CAST(signing_date_sk AS VARCHAR), '%Y%m%d') AS DATE) AS day
+  FROM contracts JOIN product_catalog USING (product_sk)
+), a AS (
+  SELECT product_category, how = 'Cancelled' AS cancelled,
+         greatest(0, datediff('month', day, coalesce(CAST(ended AS DATE), DATE '2026-12-31'))) AS age
+  FROM s LEFT JOIN e USING (contract_sk) LEFT JOIN b USING (contract_sk)
+  WHERE day BETWEEN DATE '2020-01-01' AND DATE '2026-12-31' AND (ended IS NOT NULL OR coalesce(base, '') NOT IN ('completed', 'cancelled'))
+), g AS (
+  SELECT product_category, unnest(range(0, max(age) + 1)) AS m FROM a GROUP BY 1
+), r AS (
+  SELECT product_category, m AS age_months, count(*) FILTER (WHERE age >= m) AS at_risk, count(*) FILTER (WHERE age = m AND cancelled) AS cancelled
+  FROM g JOIN a USING (product_category) GROUP BY 1, 2
+)
+SELECT *, product(1 - cancelled / at_risk) OVER (PARTITION BY product_category ORDER BY age_months) AS persistency FROM r
+"""

@@ -44,6 +44,56 @@ def screening_observed_vs_expected(spark: SparkSession, base_path: str) -> DataF
     return bayes.observed_vs_expected(screening_confusion_matrix(spark, base_path), ["rule_set"], PRIOR, TPR, FPR)
 
 
+CATCH_PERCENT = 97
+
+
+def screening_cutoff_choice(spark: SparkSession, base_path: str) -> DataFrame:
+    """How well the risk score separates suspicious contracts, and the highest cut-off that catches 97% of them.
+
+    Equal scores are counted together first, so a common score is one row of
+    the ranking that gives the running counts.
+    """
+    by = ["rule_set"]
+    scored = reviewed(spark, base_path).where(F.col("risk_score").isNotNull() & ~F.isnan("risk_score"))
+    per_score = scored.groupBy(*by, "risk_score").agg(F.count_if("confirmed").alias("hits"), F.count_if(~F.col("confirmed")).alias("others"))
+    ranked = rank_rows(per_score, by, ["risk_score"], sums=["hits", "others"], label="cutoffs")
+    totals = ranked.sizes.select(*by, F.col("total_hits").alias("p"), F.col("total_others").alias("q")).where("p > 0")
+    rows = ranked.rows.join(group_table(totals), by)
+    caught, alarms = F.expr("p - cum_hits + hits"), F.expr("q - cum_others + others")
+    chosen = rows.groupBy(*by, "p", "q").agg(
+        F.sum(F.col("hits") * (F.col("cum_others") - F.col("others") / 2)).alias("_won"),
+        F.max(F.when(caught * 100 >= F.col("p") * CATCH_PERCENT, F.struct(F.col("risk_score").alias("cutoff"), caught.alias("tp"),
+                                                                         alarms.alias("fp")))).alias("c"))
+    n = F.col("p") + F.col("q")
+    return chosen.select(
+        *by, n.alias("n"), F.try_divide(F.col("_won"), F.col("p").cast("double") * F.col("q")).alias("auc"), "c.cutoff",
+        (F.col("c.tp") / F.col("p")).alias("sensitivity"), F.try_divide("c.fp", "q").alias("false_positive_rate"),
+        (F.col("c.tp") / (F.col("c.tp") + F.col("c.fp"))).alias("precision"), ((F.col("c.tp") + F.col("c.fp")) / n).alias("positive_rate"))
+
+
+def screening_review_queue(spark: SparkSession, base_path: str) -> DataFrame:
+    """Contracts with pending screenings by the chance that they are suspicious, and the share of all suspicion up to each place.
+
+    Each rule set's measured rates say how much its verdicts count; where they
+    are missing or certain, the stated quality stands in.
+    """
+    measured = screening_confusion_matrix(spark, base_path)
+    usable = lambda c, stated: F.when((F.col(c) > 0) & (F.col(c) < 1), F.col(c)).otherwise(F.lit(stated))
+    quality = measured.select("rule_set", usable("sensitivity", TPR).alias("_hit"), usable("false_positive_rate", FPR).alias("_alarm"))
+    pending = tables(spark, base_path).screening_results.where(F.col("confirmed").isNull()).join(group_table(quality), "rule_set", "left")
+    hit, alarm = F.coalesce("_hit", F.lit(TPR)), F.coalesce("_alarm", F.lit(FPR))
+    evidence = F.when(F.col("flagged"), F.log(hit / alarm)).otherwise(F.log((1 - hit) / (1 - alarm)))
+    queue = pending.groupBy("contract_sk").agg(F.count("*").alias("n_pending"), F.count_if("flagged").alias("n_flagged"),
+                                               F.sum(evidence).alias("_evidence"))
+    queue = queue.withColumn("belief", bayes.updated_belief(F.lit(PRIOR), F.col("_evidence"))).withColumn("_level", F.round("belief", 9))
+    # Equal beliefs share a place, so places come from one row for each belief.
+    levels = queue.groupBy("_level").agg(F.count("*").alias("_n"), F.sum("belief").alias("_sum"))
+    ranked = rank_rows(levels, [], [F.desc("_level")], sums=["_n", "_sum"], label="review-queue")
+    places = ranked.rows.join(F.broadcast(ranked.sizes.select("total__sum"))).select(
+        "_level", F.expr("cum__n - _n + 1").alias("queue_rank"), (F.col("cum__sum") / F.col("total__sum")).alias("covered"))
+    return queue.join(places, "_level").select("contract_sk", "n_pending", "n_flagged", "belief", "queue_rank", "covered")
+
+
 def screening_metric_stability(spark: SparkSession, base_path: str) -> DataFrame:
     """Precision per screening month, then its spread around the stated-quality precision."""
     r = reviewed(spark, base_path).withColumn("replicate", F.date_trunc("month", "screened_at"))
@@ -194,3 +244,35 @@ SELECT bin_a::INTEGER AS bin_a, bin_b::INTEGER AS bin_b,
        -0.25 AS expected_r
 FROM pairs GROUP BY 1, 2
 """
+
+SCREENING_CUTOFF_CHOICE_SQL = """
+WITH r AS (
+  SELECT rule_set, risk_score AS s, confirmed AS c FROM screening_results
+  WHERE confirmed IS NOT NULL AND risk_score IS NOT NULL AND CAST(risk_score AS VARCHAR) NOT ILIKE '%nan%'
+), t AS (SELECT rule_set, count(*) FILTER (WHERE c) AS p, count(*) FILTER (WHERE NOT c) AS q FROM r GROUP BY 1 HAVING p > 0),
+v AS (SELECT rule_set, s, count(*) FILTER (WHERE c) AS hits, count(*) FILTER (WHERE NOT c) AS others FROM r GROUP BY 1, 2),
+w AS (
+  SELECT v.*, p, q, sum(hits) OVER (PARTITION BY rule_set ORDER BY s DESC) AS tp, sum(others) OVER (PARTITION BY rule_set ORDER BY s DESC) AS fp
+  FROM v JOIN t USING (rule_set)
+), a AS (SELECT rule_set, sum(hits * (q - fp + others / 2)) / nullif(any_value(p) * any_value(q), 0) AS auc FROM w GROUP BY 1),
+b AS (SELECT *, row_number() OVER (PARTITION BY rule_set ORDER BY s DESC) AS k FROM w WHERE 100 * tp >= 97 * p)
+SELECT rule_set, p + q AS n, auc, s AS cutoff, tp / p AS sensitivity, fp / nullif(q, 0) AS false_positive_rate,
+       tp / (tp + fp) AS precision, (tp + fp) / (p + q) AS positive_rate
+FROM b JOIN a USING (rule_set) WHERE k = 1
+"""
+
+SCREENING_REVIEW_QUEUE_SQL = _REVIEWED + """
+, q AS (
+  SELECT rule_set, tp / nullif(tp + fn, 0) AS hit, fp / nullif(fp + tn, 0) AS alarm FROM cm
+), e AS (
+  SELECT s.*, CASE WHEN hit > 0 AND hit < 1 THEN hit ELSE 0.97 END AS h, CASE WHEN alarm > 0 AND alarm < 1 THEN alarm ELSE 0.05 END AS a
+  FROM (SELECT DISTINCT * FROM screening_results WHERE confirmed IS NULL) s LEFT JOIN q USING (rule_set)
+), b AS (
+  SELECT contract_sk, count(*) AS n_pending, count(*) FILTER (WHERE flagged) AS n_flagged,
+         1 / (1 + exp(-ln(0.02 / 0.98) - sum(CASE WHEN flagged THEN ln(h / a) ELSE ln((1 - h) / (1 - a)) END))) AS belief
+  FROM e GROUP BY 1
+)
+SELECT *, rank() OVER (ORDER BY round(belief, 9) DESC) AS queue_rank,
+       sum(belief) OVER (ORDER BY round(belief, 9) DESC) / sum(belief) OVER () AS covered
+FROM b
+"""

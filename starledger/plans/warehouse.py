@@ -208,6 +208,13 @@ def star_csv_export(spark: SparkSession, base_path: str, root: str | None = None
     return out.select("table_name", "rows_written", "rows_read_back", "mismatched_rows")
 
 
+def base_statuses(contracts: DataFrame) -> DataFrame:
+    """``contract_sk, base_status``: the contract's own status, NULL where its rows disagree."""
+    base = contracts.distinct().select("contract_sk", canon_status("status").alias("_s")).groupBy("contract_sk").agg(
+        F.count_distinct(F.coalesce(F.col("_s"), F.lit("\u0000"))).alias("_variants"), F.max("_s").alias("_s"))
+    return base.select("contract_sk", F.when(F.col("_variants") == 1, F.col("_s")).alias("base_status"))
+
+
 def merge_status_updates(contracts: DataFrame, updates: DataFrame):
     """Current status per known contract from its latest change by business time.
 
@@ -215,9 +222,7 @@ def merge_status_updates(contracts: DataFrame, updates: DataFrame):
     distinct updates whose contract is unknown.  Each side is reduced to one
     row per contract before the join.
     """
-    base = contracts.distinct().select("contract_sk", canon_status("status").alias("_s")).groupBy("contract_sk").agg(
-        F.count_distinct(F.coalesce(F.col("_s"), F.lit("\u0000"))).alias("_variants"), F.max("_s").alias("_s"))
-    base = base.select("contract_sk", F.when(F.col("_variants") == 1, F.col("_s")).alias("base_status"))
+    base = base_statuses(contracts)
     # Rows that share an update_id are copies of one change.
     distinct_updates = updates.dropDuplicates(["update_id"])
     latest = distinct_updates.groupBy("contract_sk").agg(

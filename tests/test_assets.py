@@ -15,6 +15,7 @@ CASES = [
     ("wealth_inequality_timeline", a.WEALTH_INEQUALITY_TIMELINE_SQL),
     ("assets_tail_fit_curve", a.ASSETS_TAIL_FIT_CURVE_SQL),
     ("wealth_mobility", a.WEALTH_MOBILITY_SQL),
+    ("assets_change_by_channel", a.ASSETS_CHANGE_BY_CHANNEL_SQL),
 ]
 
 

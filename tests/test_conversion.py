@@ -15,6 +15,7 @@ CASES = [
     ("conversion_running_mean", c.CONVERSION_RUNNING_MEAN_SQL),
     ("prospect_scoring", c.PROSPECT_SCORING_SQL),
     ("regional_adviser_league", c.REGIONAL_ADVISER_LEAGUE_SQL),
+    ("consultation_surge_days", c.CONSULTATION_SURGE_DAYS_SQL),
 ]
 
 

@@ -11,7 +11,8 @@ from tests.oracle import assert_matches, duck
 
 
 @pytest.mark.parametrize("name,sql", [("contract_status_history", history.CONTRACT_STATUS_HISTORY_SQL),
-                                      ("signing_attribution", history.SIGNING_ATTRIBUTION_SQL)])
+                                      ("signing_attribution", history.SIGNING_ATTRIBUTION_SQL),
+                                      ("contract_persistency", history.CONTRACT_PERSISTENCY_SQL)])
 def test_job_matches_reference_sql(spark, table_dir, name, sql):
     assert assert_matches(getattr(history, name)(spark, table_dir), duck(table_dir), sql) > 0
 

@@ -11,6 +11,8 @@ CASES = [
     (s, "screening_posterior", s.SCREENING_POSTERIOR_SQL),
     (s, "screening_observed_vs_expected", s.SCREENING_OBSERVED_VS_EXPECTED_SQL),
     (s, "screening_metric_stability", s.SCREENING_METRIC_STABILITY_SQL),
+    (s, "screening_cutoff_choice", s.SCREENING_CUTOFF_CHOICE_SQL),
+    (s, "screening_review_queue", s.SCREENING_REVIEW_QUEUE_SQL),
     (s, "risk_score_bin_matrix", s.RISK_SCORE_BIN_MATRIX_SQL),
     (s, "bin_count_model_fit", s.BIN_COUNT_MODEL_FIT_SQL),
     (s, "bin_correlation_matrix", s.BIN_CORRELATION_MATRIX_SQL),
