@@ -32,9 +32,9 @@ LEAF_BYTES = 64
 #: Above every rank.
 NEVER = (1 << 31) - 1
 #: Bytes of text whose distinct words are held at a time.
-STRETCH_BYTES = 3 << 20
+STRETCH_BYTES = 1 << 20
 #: Tokens that are decoded at a time.
-STRETCH_TOKENS = 1 << 20
+STRETCH_TOKENS = 1 << 18
 #: Bytes that surely begin a visible character; others may begin one of Unicode's blanks.
 VISIBLE = np.zeros(256, bool)
 VISIBLE[[*range(0x21, 0x7F), *(b for b in range(0xC3, 0xF5) if b not in (0xE1, 0xE2, 0xE3))]] = True
