@@ -79,16 +79,19 @@ def refresh_warehouse(spark: SparkSession, base_path: str, root: str | None = No
     if missing:
         raise FileNotFoundError(f"missing warehouse inputs: {', '.join(missing)}")
     t = tables(spark, base_path)
+    return publish_star(spark, root, {name: conform(getattr(t, raw), name) for name, (raw, _) in SOURCES.items()})
+
+
+def publish_star(spark: SparkSession, root: str, rows: dict[str, DataFrame]) -> str:
+    """Publish conformed rows as one version: those that break no rule, the others in quarantine."""
     writer = versioned.VersionWriter(spark, root)
     published: dict[str, DataFrame] = {}
     for name in ("dim_adviser", "dim_product", "dim_client"):
-        flagged = _flag_rules(conform(getattr(t, SOURCES[name][0]), name).distinct(), name)
-        published[name] = _write_split(writer, name, flagged)
+        published[name] = _write_split(writer, name, _flag_rules(rows[name].distinct(), name))
     published["dim_date"] = writer.write("dim_date", calendar_dim(spark))
     masters = {"adviser_sk": published["dim_adviser"], "client_sk": published["dim_client"],
                "product_sk": published["dim_product"], "signing_date_sk": published["dim_date"]}
-    fact = _flag_rules(conform(t.contracts, "fact_contracts").distinct(), "fact_contracts", masters)
-    _write_split(writer, "fact_contracts", fact)
+    _write_split(writer, "fact_contracts", _flag_rules(rows["fact_contracts"].distinct(), "fact_contracts", masters))
     return writer.commit()
 
 
