@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.textbatch import JOIN, append_columns, byte_class, lower_ascii, mix, text_pieces, word_bounds
+from starledger.llm.textbatch import (JOIN, append_columns, byte_class, lower_ascii, mix, shingle_hashes, text_pieces,
+                                      word_bounds, word_hashes)
 
 WINDOW = 10
 #: Bytes that no word holds once A-Z are lower case.
@@ -25,7 +26,9 @@ BETWEEN_WORDS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80
 IS_WORD = byte_class(outside=BETWEEN_WORDS)
 TO_BLANKS = bytes(b if IS_WORD[b] else 0x20 for b in range(256))
 #: Benchmark text that one search holds in memory; a larger benchmark is searched for in several steps.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
+#: Patterns whose blocks are looked up at once.
+SLICE = 1 << 18
 HEADS = np.array([(1 << 8 * k) - 1 for k in range(8)] + [(1 << 64) - 1], np.uint64)
 
 
@@ -39,22 +42,30 @@ def word_heads(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 class Patterns:
-    """The patterns of one length in words, with their shift table and ending buckets."""
+    """The patterns of one length in words, with their shift table and ending buckets.
 
-    def __init__(self, length: int, phrases: dict[bytes, set[int]]):
+    A pattern is kept as the place of its first word in the benchmark's words;
+    equal patterns form one group with the items that hold it.
+    """
+
+    def __init__(self, length: int, begin: np.ndarray, item: np.ndarray, code: np.ndarray, heads: np.ndarray):
         self.length, self.block = length, min(2, length)
         self.stride = length - self.block + 1
-        count = len(phrases)
-        self.bits = np.uint64(64 - max(12, (count * length * 16).bit_length()))
-        text = np.frombuffer(b" ".join(phrases), np.uint8)
-        heads = word_heads(text, *word_bounds(text, np.array([0, len(text)]), IS_WORD)).reshape(count, length)
-        self.shift = np.full(1 << (64 - int(self.bits)), self.stride, np.int16 if length < 1 << 15 else np.int64)
-        self.endings: dict[int, dict[bytes, set[int]]] = defaultdict(dict)
+        self.bits = np.uint64(64 - max(12, (min(len(begin) * length, len(heads)) * 8).bit_length()))
+        self.shift = np.full(1 << (64 - int(self.bits)), self.stride, np.int8 if length < 1 << 7 else np.int64)
+        place = np.empty(len(begin), np.int32)
         for end in range(self.block, length + 1):
-            blocks = self.blocks(heads[:, end - 2] if self.block == 2 else None, heads[:, end - 1])
-            np.minimum.at(self.shift, blocks, length - end)
-        for at, (phrase, items) in zip(blocks.tolist(), phrases.items()):
-            self.endings[at][phrase] = items
+            for at in range(0, len(begin), SLICE):
+                last = begin[at:at + SLICE] + (end - 1)
+                place[at:at + SLICE] = self.blocks(heads[last - 1] if self.block == 2 else None, heads[last])
+            self.shift[place] = length - end  # smaller at each step
+        order = np.lexsort((code, place))
+        place, code = place[order], code[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (place[1:] != place[:-1]) | (code[1:] != code[:-1])
+        first = np.flatnonzero(new)
+        self.places, self.begin = place[first], begin[order[first]]
+        self.items, self.upto = item[order], np.append(first, len(order))
 
     def blocks(self, before: np.ndarray | None, last: np.ndarray) -> np.ndarray:
         return (mix(last if before is None else before * JOIN + last) >> self.bits).astype(np.int64)
@@ -76,16 +87,42 @@ class Patterns:
         return np.concatenate(found or [at]), np.concatenate(places or [at])
 
 
+def plain_words(text: bytes) -> bytes:
+    """The words of a lower-case text with one blank between them."""
+    return b" ".join(text.translate(TO_BLANKS).split())
+
+
 class Searcher:
+    """All patterns of a part of the benchmark, in arrays that take a few times the size of its text."""
+
     def __init__(self, items: list[tuple[str | None, str]], window: int):
         self.ids = [i for i, _ in items]
-        phrases: dict[int, dict[bytes, set[int]]] = defaultdict(lambda: defaultdict(set))
-        for k, (_, text) in enumerate(items):
-            words = lower_ascii(np.frombuffer(text.encode("utf-8"), np.uint8)).tobytes().translate(TO_BLANKS).split()
-            size = min(window, len(words))
-            for i in range(len(words) - size + 1 if words else 0):
-                phrases[size][b" ".join(words[i:i + size])].add(k)
-        self.patterns = [Patterns(size, found) for size, found in sorted(phrases.items())]
+        texts, starts, ends, heads = [], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
+        found: dict[int, list] = defaultdict(list)
+        n_bytes = n_words = 0
+        for row, data, offsets in text_pieces(pa.array([text for _, text in items], pa.string())):
+            data = lower_ascii(data)
+            start, end = word_bounds(data, offsets, IS_WORD)
+            first, word = np.searchsorted(start, offsets), np.arange(len(start))
+            own = np.searchsorted(first, word, "right") - 1
+            size, hashes = np.minimum(np.diff(first), window)[own], word_hashes(data, start, end)
+            for length in np.unique(size).tolist():
+                begin = np.flatnonzero((size == length) & (word + length <= first[own + 1]))
+                found[length].append(((begin + n_words).astype(np.int32), (own[begin] + row).astype(np.int32),
+                                      shingle_hashes(hashes, length)[begin]))
+            texts.append(data.tobytes())
+            starts.append((start + n_bytes).astype(np.int32))
+            ends.append((end + n_bytes).astype(np.int32))
+            heads.append(word_heads(data, start, end))
+            n_bytes, n_words = n_bytes + len(data), n_words + len(start)
+        self.text, self.starts, self.ends = b"".join(texts), np.concatenate(starts), np.concatenate(ends)
+        heads = np.concatenate(heads)
+        self.patterns = [Patterns(length, *(np.concatenate(x) for x in zip(*found.pop(length))), heads)
+                         for length in sorted(found)]
+
+    def phrase(self, patterns: Patterns, group: int) -> bytes:
+        begin = int(patterns.begin[group])
+        return plain_words(self.text[self.starts[begin]:self.ends[begin + patterns.length - 1]])
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, dict[int, list], dict[int, set]]:
         """Words of each row; by row, the word spans of all matches and the items that they belong to."""
@@ -98,12 +135,18 @@ class Searcher:
             at, places = patterns.ends(heads)
             begin = at - patterns.length + 1
             row = np.searchsorted(first, at, "right") - 1
-            inside = begin >= first[row]
-            for b, e, r, place in zip(*(x[inside].tolist() for x in (begin, at, row, places))):
-                phrase = b" ".join(content[starts[b]:ends[e]].translate(TO_BLANKS).split())
-                if found := patterns.endings[place].get(phrase):
-                    spans[r].append((b - int(first[r]), e + 1 - int(first[r])))
-                    items[r] |= found
+            low, high = (np.searchsorted(patterns.places, places, side) for side in ("left", "right"))
+            inside = (begin >= first[row]) & (low < high)
+            groups = defaultdict(set)
+            for b, e, r, lo, hi in zip(*(x[inside].tolist() for x in (begin, at, row, low, high))):
+                phrase = plain_words(content[starts[b]:ends[e]])
+                for group in range(lo, hi):
+                    if phrase == self.phrase(patterns, group):
+                        spans[r].append((b - int(first[r]), e + 1 - int(first[r])))
+                        groups[r].add(group)
+            for r, held in groups.items():
+                for group in held:
+                    items[r].update(patterns.items[patterns.upto[group]:patterns.upto[group + 1]].tolist())
         return first[1:] - first[:-1], spans, items
 
 

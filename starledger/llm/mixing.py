@@ -115,6 +115,9 @@ def hash_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return state.drop("budget")
 
 
+ADDED = ("mix_size", "mix_source_size", "mix_target", "mix_copies")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """All columns of ``docs`` with ``mix_size, mix_source_size, mix_target`` and ``mix_copies``.
@@ -122,7 +125,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     ``mix_copies`` (0 to ``most``) says how often the mix takes the document.
     Texts that are NULL or have no word count 0 words; a NULL source is a source
     of its own, the last one.  Rows with the same id are taken alike.  An empty
-    table gives an empty result.
+    table gives an empty result.  Columns of ``docs`` with one of the new names
+    are replaced.
     """
     digest = F.xxhash64(F.col(id_col))
     sized = stored(docs.select(F.col(source_col).alias("source"), digest.alias("hash"),
@@ -133,7 +137,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     joined = docs.join(table, F.col(source_col).eqNullSafe(F.col("_mix.source")))
     leading = F.shiftrightunsigned(digest, 64 - BUCKET_BITS * LEVELS)
     copies = F.col("_mix.copies") + (leading < F.col("_mix.edge")).cast("long")
-    return joined.select(*[docs[c] for c in docs.columns], word_count(docs[text_col]).alias("mix_size"),
+    return joined.select(*[docs[c] for c in docs.columns if c not in ADDED], word_count(docs[text_col]).alias("mix_size"),
                          F.col("_mix.source_size").alias("mix_source_size"), F.col("_mix.target").alias("mix_target"),
                          F.least(copies, F.lit(most)).alias("mix_copies"))
 

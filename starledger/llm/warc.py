@@ -23,6 +23,8 @@ from starledger.session import new_work_dir, ship_package, stored
 
 END = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
+#: The profile of revisit records whose payload equals an earlier one.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Smaller payloads are always stored in full.
 REVISIT_BYTES = 1000
 FILE_RECORDS = 2000
@@ -56,7 +58,8 @@ def write_archives(pages: DataFrame, path: str, least: int = REVISIT_BYTES, reco
         F.lit(">\r\nWARC-Target-URI: "), header_value(F.col("url")),
         F.lit("\r\nWARC-Date: 1970-01-01T00:00:00Z\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nWARC-Payload-Length: "), F.col("size").cast("string"),
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("full").cast("string"), F.lit(">")))
+        F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: <urn:page:"),
+                                 F.col("full").cast("string"), F.lit(">")))
         .otherwise(F.lit("")),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(body).cast("string"), F.lit(END), body)

@@ -117,6 +117,30 @@ def test_benchmark_words(spark, docs):
     assert got[5] == got[6] == got[7] == got[0] == (0, [])
 
 
+def test_benchmark_words_match_brute_force(spark):
+    draw = random.Random(7)
+    text = lambda n: "".join(draw.choice(["a", "B", "cd", "é", "longerthaneight", "longerthanother"]) + draw.choice([" ", ", ", "\n"]) for _ in range(n))
+    items = [(i, text(draw.choice([0, 1, 3, 4, 5, 9]))) for i in range(60)] + [(60, text(40))]
+    items += [(61, items[60][1]), (62, None)]
+    texts = [(i, text(draw.randint(0, 60))) for i in range(60)] + [(60, "x " + items[60][1])]
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    wanted = {}
+    for i, t in texts:
+        own, hit, found = words(t), set(), set()
+        for item, passage in items:
+            of = words(passage)
+            size = min(4, len(of))
+            runs = {tuple(of[k:k + size]) for k in range(len(of) - size + 1)} if of else set()
+            for k in range(len(own) - size + 1):
+                if tuple(own[k:k + size]) in runs:
+                    hit |= set(range(k, k + size))
+                    found.add(str(item))
+        wanted[i] = (len(own), len(hit), sorted(found))
+    marked = mark_benchmark_words(spark.createDataFrame(texts, "doc_id bigint, text string"),
+                                  spark.createDataFrame(items, "item_id bigint, text string"), window=4)
+    assert {r.doc_id: (r.n_words, r.n_hit, r.hit_items) for r in marked.collect()} == wanted
+
+
 def test_secrets_and_owners(spark):
     # Made-up credentials.
     key, copied = "AKIA" + "Q7" * 10, "Zx9" * 10
@@ -148,7 +172,8 @@ def test_token_counts_match_the_tokenizer(spark, texts, docs):
 
 def test_mix_meets_targets_and_bounds(spark):
     rows = [(i, "w " * (1 + i % 7), "big" if i % 3 else f"s{i % 4}") for i in range(6000)] + [(-1, None, None), (-2, "", "none")]
-    mixed = mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mix_sources(table.selectExpr("*", "'clash' AS mix_size", "'clash' AS mix_copies")).collect()
     assert len(mixed) == len(rows) and max(r.mix_copies for r in mixed) <= 3
     for source in {r.source for r in mixed}:
         own = [r for r in mixed if r.source == source]
