@@ -27,6 +27,7 @@ IS_WORD = byte_class(outside=BETWEEN_WORDS)
 TO_BLANKS = bytes(b if IS_WORD[b] else 0x20 for b in range(256))
 #: Benchmark text that one search holds in memory; a larger benchmark is searched for in several steps.
 BLOCK_BYTES = 16 << 20
+TABLE_BITS = 26
 #: Patterns whose blocks are looked up at once.
 SLICE = 1 << 18
 HEADS = np.array([(1 << 8 * k) - 1 for k in range(8)] + [(1 << 64) - 1], np.uint64)
@@ -51,7 +52,8 @@ class Patterns:
     def __init__(self, length: int, begin: np.ndarray, item: np.ndarray, code: np.ndarray, heads: np.ndarray):
         self.length, self.block = length, min(2, length)
         self.stride = length - self.block + 1
-        self.bits = np.uint64(64 - max(12, (min(len(begin) * length, len(heads)) * 8).bit_length()))
+        # Sparse while the benchmark is small, TABLE_BITS at most.
+        self.bits = np.uint64(64 - min(max(12, (min(len(begin) * length, len(heads)) * 64).bit_length()), TABLE_BITS))
         self.shift = np.full(1 << (64 - int(self.bits)), self.stride, np.int8 if length < 1 << 7 else np.int64)
         place = np.empty(len(begin), np.int32)
         for end in range(self.block, length + 1):
