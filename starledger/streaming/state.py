@@ -1,73 +1,46 @@
 """Keyed streaming state: current contract status and current buyer belief.
 
-Both use ``applyInPandasWithState``: Spark's state store keeps one small row
-per key across micro-batches (checkpointed with the query), and each batch
-emits the keys it changed.  The merges are order-independent (greatest
-business time wins; log-odds add up) and remember the ids already applied, so
-late, repeated or replayed rows never change a result twice.
+Spark keeps two small tables of state across micro-batches, checkpointed with
+the query: the ids already applied and one row of running aggregates per key.
+Each batch adds to both and emits the keys it changed.  The aggregates are
+counts and greatest values, which don't depend on the order of arrival, and an
+id counts once, so late, repeated or replayed rows never change a result twice.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starledger.functions.cleaning import canon_status, outcome_is
 from starledger.plans.common import tables
 from starledger.plans.conversion import BELIEF_PRIOR, P_DECLINED_BUYER, P_DECLINED_OTHER
-from starledger.session import durable_root, ship_package
-from starledger.streaming.runner import BatchLog, run_available, stream_source
+from starledger.session import durable_root
+from starledger.streaming.runner import BatchLog, run_available, state_on_disk, stream_source
 
 
-def _ids(text) -> set[int]:
-    return {int(x) for x in text.split(",") if x} if isinstance(text, str) else set()
+def keep_current(log: BatchLog, rows: DataFrame, key: str, row_id: str, values: list[Column], name: str) -> DataFrame:
+    """Stream ``rows`` into running aggregates per ``key`` and return their current values.
 
-
-def _id_text(ids: set[int]) -> str:
-    return ",".join(str(i) for i in sorted(ids))
+    Rows of a key with the same ``row_id`` count once.  ``name`` is the table in
+    the log that takes what each micro-batch changed.
+    """
+    current = rows.dropDuplicates([key, row_id]).groupBy(key).agg(*values)
+    with state_on_disk(log.spark):
+        run_available(current, f"{log.root}/_checkpoint_{name}", lambda b, i: log.write(b, i, name), outputMode="update")
+    changes = log.read(name, T.StructType(current.schema.fields + [T.StructField("batch_id", T.IntegerType())]))
+    fields = [c for c in current.columns if c != key]
+    return changes.groupBy(key).agg(F.max_by(F.struct(*fields), "batch_id").alias("_now")).select(key, "_now.*")
 
 
 # --- contract status -------------------------------------------------------
 
-STATUS_OUT = T.StructType([
-    T.StructField("contract_sk", T.LongType()), T.StructField("status", T.StringType()),
-    T.StructField("changed_us", T.LongType()), T.StructField("n_updates", T.LongType()),
-])
-STATUS_STATE = T.StructType([
-    T.StructField("changed_us", T.LongType()), T.StructField("update_id", T.LongType()),
-    T.StructField("status", T.StringType()), T.StructField("ids", T.StringType()),
-])
-
-
-def _latest_status(key, pdfs, state):
-    if state.exists:
-        best_t, best_id, status, text = state.get
-        ids = _ids(text)
-    else:
-        best_t, best_id, status, ids = None, None, None, set()
-    for pdf in pdfs:
-        fresh = pdf[~pdf["update_id"].isin(ids)].drop_duplicates("update_id")
-        if fresh.empty:
-            continue
-        ids.update(int(i) for i in fresh["update_id"])
-        top = fresh.sort_values(["changed_us", "update_id"]).iloc[-1]
-        cand = (int(top["changed_us"]), int(top["update_id"]))
-        if best_t is None or cand > (best_t, best_id):
-            best_t, best_id = cand
-            status = None if pd.isna(top["status"]) else top["status"]
-    state.update((best_t, best_id, status, _id_text(ids)))
-    yield pd.DataFrame([{"contract_sk": key[0], "status": status, "changed_us": best_t, "n_updates": len(ids)}])
-
-
 def contract_status_stream(spark: SparkSession, base_path: str, root: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Current status per contract as the change feed streams in; unknown contracts go to ``rejected``."""
-    ship_package(spark)
     root = root or durable_root(spark, "contract_status_stream", base_path)
     log = BatchLog(spark, root)
     contracts = tables(spark, base_path).contracts
@@ -81,84 +54,42 @@ def contract_status_stream(spark: SparkSession, base_path: str, root: str | None
     updates = feed.join(known, "contract_sk", "left_semi").select(
         "contract_sk", "update_id", canon_status("new_status").alias("status"),
         F.unix_micros(F.col("changed_at").cast("timestamp")).alias("changed_us"))
-    current = updates.groupBy("contract_sk").applyInPandasWithState(
-        _latest_status, STATUS_OUT, STATUS_STATE, "update", GroupStateTimeout.NoTimeout)
-    run_available(current, f"{root}/_checkpoint", lambda b, i: log.write(b, i, "status_changes"),
-                  outputMode="update")
-
-    changes = log.read("status_changes", T.StructType(STATUS_OUT.fields + [T.StructField("batch_id", T.IntegerType())]))
-    latest = changes.groupBy("contract_sk").agg(F.max_by(F.struct("status", "changed_us", "n_updates"), "batch_id").alias("_c"))
+    last = F.max(F.struct("changed_us", "update_id", "status"))
+    latest = keep_current(log, updates, "contract_sk", "update_id", [last.alias("last"), F.count("*").alias("n_updates")],
+                          "current_status")
     base = contracts.distinct().select("contract_sk", canon_status("status").alias("_s")).groupBy("contract_sk").agg(
         F.count_distinct(F.coalesce(F.col("_s"), F.lit("\u0000"))).alias("_v"), F.max("_s").alias("_s"))
     out = base.join(latest, "contract_sk", "left")
     return out.select(
         "contract_sk",
-        F.when(F.col("_c").isNotNull(), F.col("_c.status")).when(F.col("_v") == 1, F.col("_s")).alias("final_status"),
-        F.timestamp_micros(F.col("_c.changed_us")).cast("timestamp_ntz").alias("last_changed_at"),
-        F.coalesce(F.col("_c.n_updates"), F.lit(0)).cast("long").alias("n_updates"))
+        F.when(F.col("last").isNotNull(), F.col("last.status")).when(F.col("_v") == 1, F.col("_s")).alias("final_status"),
+        F.timestamp_micros(F.col("last.changed_us")).cast("timestamp_ntz").alias("last_changed_at"),
+        F.coalesce("n_updates", F.lit(0)).cast("long").alias("n_updates"))
 
 
 # --- buyer belief -------------------------------------------------------------
 
-BELIEF_OUT = T.StructType([
-    T.StructField("client_sk", T.LongType()), T.StructField("n_steps", T.LongType()),
-    T.StructField("log_odds", T.DoubleType()), T.StructField("last_consultation_id", T.LongType()),
-])
-BELIEF_STATE = T.StructType([
-    T.StructField("n_steps", T.LongType()), T.StructField("llr", T.DoubleType()),
-    T.StructField("last_us", T.LongType()), T.StructField("last_id", T.LongType()),
-    T.StructField("ids", T.StringType()),
-])
 LLR_DECLINED = math.log(P_DECLINED_BUYER / P_DECLINED_OTHER)
 LLR_OTHER = math.log((1 - P_DECLINED_BUYER) / (1 - P_DECLINED_OTHER))
 
 
-def _update_belief(key, pdfs, state):
-    if state.exists:
-        n, llr, last_us, last_id, text = state.get
-        ids = _ids(text)
-    else:
-        n, llr, last_us, last_id, ids = 0, 0.0, None, None, set()
-    for pdf in pdfs:
-        fresh = pdf[~pdf["consultation_id"].isin(ids)].drop_duplicates("consultation_id")
-        if fresh.empty:
-            continue
-        ids.update(int(i) for i in fresh["consultation_id"])
-        steps = fresh[fresh["has_outcome"]]
-        if steps.empty:
-            continue
-        n += len(steps)
-        llr += float(steps["llr"].sum())
-        top = steps.sort_values(["held_us", "consultation_id"]).iloc[-1]
-        cand = (int(top["held_us"]), int(top["consultation_id"]))
-        if last_us is None or cand > (last_us, last_id):
-            last_us, last_id = cand
-    state.update((n, llr, last_us, last_id, _id_text(ids)))
-    yield pd.DataFrame([{"client_sk": key[0], "n_steps": n, "log_odds": llr, "last_consultation_id": last_id}])
-
-
 def prospect_belief_stream(spark: SparkSession, base_path: str, root: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Each client's current buyer belief, maintained as consultations stream in."""
-    ship_package(spark)
     root = root or durable_root(spark, "prospect_belief_stream", base_path)
-    log = BatchLog(spark, root)
     feed = stream_source(spark, base_path, "consultations", max_files_per_trigger)
     rows = feed.where(F.col("client_sk").isNotNull()).select(
         "client_sk", "consultation_id", F.col("outcome").isNotNull().alias("has_outcome"),
-        F.when(outcome_is("outcome", "declined"), F.lit(LLR_DECLINED)).otherwise(F.lit(LLR_OTHER)).alias("llr"),
+        outcome_is("outcome", "declined").alias("declined"),
         F.unix_micros(F.col("held_at").cast("timestamp")).alias("held_us"))
-    current = rows.groupBy("client_sk").applyInPandasWithState(
-        _update_belief, BELIEF_OUT, BELIEF_STATE, "update", GroupStateTimeout.NoTimeout)
-    run_available(current, f"{root}/_checkpoint", lambda b, i: log.write(b, i, "beliefs"), outputMode="update")
-    changes = log.read("beliefs", T.StructType(BELIEF_OUT.fields + [T.StructField("batch_id", T.IntegerType())]))
-    latest = changes.groupBy("client_sk").agg(
-        F.max_by(F.struct("n_steps", "log_odds", "last_consultation_id"), "batch_id").alias("_b"))
-    logit0 = math.log(BELIEF_PRIOR / (1 - BELIEF_PRIOR))
-    belief = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(logit0) + F.col("_b.log_odds"))))
-    return latest.select("client_sk", F.col("_b.n_steps").alias("n_steps"),
-                         F.when(F.col("_b.n_steps") > 0, belief).otherwise(F.lit(BELIEF_PRIOR)).alias("belief"),
-                         F.col("_b.last_consultation_id").alias("last_consultation_id"))
+    last = F.max(F.when(F.col("has_outcome"), F.struct("held_us", "consultation_id")))
+    latest = keep_current(BatchLog(spark, root), rows, "client_sk", "consultation_id", [
+        F.count_if("has_outcome").alias("n_steps"), F.count_if("declined").alias("n_declined"), last.alias("last")], "evidence")
+    log_odds = (F.lit(math.log(BELIEF_PRIOR / (1 - BELIEF_PRIOR))) + F.col("n_declined") * LLR_DECLINED
+                + (F.col("n_steps") - F.col("n_declined")) * LLR_OTHER)
+    belief = F.lit(1.0) / (F.lit(1.0) + F.exp(-log_odds))
+    return latest.select("client_sk", "n_steps", F.when(F.col("n_steps") > 0, belief).otherwise(F.lit(BELIEF_PRIOR)).alias("belief"),
+                         F.col("last.consultation_id").alias("last_consultation_id"))
 
 
 # Reference SQL (DuckDB): each client's final belief over the whole feed.

@@ -97,3 +97,33 @@ def test_late_payments_raise_the_late_count_of_an_emitted_day(spark):
     assert deliver((1, (2, 20)), (4, (2, 21))) == ([(2, 20.0, 2)],) * 2
     ledger = ledger_streams.ledger_table(spark, root)
     assert ledger.read(ledger.manifest()["periods"]).count() == 4
+
+
+@pytest.mark.parametrize("job", [state.contract_status_stream, state.prospect_belief_stream], ids=lambda job: job.__name__)
+def test_state_is_kept_without_a_python_call_per_key(spark, sf001, monkeypatch, job):
+    plans = []
+    monkeypatch.setattr(state, "run_available", lambda stream, *_, **__: plans.append(
+        stream._jdf.queryExecution().analyzed().toString()))
+    job(spark, sf001, root=tempfile.mkdtemp(prefix="plan-"))
+    assert plans and not any("Pandas" in plan or "Python" in plan for plan in plans)
+
+
+CONSULTATION = "consultation_id long, client_sk long, adviser_sk int, channel string, topic string, held_at timestamp_ntz, outcome string"
+
+
+def test_belief_is_the_same_for_any_order_of_arrival(spark):
+    """Made-up consultations of one client, one a file, in time order and reversed, with a copy of the first at the end."""
+    outcomes = ["declined", "signed", "Declined ", None, "follow-up", "declined", "declined"]
+    rows = [(i, 1, 1, "web", "pension", dt.datetime(2024, 1, i + 1), outcome) for i, outcome in enumerate(outcomes)]
+
+    def final(order):
+        base = tempfile.mkdtemp(prefix="order-in-")
+        root = tempfile.mkdtemp(prefix="order-")
+        for part in (order[:3], order[3:], order[:1]):
+            spark.createDataFrame(part, CONSULTATION).coalesce(1).write.mode("append").parquet(f"{base}/consultations.parquet")
+            result = state.prospect_belief_stream(spark, base, root=root).collect()
+        return [tuple(r) for r in result]
+
+    forwards = final(rows)
+    assert forwards == final(rows[::-1])
+    assert forwards[0][1] == 6 and forwards[0][3] == 6
