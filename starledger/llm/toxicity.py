@@ -61,6 +61,20 @@ class Classifier:
 
     weights: np.ndarray
     constant: float
+    #: The share of toxic texts among those that it learned from.
+    share: float
+
+    @property
+    def limit(self) -> float:
+        """The highest score of a text that a filter should keep.
+
+        Toxic texts are rare, so one with few toxic words may well score below
+        one half.  What counts is whether it is likelier toxic than the labelled
+        texts at large; then both kinds have the same weight, however rare one
+        is.  A text without words is no likelier toxic than any other.
+        """
+        nothing = 1 / (1 + np.exp(-self.constant))
+        return float(min(0.5, max(self.share, nothing * (1 + 1e-9))))
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         text, starts = blank_separated(data, offsets)
@@ -86,7 +100,7 @@ def train(texts: list[str], toxic: list[int], epochs: int = EPOCHS, rate: float
     """Fit vectors and softmax layer to labelled texts by full-batch gradient steps (Adam)."""
     buckets, share = 1 << BUCKET_BITS, sum(toxic) / max(len(toxic), 1)
     if not 0 < share < 1:
-        return Classifier(np.zeros(buckets, np.float32), 60.0 if share else -60.0)
+        return Classifier(np.zeros(buckets, np.float32), 60.0 if share else -60.0, share)
     words: dict[bytes, int] = {}
     doc_of, word_of, times = [], [], []
     for k, text in enumerate(texts):
@@ -135,7 +149,7 @@ def train(texts: list[str], toxic: list[int], epochs: int = EPOCHS, rate: float
             square += 0.01 * (slope * slope - square)
             p -= rate * (mean / (1 - 0.9 ** epoch)) / (np.sqrt(square / (1 - 0.99 ** epoch)) + 1e-8)
     toward = layer[:, 1] - layer[:, 0]
-    return Classifier((SCALE * toward @ vectors).astype(np.float32), float(bias[1] - bias[0]))
+    return Classifier((SCALE * toward @ vectors).astype(np.float32), float(bias[1] - bias[0]), share)
 
 
 def held_out(doc_id: Column) -> Column:
