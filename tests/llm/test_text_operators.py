@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from starledger.llm import repeated_bytes
 from starledger.llm.decontaminate import mark_benchmark_words
 from starledger.llm.lines import drop_repeated_lines
 from starledger.llm.mixing import mix_sources
@@ -16,6 +17,7 @@ from starledger.llm.secrets import find_secrets
 from starledger.llm.similar_texts import frequent_shingles, link_similar
 from starledger.llm.tokens import VOCABULARY, PrefixCounter, token_counts
 from starledger.llm.toxicity import train
+from starledger.session import stored
 
 SCHEMA = "doc_id bigint, text string, source string, n_words string"
 
@@ -57,6 +59,21 @@ def test_repeated_bytes_match_brute_force(docs, texts):
     assert sorted(got) == sorted(wanted)
 
 
+def test_copies_are_compared_with_other_texts_once(spark, monkeypatch):
+    tables, shared = {}, prose(1, 60)
+    monkeypatch.setattr(repeated_bytes, "stored", lambda df, label: tables.setdefault(label, stored(df, label)))
+    copied, other = f"{prose(2, 60)}1{shared}2{prose(3, 60)}", (f"{prose(4, 60)}3", f"4{prose(5, 60)}")
+    opened = []
+    for copies in (2, 20):
+        tables.clear()
+        rows = [(i, copied) for i in range(copies)] + [(copies, shared.join(other))]
+        got = {r.doc_id: bytes(r.kept).decode() for r in drop_repeated_bytes(
+            spark.createDataFrame(rows, "doc_id bigint, text string"), 100).collect()}
+        assert got == dict.fromkeys(range(copies), "") | {copies: "".join(other)}
+        opened.append(tables["string-contexts"].count())
+    assert opened[0] == opened[1] > 0
+
+
 def test_similar_texts_match_brute_force(docs, texts):
     sets = {}
     for i, t, *_ in texts:
